@@ -7,11 +7,38 @@ result is a fitted model (isolation forest, forecast) have no entry.
 
 from __future__ import annotations
 
-from .plans import awareness
+from .plans import (awareness, compliance, districts, maintenance, maturity, multivariate,
+                    seasonality, stability)
 
 REFERENCE_SQL: dict[str, str] = {
     "enrolment_awareness": awareness.ENROLMENT_AWARENESS_SQL,
     "awareness_summary": awareness.AWARENESS_SUMMARY_SQL,
     "awareness_extremes": awareness.AWARENESS_EXTREMES_SQL,
     "awareness_long": awareness.AWARENESS_LONG_SQL,
+    "biometric_compliance": compliance.BIOMETRIC_COMPLIANCE_SQL,
+    "compliance_summary": compliance.COMPLIANCE_SUMMARY_SQL,
+    "compliance_extremes": compliance.COMPLIANCE_EXTREMES_SQL,
+    "district_deviation": districts.DISTRICT_DEVIATION_SQL,
+    "district_summary": districts.DISTRICT_SUMMARY_SQL,
+    "district_extremes": districts.DISTRICT_EXTREMES_SQL,
+    "maintenance_quadrants": maintenance.MAINTENANCE_QUADRANTS_SQL,
+    "growth_maintenance_correlation": maintenance.GROWTH_MAINTENANCE_CORRELATION_SQL,
+    "quadrant_summary": maintenance.QUADRANT_SUMMARY_SQL,
+    "maintenance_ratio_extremes": maintenance.MAINTENANCE_RATIO_EXTREMES_SQL,
+    "maturity_matrix": maturity.MATURITY_MATRIX_SQL,
+    "maturity_summary": maturity.MATURITY_SUMMARY_SQL,
+    "zone_distribution": maturity.ZONE_DISTRIBUTION_SQL,
+    "maturity_leaders": maturity.MATURITY_LEADERS_SQL,
+    "monthly_profile": seasonality.MONTHLY_PROFILE_SQL,
+    "seasonality_summary": seasonality.SEASONALITY_SUMMARY_SQL,
+    "stability_ratio": stability.STABILITY_RATIO_SQL,
+    "stability_summary": stability.STABILITY_SUMMARY_SQL,
+    "high_churn_states": stability.HIGH_CHURN_STATES_SQL,
+    "most_stable_states": stability.MOST_STABLE_STATES_SQL,
+    "stability_outliers": stability.STABILITY_OUTLIERS_SQL,
+    "service_volumes": multivariate.SERVICE_VOLUMES_SQL,
+    "state_frequency": multivariate.STATE_FREQUENCY_SQL,
+    "normalized_bivariate": multivariate.NORMALIZED_BIVARIATE_SQL,
+    "log_volumes": multivariate.LOG_VOLUMES_SQL,
+    "state_profile": multivariate.STATE_PROFILE_SQL,
 }

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import awareness
+from .plans import (awareness, compliance, districts, maintenance, maturity,
+                    multivariate, seasonality, stability)
 from .sources.feeds import read_feed_table
 
 
@@ -42,3 +43,137 @@ def awareness_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def awareness_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return awareness.awareness_long(enrolment_awareness(spark, tables_dir))
+
+
+# Biometric compliance --------------------------------------------------------
+
+def biometric_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compliance.biometric_compliance(_biometric(spark, tables_dir))
+
+
+def compliance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compliance.compliance_summary(biometric_compliance(spark, tables_dir))
+
+
+def compliance_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compliance.compliance_extremes(biometric_compliance(spark, tables_dir))
+
+
+# District performance --------------------------------------------------------
+
+def district_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return districts.district_deviation(_enrolment(spark, tables_dir))
+
+
+def district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return districts.district_summary(district_deviation(spark, tables_dir))
+
+
+def district_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return districts.district_extremes(district_deviation(spark, tables_dir))
+
+
+# Maintenance quadrants -------------------------------------------------------
+
+def maintenance_quadrants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maintenance.maintenance_quadrants(_enrolment(spark, tables_dir),
+                                             _biometric(spark, tables_dir))
+
+
+def growth_maintenance_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maintenance.growth_maintenance_correlation(maintenance_quadrants(spark, tables_dir))
+
+
+def quadrant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maintenance.quadrant_summary(maintenance_quadrants(spark, tables_dir))
+
+
+def maintenance_ratio_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maintenance.maintenance_ratio_extremes(maintenance_quadrants(spark, tables_dir))
+
+
+# Maturity matrix -------------------------------------------------------------
+
+def maturity_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maturity.maturity_matrix(_enrolment(spark, tables_dir), _biometric(spark, tables_dir),
+                                    _demographic(spark, tables_dir))
+
+
+def maturity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maturity.maturity_summary(maturity_matrix(spark, tables_dir))
+
+
+def zone_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maturity.zone_distribution(maturity_matrix(spark, tables_dir))
+
+
+def maturity_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maturity.maturity_leaders(maturity_matrix(spark, tables_dir))
+
+
+# Seasonality -----------------------------------------------------------------
+
+def monthly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasonality.monthly_profile(_enrolment(spark, tables_dir),
+                                       _biometric(spark, tables_dir))
+
+
+def seasonality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasonality.seasonality_summary(monthly_profile(spark, tables_dir))
+
+
+# Stability ratio -------------------------------------------------------------
+
+def stability_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stability.stability_ratio(_biometric(spark, tables_dir),
+                                     _demographic(spark, tables_dir))
+
+
+def stability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stability.stability_summary(stability_ratio(spark, tables_dir))
+
+
+def high_churn_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stability.high_churn_states(stability_ratio(spark, tables_dir))
+
+
+def most_stable_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stability.most_stable_states(stability_ratio(spark, tables_dir))
+
+
+def stability_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stability.stability_outliers(stability_ratio(spark, tables_dir))
+
+
+# Multivariate profiles -------------------------------------------------------
+
+def _state_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return multivariate.state_volumes(_enrolment(spark, tables_dir),
+                                      _biometric(spark, tables_dir),
+                                      _demographic(spark, tables_dir))
+
+
+def service_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return multivariate.service_volumes(_enrolment(spark, tables_dir),
+                                        _biometric(spark, tables_dir),
+                                        _demographic(spark, tables_dir))
+
+
+def state_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return multivariate.state_frequency({
+        "enrolment": _enrolment(spark, tables_dir),
+        "biometric": _biometric(spark, tables_dir),
+        "demographic": _demographic(spark, tables_dir),
+    })
+
+
+def normalized_bivariate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return multivariate.normalized_bivariate(service_volumes(spark, tables_dir))
+
+
+def log_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return multivariate.log_volumes(service_volumes(spark, tables_dir))
+
+
+def state_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return multivariate.state_profile(_state_volumes(spark, tables_dir))
