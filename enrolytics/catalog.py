@@ -7,8 +7,8 @@ result is a fitted model (isolation forest, forecast) have no entry.
 
 from __future__ import annotations
 
-from .plans import (awareness, compliance, districts, maintenance, maturity, multivariate,
-                    seasonality, stability)
+from .plans import (awareness, compliance, daily, districts, ingest, maintenance, maturity,
+                    monitoring, multivariate, risk, seasonality, stability)
 
 REFERENCE_SQL: dict[str, str] = {
     "enrolment_awareness": awareness.ENROLMENT_AWARENESS_SQL,
@@ -41,4 +41,21 @@ REFERENCE_SQL: dict[str, str] = {
     "normalized_bivariate": multivariate.NORMALIZED_BIVARIATE_SQL,
     "log_volumes": multivariate.LOG_VOLUMES_SQL,
     "state_profile": multivariate.STATE_PROFILE_SQL,
+    "ingest_enrolment_feed": ingest.INGEST_ENROLMENT_FEED_SQL,
+    "ingest_biometric_feed": ingest.INGEST_BIOMETRIC_FEED_SQL,
+    "ingest_demographic_feed": ingest.INGEST_DEMOGRAPHIC_FEED_SQL,
+    "record_counts": monitoring.RECORD_COUNTS_SQL,
+    "child_share_top": monitoring.CHILD_SHARE_TOP_SQL,
+    "adult_risk_top": monitoring.ADULT_RISK_TOP_SQL,
+    "child_update_laggards": monitoring.CHILD_UPDATE_LAGGARDS_SQL,
+    "biometric_workload_top": monitoring.BIOMETRIC_WORKLOAD_TOP_SQL,
+    "child_gap_districts": monitoring.CHILD_GAP_DISTRICTS_SQL,
+    "ghost_districts": monitoring.GHOST_DISTRICTS_SQL,
+    "growth_maturity_shares": monitoring.GROWTH_MATURITY_SHARES_SQL,
+    "churn_index": monitoring.CHURN_INDEX_SQL,
+    "biometric_pincode_risk": risk.BIOMETRIC_PINCODE_RISK_SQL,
+    "enrolment_pincode_risk": risk.ENROLMENT_PINCODE_RISK_SQL,
+    "demographic_pincode_risk": risk.DEMOGRAPHIC_PINCODE_RISK_SQL,
+    "daily_volume": daily.DAILY_VOLUME_SQL,
+    "state_daily_volume": daily.STATE_DAILY_VOLUME_SQL,
 }

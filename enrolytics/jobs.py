@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (awareness, compliance, districts, maintenance, maturity,
-                    multivariate, seasonality, stability)
-from .sources.feeds import read_feed_table
+from .plans import (awareness, compliance, daily, districts, ingest, maintenance, maturity,
+                    monitoring, multivariate, risk, seasonality, stability)
+from .sources.feeds import FEEDS, read_feed_table
 
 
 def _enrolment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,3 +177,91 @@ def log_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multivariate.state_profile(_state_volumes(spark, tables_dir))
+
+
+# Dashboard: cleaned feeds ----------------------------------------------------
+
+def _clean(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    return ingest.clean_feed(read_feed_table(spark, tables_dir, feed), FEEDS[feed])
+
+
+def _clean_all(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {name: _clean(spark, tables_dir, name) for name in FEEDS}
+
+
+def ingest_enrolment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clean(spark, tables_dir, "enrolment")
+
+
+def ingest_biometric_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clean(spark, tables_dir, "biometric")
+
+
+def ingest_demographic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clean(spark, tables_dir, "demographic")
+
+
+# Dashboard: monitoring pages -------------------------------------------------
+
+def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.record_counts(_clean_all(spark, tables_dir))
+
+
+def child_share_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.child_share_top(_clean(spark, tables_dir, "enrolment"))
+
+
+def adult_risk_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.adult_risk_top(_clean(spark, tables_dir, "enrolment"))
+
+
+def child_update_laggards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.child_update_laggards(_clean(spark, tables_dir, "biometric"))
+
+
+def biometric_workload_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.biometric_workload_top(_clean(spark, tables_dir, "biometric"))
+
+
+def child_gap_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.child_gap_districts(_clean(spark, tables_dir, "enrolment"))
+
+
+def ghost_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.ghost_districts(_clean(spark, tables_dir, "enrolment"),
+                                      _clean(spark, tables_dir, "biometric"))
+
+
+def growth_maturity_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = _clean_all(spark, tables_dir)
+    return monitoring.growth_maturity_shares(feeds["enrolment"], feeds["biometric"],
+                                             feeds["demographic"])
+
+
+def churn_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.churn_index(_clean(spark, tables_dir, "biometric"),
+                                  _clean(spark, tables_dir, "demographic"))
+
+
+# Dashboard: pincode risk -----------------------------------------------------
+
+def biometric_pincode_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.biometric_pincode_risk(_clean(spark, tables_dir, "biometric"))
+
+
+def enrolment_pincode_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.enrolment_pincode_risk(_clean(spark, tables_dir, "enrolment"))
+
+
+def demographic_pincode_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.demographic_pincode_risk(_clean(spark, tables_dir, "demographic"))
+
+
+# Dashboard: daily series -----------------------------------------------------
+
+def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.daily_volume(_clean_all(spark, tables_dir))
+
+
+def state_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.state_daily_volume(_clean_all(spark, tables_dir))

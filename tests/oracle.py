@@ -11,12 +11,19 @@ import pandas as pd
 TABLES = ("enrolment_feed", "biometric_feed", "demographic_feed")
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> pd.DataFrame:
+class Result:
+    def __init__(self, columns: list[str], rows: list[tuple]):
+        self.columns = columns
+        self.rows = rows
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> Result:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con.sql(sql).df()
+    rel = con.sql(sql)
+    return Result(list(rel.columns), rel.fetchall())
 
 
 def _norm(v):
@@ -71,15 +78,15 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
+def rows_of(rows) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in rows]
 
 
-def assert_same(spark_df, oracle: pd.DataFrame, float_sort: bool = True) -> None:
+def assert_same(spark_df, oracle: Result) -> None:
     got_cols = list(spark_df.columns)
     assert got_cols == list(oracle.columns), (got_cols, list(oracle.columns))
-    got = rows_of(spark_df.toPandas())
-    want = rows_of(oracle)
+    got = rows_of(tuple(r) for r in spark_df.collect())
+    want = rows_of(oracle.rows)
     assert len(got) == len(want), (len(got), len(want))
     got.sort(key=_sort_key)
     want.sort(key=_sort_key)
