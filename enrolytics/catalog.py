@@ -7,7 +7,7 @@ result is a fitted model (isolation forest, forecast) have no entry.
 
 from __future__ import annotations
 
-from .plans import (awareness, compliance, daily, districts, ingest, maintenance, maturity,
+from .plans import (awareness, compliance, daily, distribution, districts, ingest, maintenance, maturity,
                     monitoring, multivariate, risk, seasonality, stability)
 
 REFERENCE_SQL: dict[str, str] = {
@@ -58,4 +58,9 @@ REFERENCE_SQL: dict[str, str] = {
     "demographic_pincode_risk": risk.DEMOGRAPHIC_PINCODE_RISK_SQL,
     "daily_volume": daily.DAILY_VOLUME_SQL,
     "state_daily_volume": daily.STATE_DAILY_VOLUME_SQL,
+    "volume_trendlines": distribution.VOLUME_TRENDLINES_SQL,
+    "volume_histograms": distribution.VOLUME_HISTOGRAMS_SQL,
+    "density_curve": distribution.DENSITY_CURVE_SQL,
+    "volume_distribution": distribution.VOLUME_DISTRIBUTION_SQL,
+    "district_volume_shape": distribution.DISTRICT_VOLUME_SHAPE_SQL,
 }

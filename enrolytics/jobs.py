@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (awareness, compliance, daily, districts, ingest, maintenance, maturity,
+from .plans import (awareness, compliance, daily, distribution, districts, ingest, maintenance, maturity,
                     monitoring, multivariate, risk, seasonality, stability)
 from .sources.feeds import FEEDS, read_feed_table
 
@@ -265,3 +265,25 @@ def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.state_daily_volume(_clean_all(spark, tables_dir))
+
+
+# Distributions of state and district volumes ---------------------------------
+
+def volume_trendlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.volume_trendlines(service_volumes(spark, tables_dir))
+
+
+def volume_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.volume_histograms(service_volumes(spark, tables_dir))
+
+
+def density_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.density_curve(service_volumes(spark, tables_dir))
+
+
+def volume_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.volume_distribution(service_volumes(spark, tables_dir))
+
+
+def district_volume_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.district_volume_shape(district_deviation(spark, tables_dir))
