@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (awareness, compliance, daily, distribution, districts, ingest, maintenance, maturity,
+from .plans import (anomalies, awareness, compliance, daily, distribution, districts, ingest, maintenance, maturity,
                     monitoring, multivariate, risk, seasonality, stability)
 from .sources.feeds import FEEDS, read_feed_table
 
@@ -287,3 +287,21 @@ def volume_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_volume_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distribution.district_volume_shape(district_deviation(spark, tables_dir))
+
+
+# Dashboard: anomalies ----------------------------------------------------------
+
+def _risk_by_feed(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {
+        "biometric": biometric_pincode_risk(spark, tables_dir),
+        "enrolment": enrolment_pincode_risk(spark, tables_dir),
+        "demographic": demographic_pincode_risk(spark, tables_dir),
+    }
+
+
+def pincode_outlier_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.pincode_outlier_labels(_risk_by_feed(spark, tables_dir))
+
+
+def pincode_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.pincode_anomalies(_risk_by_feed(spark, tables_dir))
