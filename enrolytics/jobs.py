@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (anomalies, awareness, compliance, daily, distribution, districts, ingest, maintenance, maturity,
+from .plans import (anomalies, awareness, compliance, daily, distribution, districts, forecasting,
+                    ingest, maintenance, maturity,
                     monitoring, multivariate, risk, seasonality, stability)
 from .sources.feeds import FEEDS, read_feed_table
 
@@ -305,3 +306,17 @@ def pincode_outlier_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pincode_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.pincode_anomalies(_risk_by_feed(spark, tables_dir))
+
+
+# Dashboard: forecasts ----------------------------------------------------------
+
+def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.volume_forecast(daily_volume(spark, tables_dir))
+
+
+def state_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.state_volume_forecast(state_daily_volume(spark, tables_dir))
+
+
+def forecast_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.forecast_trend(volume_forecast(spark, tables_dir))
