@@ -7,7 +7,7 @@ result is a fitted model (isolation forest, forecast) have no entry.
 
 from __future__ import annotations
 
-from .plans import (awareness, compliance, daily, distribution, districts, ingest, maintenance, maturity,
+from .plans import (awareness, compliance, daily, distribution, districts, explore, ingest, maintenance, maturity,
                     monitoring, multivariate, risk, seasonality, stability)
 
 REFERENCE_SQL: dict[str, str] = {
@@ -63,4 +63,5 @@ REFERENCE_SQL: dict[str, str] = {
     "density_curve": distribution.DENSITY_CURVE_SQL,
     "volume_distribution": distribution.VOLUME_DISTRIBUTION_SQL,
     "district_volume_shape": distribution.DISTRICT_VOLUME_SHAPE_SQL,
+    "browse_page": explore.BROWSE_PAGE_SQL,
 }

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (anomalies, awareness, compliance, daily, distribution, districts, forecasting,
-                    ingest, maintenance, maturity,
+                    explore, ingest, maintenance, maturity,
                     monitoring, multivariate, risk, seasonality, stability)
 from .sources.feeds import FEEDS, read_feed_table
 
@@ -320,3 +320,15 @@ def state_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasting.forecast_trend(volume_forecast(spark, tables_dir))
+
+
+# Dashboard: data viewer and chart builder --------------------------------------
+
+def browse_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First page of the cleaned enrolment rows in viewer order."""
+    return explore.browse_page(_clean(spark, tables_dir, "enrolment"), FEEDS["enrolment"])
+
+
+def explore_xy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart-builder table: infant enrolments stacked per state, whole feed."""
+    return explore.explore_xy(_clean(spark, tables_dir, "enrolment"), "state", "age_0_5", "bar")
