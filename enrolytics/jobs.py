@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (anomalies, awareness, compliance, daily, distribution, districts, forecasting,
                     explore, ingest, maintenance, maturity,
-                    monitoring, multivariate, risk, seasonality, stability)
+                    monitoring, multivariate, refresh, risk, seasonality, stability)
 from .sources.feeds import FEEDS, read_feed_table
 
 
@@ -332,3 +332,10 @@ def browse_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 def explore_xy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart-builder table: infant enrolments stacked per state, whole feed."""
     return explore.explore_xy(_clean(spark, tables_dir, "enrolment"), "state", "age_0_5", "bar")
+
+
+# Dashboard: every page at once -------------------------------------------------
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per page table after loading the three feeds once."""
+    return refresh.refresh_dashboard(spark, tables_dir)

@@ -19,16 +19,21 @@ from ..sources.feeds import BIOMETRIC, DEMOGRAPHIC, ENROLMENT, FEEDS, report_row
 from .sql_common import with_report
 
 
-def state_volumes(enrolment: DataFrame, biometric: DataFrame,
-                  demographic: DataFrame) -> DataFrame:
+def state_volumes(enrolment: DataFrame, biometric: DataFrame, demographic: DataFrame,
+                  select_rows: bool = True) -> DataFrame:
     """Per state in all three feeds: enrol, bio, demo and the infant and
-    adult enrolment sums (sum-then-add)."""
+    adult enrolment sums (sum-then-add). ``select_rows=False`` takes the
+    frames as already chosen (cleaned feeds)."""
+    if select_rows:
+        enrolment = report_rows(enrolment, ENROLMENT)
+        biometric = report_rows(biometric, BIOMETRIC)
+        demographic = report_rows(demographic, DEMOGRAPHIC)
     em = list(ENROLMENT.measures)
-    e = group_sum(report_rows(enrolment, ENROLMENT), ["state"], em).select(
+    e = group_sum(enrolment, ["state"], em).select(
         "state", row_total(em).alias("enrol"), "age_0_5", "age_18_greater")
-    b = group_sum(report_rows(biometric, BIOMETRIC), ["state"], list(BIOMETRIC.measures))
+    b = group_sum(biometric, ["state"], list(BIOMETRIC.measures))
     b = b.select("state", row_total(list(BIOMETRIC.measures)).alias("bio"))
-    d = group_sum(report_rows(demographic, DEMOGRAPHIC), ["state"], list(DEMOGRAPHIC.measures))
+    d = group_sum(demographic, ["state"], list(DEMOGRAPHIC.measures))
     d = d.select("state", row_total(list(DEMOGRAPHIC.measures)).alias("demo"))
     return e.join(b, "state").join(d, "state")
 

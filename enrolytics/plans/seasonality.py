@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.arith import band
 from ..functions.dates import parse_day_month_year
@@ -24,8 +25,13 @@ SUMMARY_MEASURES = (("biometric", "bio_age_5_17"), ("enrolment", "age_0_5"))
 
 
 def monthly_means(feed_rows: DataFrame, feed: str, measures: list[str]) -> DataFrame:
-    """(feed, measure, month_num, month_name, avg_per_record) for one feed."""
-    day = parse_day_month_year(F.col("date"))
+    """(feed, measure, month_num, month_name, avg_per_record) for one feed.
+
+    Date text is parsed strictly as ``d-M-yyyy``; an already parsed ``DATE``
+    column (a cleaned feed) is used as it is.
+    """
+    is_date = isinstance(feed_rows.schema["date"].dataType, T.DateType)
+    day = F.col("date") if is_date else parse_day_month_year(F.col("date"))
     dated = feed_rows.select(day.alias("day"), *measures).where(F.col("day").isNotNull())
     per_month = dated.groupBy(F.month("day").alias("month_num")).agg(
         *[F.avg(m).alias(m) for m in measures])
@@ -36,12 +42,15 @@ def monthly_means(feed_rows: DataFrame, feed: str, measures: list[str]) -> DataF
                        name.alias("month_name"), F.col("avg_per_record").cast("double"))
 
 
-def monthly_profile(enrolment: DataFrame, biometric: DataFrame) -> DataFrame:
+def monthly_profile(enrolment: DataFrame, biometric: DataFrame,
+                    select_rows: bool = True) -> DataFrame:
+    """Monthly means of the profile measures; ``select_rows=False`` takes the
+    frames as already chosen (cleaned feeds)."""
+    bio = report_rows(biometric, BIOMETRIC) if select_rows else biometric
+    enr = report_rows(enrolment, ENROLMENT) if select_rows else enrolment
     parts = [
-        monthly_means(report_rows(biometric, BIOMETRIC), "biometric",
-                      [m for f, m in PROFILE_MEASURES if f == "biometric"]),
-        monthly_means(report_rows(enrolment, ENROLMENT), "enrolment",
-                      [m for f, m in PROFILE_MEASURES if f == "enrolment"]),
+        monthly_means(bio, "biometric", [m for f, m in PROFILE_MEASURES if f == "biometric"]),
+        monthly_means(enr, "enrolment", [m for f, m in PROFILE_MEASURES if f == "enrolment"]),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
