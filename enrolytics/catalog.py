@@ -64,4 +64,5 @@ REFERENCE_SQL: dict[str, str] = {
     "volume_distribution": distribution.VOLUME_DISTRIBUTION_SQL,
     "district_volume_shape": distribution.DISTRICT_VOLUME_SHAPE_SQL,
     "browse_page": explore.BROWSE_PAGE_SQL,
+    "dashboard_monthly_profile": seasonality.DASHBOARD_MONTHLY_PROFILE_SQL,
 }

@@ -339,3 +339,9 @@ def explore_xy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per page table after loading the three feeds once."""
     return refresh.refresh_dashboard(spark, tables_dir)
+
+
+def dashboard_monthly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly means per record on the dashboard's cleaned feeds."""
+    return seasonality.dashboard_monthly_profile(_clean(spark, tables_dir, "enrolment"),
+                                                 _clean(spark, tables_dir, "biometric"))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..functions.arith import band
 from ..functions.dates import parse_day_month_year
 from ..sources.feeds import BIOMETRIC, ENROLMENT, report_rows
-from .sql_common import PARSE_DMY, with_report
+from .sql_common import PARSE_DMY, with_dashboard, with_report
 
 # (feed, measure) pairs of the profile, in report order.
 PROFILE_MEASURES = (("biometric", "bio_age_5_17"), ("biometric", "bio_age_17_"),
@@ -55,6 +55,12 @@ def monthly_profile(enrolment: DataFrame, biometric: DataFrame,
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def dashboard_monthly_profile(enrolment: DataFrame, biometric: DataFrame) -> DataFrame:
+    """The dashboard's seasonality page: the same monthly means over the
+    cleaned feeds (every accepted date format, chosen drop spelling)."""
+    return monthly_profile(enrolment, biometric, select_rows=False)
+
+
 def seasonality_summary(profile: DataFrame,
                         pairs: tuple[tuple[str, str], ...] = SUMMARY_MEASURES) -> DataFrame:
     """Peak and low month, mean monthly level and peak-to-mean factor.
@@ -125,3 +131,10 @@ SELECT *, CASE WHEN mean_monthly > 0 THEN peak_value / mean_monthly ELSE 0.0 END
        CASE WHEN (CASE WHEN mean_monthly > 0 THEN peak_value / mean_monthly ELSE 0.0 END) > 1.5
             THEN 'Highly Seasonal' ELSE 'Stable Demand' END AS label
 FROM s""")
+
+DASHBOARD_MONTHLY_PROFILE_SQL = with_dashboard(PROFILE_CTES.replace(
+    f"bd AS (SELECT {PARSE_DMY('date')} AS day, bio_age_5_17, bio_age_17_ FROM b)",
+    "bd AS (SELECT date AS day, bio_age_5_17, bio_age_17_ FROM ib)").replace(
+    f"ed AS (SELECT {PARSE_DMY('date')} AS day, age_0_5, age_18_greater FROM e)",
+    "ed AS (SELECT date AS day, age_0_5, age_18_greater FROM ie)") + """
+SELECT * FROM profile""")
