@@ -107,6 +107,9 @@ def fit_forest(df: DataFrame, key: str, features: Sequence[str], by: Sequence[st
     by, features = list(by), list(features)
     rows = df.select(*by, key, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f)
                                  for f in features])
+    # Spread the keys over every core before the hundredfold expansion; the
+    # sample depends only on key hashes, so the layout cannot change it.
+    rows = rows.repartition(_parallelism(df), key)
     expanded = rows.select(*by, key, *features,
                            F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
     expanded = expanded.withColumn("_h", F.xxhash64(F.lit(seed), F.col("tree"), F.col(key)))
@@ -130,6 +133,10 @@ def fit_forest(df: DataFrame, key: str, features: Sequence[str], by: Sequence[st
     return sample.groupBy(*by, "tree").applyInPandas(grow, _tree_schema(rows, by))
 
 
+def _parallelism(df: DataFrame) -> int:
+    return max(2 * df.sparkSession.sparkContext.defaultParallelism, 2)
+
+
 def _path_length(t: Column, x: Column, max_depth: int) -> Column:
     """Depth of the leaf reached by ``x`` plus c(leaf size)."""
     def step(node, _):
@@ -220,7 +227,7 @@ def _score_in_python(df: DataFrame, forest_trees: DataFrame, by: list[str],
                     out[pos] = _score_numpy(X[pos], m, f, max_depth)
             yield pdf.assign(score=out)
 
-    return df.mapInPandas(score, schema)
+    return df.repartition(_parallelism(df), *by).mapInPandas(score, schema)
 
 
 def _score_in_jvm(df: DataFrame, forest_trees: DataFrame, by: list[str],
