@@ -74,3 +74,13 @@ def summary(df: DataFrame, col: str, prefix: str = "", suffix: str = "") -> Data
 def frequency(df: DataFrame, col: str, name: str = "row_count") -> DataFrame:
     """Rows per non-null value."""
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
+
+
+def whole_table(df: DataFrame, **stats: Column) -> dict[str, Column]:
+    """Whole-table statistics of ``df`` as columns usable on any row.
+
+    All statistics come from one aggregate, run once as a scalar subquery
+    whose single row Spark hands to every task; no join is planned.
+    """
+    row = df.select(F.struct(*[c.alias(n) for n, c in stats.items()]).alias("_s")).scalar()
+    return {n: row[n] for n in stats}

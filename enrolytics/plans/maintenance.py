@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.arith import band, is_true, pct, ratio
-from ..operators.aggregate import volume
+from ..operators.aggregate import volume, whole_table
 from ..operators.ranking import asc, desc, ranked_lists
 from ..sources.feeds import BIOMETRIC, ENROLMENT, report_rows
 from .sql_common import with_report
@@ -30,10 +30,9 @@ def median_quadrants(df: DataFrame, x: str, y: str, labels: tuple[str, str, str,
     ``labels`` are (high x high y, low x high y, low x low y, high x low y).
     NULL values count as low.
     """
-    mx = df.select(F.median(x)).scalar()
-    my = df.select(F.median(y)).scalar()
-    hx = is_true(F.col(x) >= mx)
-    hy = is_true(F.col(y) >= my)
+    med = whole_table(df, mx=F.median(x), my=F.median(y))
+    hx = is_true(F.col(x) >= med["mx"])
+    hy = is_true(F.col(y) >= med["my"])
     label = (F.when(hx & hy, labels[0]).when(~hx & hy, labels[1])
              .when(~hx & ~hy, labels[2]).otherwise(labels[3]))
     return df.withColumn(name, label)
@@ -45,11 +44,10 @@ def maintenance_quadrants(enrolment: DataFrame, biometric: DataFrame) -> DataFra
     b = volume(report_rows(biometric, BIOMETRIC), ["state"], list(BIOMETRIC.measures),
                "biometric_volume")
     both = e.join(b, "state")
-    total_e = both.select(F.sum("enrolment_volume")).scalar()
-    total_b = both.select(F.sum("biometric_volume")).scalar()
+    total = whole_table(both, e=F.sum("enrolment_volume"), b=F.sum("biometric_volume"))
     shares = both.withColumns({
-        "growth_share": pct("enrolment_volume", total_e),
-        "maintenance_share": pct("biometric_volume", total_b),
+        "growth_share": pct("enrolment_volume", total["e"]),
+        "maintenance_share": pct("biometric_volume", total["b"]),
     })
     kept = shares.where(is_true((F.col("growth_share") > 0) & (F.col("maintenance_share") > 0)))
     return median_quadrants(kept, "growth_share", "maintenance_share",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.arith import pct, ratio, row_total
-from ..operators.aggregate import group_sum
+from ..operators.aggregate import group_sum, whole_table
 from ..operators.ranking import asc, desc, ranked_lists, top_k
 from ..sources.feeds import BIOMETRIC, DEMOGRAPHIC, ENROLMENT
 from .sql_common import with_dashboard
@@ -121,15 +121,15 @@ def growth_maturity_shares(enrolment: DataFrame, biometric: DataFrame,
     d = _state_volume(demographic, DEMOGRAPHIC.measures, "_d")
     j = e.join(b, "state").join(d, "state").select(
         "state", "acquisition", (F.col("_b") + F.col("_d")).alias("maintenance"))
-    total_a = j.select(F.sum("acquisition")).scalar()
-    total_m = j.select(F.sum("maintenance")).scalar()
+    total = whole_table(j, a=F.sum("acquisition"), m=F.sum("maintenance"))
     shares = j.withColumns({
-        "acquisition_share": pct("acquisition", total_a),
-        "maintenance_share": pct("maintenance", total_m),
+        "acquisition_share": pct("acquisition", total["a"]),
+        "maintenance_share": pct("maintenance", total["m"]),
     })
+    med = whole_table(shares, a=F.median("acquisition_share"), m=F.median("maintenance_share"))
     return shares.withColumns({
-        "median_acquisition_share": shares.select(F.median("acquisition_share")).scalar(),
-        "median_maintenance_share": shares.select(F.median("maintenance_share")).scalar(),
+        "median_acquisition_share": med["a"],
+        "median_maintenance_share": med["m"],
     })
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.arith import log_volume, pct, row_total
-from ..operators.aggregate import frequency, group_sum
+from ..operators.aggregate import frequency, group_sum, whole_table
 from ..operators.ranking import asc, desc, top_k
 from ..sources.feeds import BIOMETRIC, DEMOGRAPHIC, ENROLMENT, FEEDS, report_rows
 from .sql_common import with_report
@@ -56,20 +56,26 @@ def state_frequency(feeds: dict[str, DataFrame], k: int = 10) -> DataFrame:
     return ranked.select("feed", F.col("rank").cast("int"), "state", "row_count")
 
 
-def min_max_scale(df: DataFrame, col: str, name: str) -> DataFrame:
-    """``(x - min) / (max - min)``; NULL when the column is constant."""
-    lo = df.select(F.min(col)).scalar()
-    hi = df.select(F.max(col)).scalar()
-    return df.withColumn(name, F.try_divide((F.col(col) - lo).cast("double"),
-                                            (hi - lo).cast("double")))
+def min_max_scale(df: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """``(x - min) / (max - min)`` for each ``{column: score name}``; NULL
+    when the column is constant."""
+    stats = {}
+    for c in cols:
+        stats[f"lo_{c}"] = F.min(c)
+        stats[f"hi_{c}"] = F.max(c)
+    s = whole_table(df, **stats)
+    return df.withColumns({
+        name: F.try_divide((F.col(c) - s[f"lo_{c}"]).cast("double"),
+                           (s[f"hi_{c}"] - s[f"lo_{c}"]).cast("double"))
+        for c, name in cols.items()})
 
 
 def normalized_bivariate(volumes: DataFrame) -> DataFrame:
-    scored = min_max_scale(min_max_scale(volumes, "enrol", "enrol_score"), "bio", "bio_score")
-    slope = scored.select(F.regr_slope("bio_score", "enrol_score")).scalar()
-    intercept = scored.select(F.regr_intercept("bio_score", "enrol_score")).scalar()
+    scored = min_max_scale(volumes, {"enrol": "enrol_score", "bio": "bio_score"})
+    line = whole_table(scored, slope=F.regr_slope("bio_score", "enrol_score"),
+                       intercept=F.regr_intercept("bio_score", "enrol_score"))
     out = scored.select("state", "enrol_score", "bio_score",
-                        slope.alias("slope"), intercept.alias("intercept"))
+                        line["slope"].alias("slope"), line["intercept"].alias("intercept"))
     return out.withColumn("fitted", F.col("intercept") + F.col("slope") * F.col("enrol_score"))
 
 

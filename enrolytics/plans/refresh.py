@@ -3,11 +3,14 @@
 The cleaned feeds are written once to the cluster's shared checkpoint folder;
 every page then reads that copy, so the raw drops are scanned and parsed a
 single time and a lost executor never sends a page back to the raw feeds.
-Tables can be written under an output folder, one sub-folder per table.
+Tables can be written under an output folder, one new sub-folder per run.
 """
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +23,17 @@ from . import (anomalies, daily, distribution, explore, forecasting, ingest, mon
 
 
 def load_clean_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The three cleaned feeds, each written once to the checkpoint folder."""
-    return {name: materialize(ingest.clean_feed(read_feed_table(spark, tables_dir, name), feed))
-            for name, feed in FEEDS.items()}
+    """The three cleaned feeds, each written once to the checkpoint folder.
+
+    The three loads are independent jobs and are submitted together, so the
+    cluster works on all feeds at once.
+    """
+    def load(item):
+        name, feed = item
+        return name, materialize(ingest.clean_feed(read_feed_table(spark, tables_dir, name), feed))
+
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        return dict(pool.map(load, FEEDS.items()))
 
 
 def dashboard_tables(clean: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
@@ -59,15 +70,18 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Build all page tables; return (page, table, row_count) per table.
 
-    With ``out_dir`` each table is written to ``<out_dir>/<page>/<table>``
-    (overwriting that folder) and counted from the written copy.
+    With ``out_dir`` each table is written to
+    ``<out_dir>/<run>/<page>/<table>``, where ``<run>`` is a new folder named
+    by the refresh time, and counted from the written copy. Earlier runs are
+    left in place.
     """
     tables = dashboard_tables(load_clean_feeds(spark, tables_dir))
+    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ") + "-" + uuid.uuid4().hex[:8]
     counts = []
     for (page, name), df in tables.items():
         if out_dir is not None:
-            path = f"{out_dir.rstrip('/')}/{page}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            path = f"{out_dir.rstrip('/')}/{run}/{page}/{name}"
+            df.write.mode("errorifexists").parquet(path)
             df = spark.read.parquet(path)
         counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(page).alias("page"), F.lit(name).alias("table"), "row_count"))
