@@ -130,6 +130,9 @@ def fit_forest(df: DataFrame, key: str, features: Sequence[str], by: Sequence[st
         out.update({k: [v] for k, v in _grow_tree(X, rng, limit).items()})
         return pd.DataFrame(out)
 
+    # Growing is CPU work on a few hundred small groups: spread the groups
+    # over every core (an explicit count, which adaptive execution keeps).
+    sample = sample.repartition(_parallelism(df), *by, "tree")
     return sample.groupBy(*by, "tree").applyInPandas(grow, _tree_schema(rows, by))
 
 
@@ -200,7 +203,7 @@ def _score_numpy(X: np.ndarray, m: int, f: dict, max_depth: int) -> np.ndarray:
     return np.power(2.0, -path.mean(axis=1) / cm)
 
 
-def _score_in_python(df: DataFrame, forest_trees: DataFrame, by: list[str],
+def _score_in_python(df: DataFrame, forest_trees: DataFrame, by: list[str], key: str,
                      features: list[str], max_depth: int) -> DataFrame:
     """Score with the whole forest shipped once to every executor."""
     spark = df.sparkSession
@@ -227,7 +230,8 @@ def _score_in_python(df: DataFrame, forest_trees: DataFrame, by: list[str],
                     out[pos] = _score_numpy(X[pos], m, f, max_depth)
             yield pdf.assign(score=out)
 
-    return df.repartition(_parallelism(df), *by).mapInPandas(score, schema)
+    # Partition by row key, not group: a group may hold most of the rows.
+    return df.repartition(_parallelism(df), key).mapInPandas(score, schema)
 
 
 def _score_in_jvm(df: DataFrame, forest_trees: DataFrame, by: list[str],
@@ -261,13 +265,15 @@ def isolation_forest(df: DataFrame, key: str, features: Sequence[str], by: Seque
         # step an ordinary keyed grouping.
         df = df.withColumn("_all", F.lit(0))
         by = ["_all"]
+    # The rows are read by the fit and again by the scoring: write them once.
+    df = materialize(df)
     forest_trees = materialize(fit_forest(df, key, features, by, trees, max_samples, seed))
     max_depth = int(math.ceil(math.log2(max_samples)))
     # The forest's size is bounded by trees * (2 * max_samples - 1) nodes per
     # group; it is measured before it is shipped whole to the executors.
     nodes = forest_trees.agg(F.sum(F.size("feature"))).first()[0] or 0
     if nodes <= BROADCAST_NODE_LIMIT:
-        scored = _score_in_python(df, forest_trees, by, features, max_depth)
+        scored = _score_in_python(df, forest_trees, by, key, features, max_depth)
     else:
         scored = _score_in_jvm(df, forest_trees, by, features, max_depth)
     # Scores are written once: the cut and the labels both read them.
