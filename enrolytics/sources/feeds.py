@@ -121,12 +121,29 @@ def dashboard_rows(df: DataFrame, feed: Feed) -> DataFrame:
     return chosen
 
 
-def measure_columns(df: DataFrame, exclude: tuple[str, ...] = IDENTIFIER_COLUMNS) -> list[str]:
+def measure_columns(df: DataFrame, exclude: tuple[str, ...] = IDENTIFIER_COLUMNS,
+                    match: str = "exact") -> list[str]:
     """Numeric columns of ``df`` that count activity, identifiers excluded.
 
-    Names are compared case-insensitively after trimming. Only the schema is
-    inspected; no job runs.
+    Names are compared case-insensitively after trimming; ``match="exact"``
+    drops a column named like an entry of ``exclude``, ``match="contains"``
+    one whose name contains such an entry. Only the schema is inspected; no
+    job runs.
     """
-    skip = {e.lower() for e in exclude}
+    skip = [e.lower() for e in exclude]
+
+    def excluded(name: str) -> bool:
+        n = name.strip().lower()
+        return any(s in n for s in skip) if match == "contains" else n in skip
+
     return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, T.NumericType) and f.name.strip().lower() not in skip]
+            if isinstance(f.dataType, T.NumericType) and not excluded(f.name)]
+
+
+def union_shards(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL by column name; a column missing from a shard is NULL there
+    and repeated rows stay."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

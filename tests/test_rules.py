@@ -162,3 +162,17 @@ def test_date_rules(spark):
     day = dt.date(2025, 3, 1)
     assert [r.a for r in got] == [day, day] + [None] * 8
     assert [r.b for r in got] == [day] * 4 + [None] * 6
+
+
+def test_measure_columns_and_shard_union(spark):
+    from enrolytics.sources.feeds import measure_columns, union_shards
+
+    a = spark.createDataFrame([(1, 2, 3, "x")], "age_0_5 long, Pincode_Num long, "
+                                                "State_Code int, state string")
+    assert measure_columns(a) == ["age_0_5", "Pincode_Num"]
+    assert measure_columns(a, ("pincode",), match="contains") == ["age_0_5", "State_Code"]
+    b = spark.createDataFrame([("y", 4)], "state string, age_0_5 long")
+    u = union_shards([a, b, b])
+    assert u.count() == 3
+    assert sorted(r.age_0_5 for r in u.collect()) == [1, 4, 4]
+    assert u.where("state = 'y'").first().State_Code is None
