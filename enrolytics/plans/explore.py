@@ -1,10 +1,8 @@
 """Data viewer pages and the chart builder's tables.
 
-``browse_page`` numbers the cleaned rows in a full sort order without
-sorting the whole table in one task: rows are counted per leading key group
-(date, state), the groups' starting offsets come from a running sum over
-that small count table, and only the groups that overlap the requested page
-are read back, joined to their offsets and numbered within the group.
+``browse_page`` numbers the cleaned rows in the full viewer order without a
+global sort: groups of rows are counted level by level, and only the groups
+that overlap the requested page are refined further.
 
 ``explore_xy`` returns what a chart of one column against another needs:
 raw pairs for line and scatter charts, per-x totals for bars, counts for
@@ -20,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions.dates import iso_date
 from ..operators.ranking import asc
 from ..operators.stats import histogram
+from ..session import materialize
 from ..sources.feeds import ENROLMENT, IDENTIFIER_COLUMNS, Feed
 from .sql_common import with_dashboard
 
@@ -30,34 +29,87 @@ def page_order(feed: Feed) -> list[str]:
     return ["date", "state", "district", "pincode", *feed.measures, "source_file", "loaded_at"]
 
 
+def page_levels(feed: Feed) -> list[list[str]]:
+    """The viewer order split into narrowing levels of key columns."""
+    return [["date", "state"], ["district", "pincode"], list(feed.measures),
+            ["source_file", "loaded_at"]]
+
+
+def _null_safe_match(left: list[str], right: list[str]):
+    cond = None
+    for a, b in zip(left, right):
+        e = F.col(a).eqNullSafe(F.col(b))
+        cond = e if cond is None else cond & e
+    return cond
+
+
+# Rows in the groups overlapping a page up to which they are numbered
+# directly; larger groups are split by the next level of keys first.
+DIRECT_NUMBERING_ROWS = 2_000_000
+
+
 def browse_page(clean: DataFrame, feed: Feed = ENROLMENT, page: int = 1,
-                size: int = PAGE_SIZE, lead: tuple[str, ...] = ("date", "state")) -> DataFrame:
+                size: int = PAGE_SIZE) -> DataFrame:
     """Rows ``(page - 1) * size + 1`` to ``page * size`` of the cleaned feed,
-    numbered in the full order; a page past the end is empty."""
+    numbered in the full viewer order; a page past the end is empty.
+
+    The order is split into levels of key columns. At each level the rows
+    inside the groups found so far are counted per finer group; a running sum
+    of the counts within each parent gives every group its starting offset,
+    and only groups overlapping the page are kept (at most ``size`` of them,
+    written to the checkpoint folder). When those groups hold few enough rows
+    they are numbered directly; otherwise the next level splits them. At the
+    last level a group is a set of identical rows, and the page's share is
+    generated from its count, so repeated rows and hot keys never land in one
+    sort: they collapse in partial aggregates.
+    """
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
-    order = page_order(feed)
-    lead = list(lead)
     first, last = (page - 1) * size, page * size
-    counts = clean.groupBy(*lead).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per (date, state) group: a bounded table, ordered in one task.
-    running = Window.orderBy(*[asc(c) for c in lead]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_start", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    wanted = offsets.where((F.col("_start") < last) & (F.col("_start") + F.col("_n") > first))
-    # At most ``size`` groups can overlap one page, so this side is small.
-    wanted = wanted.select(*[F.col(c).alias(f"_k_{c}") for c in lead], "_start")
-    cond = None
-    for c in lead:
-        e = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        cond = e if cond is None else cond & e
-    rows = clean.join(F.broadcast(wanted), cond)
-    within = Window.partitionBy(*[f"_k_{c}" for c in lead]).orderBy(
-        *[asc(c) for c in order[len(lead):]])
-    numbered = rows.withColumn("row_number", F.col("_start") + F.row_number().over(within))
-    page_rows = numbered.where((F.col("row_number") > first) & (F.col("row_number") <= last))
-    return page_rows.select(F.col("row_number").cast("bigint"), iso_date(F.col("date"))
-                            .alias("date"), *order[1:])
+    order = page_order(feed)
+    levels = page_levels(feed)
+    prefix: list[str] = []
+    groups = None
+    for depth, level in enumerate(levels):
+        scope = _within(clean, groups, prefix)
+        keys = prefix + level
+        counts = scope.groupBy(*keys, "_base").agg(F.count(F.lit(1)).alias("_n"))
+        frame = (Window.partitionBy(*prefix) if prefix else Window).orderBy(
+            *[asc(c) for c in level]).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.withColumn(
+            "_start", F.col("_base") + F.coalesce(F.sum("_n").over(frame), F.lit(0)))
+        groups = materialize(offsets.where(
+            (F.col("_start") < last) & (F.col("_start") + F.col("_n") > first)).drop("_base"))
+        prefix = keys
+        if depth == len(levels) - 1:
+            break
+        rows_in_groups = groups.agg(F.sum("_n")).first()[0] or 0
+        if rows_in_groups <= DIRECT_NUMBERING_ROWS:
+            rows = _within(clean, groups, prefix)
+            within = Window.partitionBy(*prefix).orderBy(*[asc(c) for c in order[len(prefix):]])
+            numbered = rows.withColumn("row_number", F.col("_base") + F.row_number().over(within))
+            numbered = numbered.where((F.col("row_number") > first)
+                                      & (F.col("row_number") <= last))
+            return numbered.select(F.col("row_number").cast("bigint"),
+                                   iso_date(F.col("date")).alias("date"), *order[1:])
+    lo = F.greatest(F.col("_start") + 1, F.lit(first + 1))
+    hi = F.least(F.col("_start") + F.col("_n"), F.lit(last))
+    rows = groups.select(*prefix, F.explode(F.sequence(lo, hi)).alias("row_number"))
+    return rows.select(F.col("row_number").cast("bigint"), iso_date(F.col("date")).alias("date"),
+                       *order[1:])
+
+
+def _within(clean: DataFrame, groups: DataFrame | None, prefix: list[str]) -> DataFrame:
+    """Rows of ``clean`` inside ``groups`` (all rows when None), each with its
+    group's starting offset as ``_base``."""
+    if groups is None:
+        return clean.withColumn("_base", F.lit(0).cast("bigint"))
+    # At most ``size`` groups overlap one page, so this side is small.
+    parents = groups.select(*[F.col(c).alias(f"_p_{c}") for c in prefix],
+                            F.col("_start").alias("_base"))
+    matched = clean.join(F.broadcast(parents),
+                         _null_safe_match(prefix, [f"_p_{c}" for c in prefix]))
+    return matched.drop(*[f"_p_{c}" for c in prefix])
 
 
 _KINDS_BY_X = {"date": ("line", "bar", "scatter"), "numeric": ("scatter", "histogram"),

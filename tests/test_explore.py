@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from enrolytics import jobs
@@ -52,3 +54,21 @@ def test_explore_checks_axes(spark, odd_dir):
     assert sum(r["count"] for r in hist) == clean.where("age_18_greater IS NOT NULL").count()
     assert explore_xy(clean, "state", "age_0_5", "scatter", limit=5000).count() == min(
         5000, clean.count())
+
+
+def test_page_inside_a_group_of_copies(spark):
+    # Made-up rows for the test: one row repeated 250 times between two others.
+    loaded = dt.datetime(2025, 3, 2, tzinfo=dt.timezone.utc)
+    day = dt.date(2025, 3, 1)
+    row = (day, "S", "D", "110001", 1, 2, 3, "enrolment_drop.csv", loaded)
+    rows = [(day, "A", "D", "110001", 1, 1, 1, "enrolment_drop.csv", loaded)] + [row] * 250 + [
+        (day, "T", "D", "110001", 1, 1, 1, "enrolment_drop.csv", loaded)]
+    clean = spark.createDataFrame(rows, "date date, state string, district string, "
+                                        "pincode string, age_0_5 long, age_5_17 long, "
+                                        "age_18_greater long, source_file string, "
+                                        "loaded_at timestamp")
+    page2 = sorted(browse_page(clean, ENROLMENT, page=2).collect(), key=lambda r: r.row_number)
+    assert [r.row_number for r in page2] == list(range(101, 201))
+    assert {r.state for r in page2} == {"S"}
+    page3 = sorted(browse_page(clean, ENROLMENT, page=3).collect(), key=lambda r: r.row_number)
+    assert [r.state for r in page3][-1] == "T" and len(page3) == 52
