@@ -8,7 +8,8 @@ result is a fitted model (isolation forest, forecast) have no entry.
 from __future__ import annotations
 
 from .plans import (awareness, compliance, daily, distribution, districts, explore, ingest, maintenance, maturity,
-                    monitoring, multivariate, risk, seasonality, stability)
+                    monitoring, multivariate, quality, risk, seasonality,
+                    stability)
 
 REFERENCE_SQL: dict[str, str] = {
     "enrolment_awareness": awareness.ENROLMENT_AWARENESS_SQL,
@@ -65,4 +66,5 @@ REFERENCE_SQL: dict[str, str] = {
     "district_volume_shape": distribution.DISTRICT_VOLUME_SHAPE_SQL,
     "browse_page": explore.BROWSE_PAGE_SQL,
     "dashboard_monthly_profile": seasonality.DASHBOARD_MONTHLY_PROFILE_SQL,
+    "feed_quality": quality.FEED_QUALITY_SQL,
 }

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (anomalies, awareness, compliance, daily, distribution, districts, forecasting,
                     explore, ingest, maintenance, maturity,
-                    monitoring, multivariate, refresh, risk, seasonality, stability)
+                    monitoring, multivariate, quality, refresh, risk, seasonality, stability)
 from .sources.feeds import FEEDS, read_feed_table
 
 
@@ -202,6 +202,13 @@ def ingest_demographic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean(spark, tables_dir, "demographic")
 
 
+# Load quality -----------------------------------------------------------------
+
+def feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_quality({name: read_feed_table(spark, tables_dir, name)
+                                 for name in FEEDS})
+
+
 # Dashboard: monitoring pages -------------------------------------------------
 
 def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

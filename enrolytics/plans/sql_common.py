@@ -62,6 +62,7 @@ id AS (
     AND {_parse_day_first('date')} IS NOT NULL)"""
 
 PARSE_DMY = _parse_dmy
+PARSE_DAY_FIRST = _parse_day_first
 
 
 def with_report(body: str) -> str:

@@ -112,13 +112,17 @@ def dashboard_rows(df: DataFrame, feed: Feed) -> DataFrame:
     """
     dated = df.withColumn("date", parse_day_first(F.col("date"))).where(
         F.col("date").isNotNull())
+    return dated.where(from_drops_named(dashboard_word(dated, feed)))
+
+
+def dashboard_word(dated: DataFrame, feed: Feed) -> str:
+    """The file-name word whose drops the dashboard reads from ``dated`` (rows
+    already known to carry a real day): the first spelling with any row."""
     words = list(feed.file_words)
-    chosen = dated.where(from_drops_named(words[0]))
-    for word in words[1:]:
-        if not chosen.isEmpty():
-            break
-        chosen = dated.where(from_drops_named(word))
-    return chosen
+    for word in words[:-1]:
+        if not dated.where(from_drops_named(word)).isEmpty():
+            return word
+    return words[-1]
 
 
 def measure_columns(df: DataFrame, exclude: tuple[str, ...] = IDENTIFIER_COLUMNS,
