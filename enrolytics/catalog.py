@@ -67,4 +67,5 @@ REFERENCE_SQL: dict[str, str] = {
     "browse_page": explore.BROWSE_PAGE_SQL,
     "dashboard_monthly_profile": seasonality.DASHBOARD_MONTHLY_PROFILE_SQL,
     "feed_quality": quality.FEED_QUALITY_SQL,
+    "dashboard_service_volumes": multivariate.DASHBOARD_SERVICE_VOLUMES_SQL,
 }

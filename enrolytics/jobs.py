@@ -211,6 +211,12 @@ def feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Dashboard: monitoring pages -------------------------------------------------
 
+def dashboard_service_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = _clean_all(spark, tables_dir)
+    return multivariate.dashboard_service_volumes(c["enrolment"], c["biometric"],
+                                                  c["demographic"])
+
+
 def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.record_counts(_clean_all(spark, tables_dir))
 

@@ -16,7 +16,7 @@ from ..functions.arith import log_volume, pct, row_total
 from ..operators.aggregate import frequency, group_sum, whole_table
 from ..operators.ranking import asc, desc, top_k
 from ..sources.feeds import BIOMETRIC, DEMOGRAPHIC, ENROLMENT, FEEDS, report_rows
-from .sql_common import with_report
+from .sql_common import with_dashboard, with_report
 
 
 def state_volumes(enrolment: DataFrame, biometric: DataFrame, demographic: DataFrame,
@@ -44,6 +44,14 @@ def service_volumes(enrolment: DataFrame, biometric: DataFrame,
         "state", "enrol", "bio", "demo")
 
 
+def dashboard_service_volumes(enrolment: DataFrame, biometric: DataFrame,
+                              demographic: DataFrame) -> DataFrame:
+    """The three volumes per state on the dashboard's cleaned feeds (dated
+    rows of the chosen drops): the base table of its multivariate page."""
+    return state_volumes(enrolment, biometric, demographic, select_rows=False).select(
+        "state", "enrol", "bio", "demo")
+
+
 def state_frequency(feeds: dict[str, DataFrame], k: int = 10) -> DataFrame:
     """Per feed, the ``k`` states with the most rows (not volume)."""
     parts = [
@@ -157,3 +165,18 @@ SELECT CAST(rn - 1 AS INT) AS state_id, state, enrol, bio, demo,
        age_0_5 / nullif(enrol, 0) * 100 AS child_share_pct,
        age_18_greater / nullif(enrol, 0) * 100 AS adult_share_pct
 FROM r WHERE rn <= 15""")
+
+DASHBOARD_SERVICE_VOLUMES_SQL = with_dashboard("""
+ev AS (
+  SELECT state, coalesce(sum(age_0_5), 0) + coalesce(sum(age_5_17), 0)
+                + coalesce(sum(age_18_greater), 0) AS enrol
+  FROM ie WHERE state IS NOT NULL GROUP BY state),
+bv AS (
+  SELECT state, coalesce(sum(bio_age_5_17), 0) + coalesce(sum(bio_age_17_), 0) AS bio
+  FROM ib WHERE state IS NOT NULL GROUP BY state),
+dv AS (
+  SELECT state, coalesce(sum(demo_age_5_17), 0) + coalesce(sum(demo_age_17_), 0) AS demo
+  FROM id WHERE state IS NOT NULL GROUP BY state)
+SELECT state, CAST(enrol AS BIGINT) AS enrol, CAST(bio AS BIGINT) AS bio,
+       CAST(demo AS BIGINT) AS demo
+FROM ev JOIN bv USING (state) JOIN dv USING (state)""")
