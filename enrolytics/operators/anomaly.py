@@ -17,7 +17,9 @@
 * Labels: the score is ``2^(-mean path / c(m))``; rows strictly above the
   group's interpolated ``1 - contamination`` percentile are outliers (-1),
   never more than ``floor(contamination * n)`` of them: the cut is raised to
-  the next score where interpolation would admit one row too many.
+  the next score where interpolation would admit one row too many. Both
+  statistics come from a distributed sort, so a group's scores are never
+  gathered in one task.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
+from .stats import interpolated_percentile
 
 # Functions of this module run inside Python workers; ship them by value so
 # executors need not have the package installed.
@@ -280,19 +283,14 @@ def isolation_forest(df: DataFrame, key: str, features: Sequence[str], by: Seque
         scored = _score_in_jvm(df, forest_trees, by, features, max_depth)
     # Scores are written once: the cut and the labels both read them.
     scored = materialize(scored)
-    stats = scored.groupBy(*by).agg(
-        F.percentile("score", F.lit(1.0 - contamination)).alias("_p"),
-        F.floor(F.lit(contamination) * F.count(F.lit(1))).cast("long").alias("_k"))
-    # The (k+1)-th largest score, k = floor(contamination * n): cutting at or
-    # above it flags at most k rows even where interpolation would admit one
-    # more. A group's keys are ordered in one task, as the percentile already
-    # gathers them there.
-    order = Window.partitionBy(*by).orderBy(F.col("score").desc(), F.col(key))
-    kth = scored.select(*by, "score", F.row_number().over(order).alias("_rk")).join(
-        stats.select(*by, "_k"), by).where(F.col("_rk") == F.col("_k") + 1).select(
-        *by, F.col("score").alias("_next"))
-    cut = stats.join(kth, by, "left").select(
-        *by, F.greatest(F.col("_p"), F.coalesce(F.col("_next"), F.col("_p"))).alias("_cut"))
+    # The interpolated percentile and the (k+1)-th largest score, with
+    # k = floor(contamination * n): cutting at or above the latter flags at
+    # most k rows even where interpolation would admit one more. Both are
+    # exact order statistics found without gathering a group in one task.
+    stats = interpolated_percentile(scored, by, "score", 1.0 - contamination, {
+        "_next": lambda n: n - 1 - F.floor(F.lit(contamination) * n)})
+    cut = stats.select(*by, F.greatest(F.col("percentile"), F.coalesce(
+        F.col("_next"), F.col("percentile"))).alias("_cut"))
     labelled = scored.join(cut, by, "left").withColumn(
         "label", F.when(F.col("score") > F.col("_cut"), F.lit(-1)).otherwise(F.lit(1)))
     labelled = labelled.drop("_cut")

@@ -1,16 +1,21 @@
-"""Regression lines, fixed-width histograms and bias-corrected skewness.
+"""Regression lines, fixed-width histograms, bias-corrected skewness and
+exact order statistics.
 
 All statistics are ordinary grouped aggregates, so many series (metrics,
-states) are handled by one job through the ``by`` keys.
+states) are handled by one job through the ``by`` keys. Order statistics
+(exact percentiles, the k-th largest value) are found without gathering a
+group in one task; see :func:`order_statistics`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def ols_lines(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` per group, with fitted value and
@@ -57,3 +62,68 @@ def histogram(df: DataFrame, by: Sequence[str], value: str, bins: int = 15,
         (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_upper"),
         F.coalesce(F.col(count_name), F.lit(0).cast("bigint")).alias(count_name))
     return out
+
+
+def order_statistics(df: DataFrame, by: Sequence[str], value: str,
+                     positions: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Per group: ``n`` (non-null values) and, for each ``{name: position}``,
+    the value at that 0-based position in ascending order, where ``position``
+    maps the group's ``n`` to a whole number in ``[0, n - 1]``.
+
+    A range-partitioned global sort spreads every group, however large, over
+    many tasks. Rows reach each task in order, so a row's global position is
+    the number of rows in earlier tasks (one count per task) plus its index
+    inside the task. Per group only the first position and ``n`` are
+    aggregated; the wanted rows are then found by joining on the global
+    position, a unique key, so no group ever gathers in one task. Group keys
+    must not be NULL.
+    """
+    by = list(by)
+    rows = df.where(F.col(value).isNotNull()).select(*by, value)
+    ordered = rows.orderBy(*[F.col(b).asc() for b in by], F.col(value).asc())
+    # Task ids and in-task row ids are written once, so every later branch
+    # sees the same numbering.
+    tagged = materialize(ordered.select(
+        *by, value, F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_id")))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per task of the sort: bounded by the partition count, not the data.
+    offsets = counts.select("_part", F.coalesce(F.sum("_c").over(before), F.lit(0))
+                            .alias("_offset"))
+    # The in-task index is the low 33 bits of the monotonically increasing id.
+    pos = tagged.join(F.broadcast(offsets), "_part").select(
+        *by, value, (F.col("_offset") + F.col("_id")
+                     - F.shiftleft(F.col("_part").cast("long"), 33)).alias("_pos"))
+    groups = pos.groupBy(*by).agg(F.min("_pos").alias("_start"),
+                                  F.count(F.lit(1)).alias("n"))
+    wanted = F.array(*[F.struct(F.lit(name).alias("name"),
+                                (F.col("_start") + at(F.col("n")).cast("long")).alias("at"))
+                       for name, at in positions.items()])
+    targets = groups.select(*by, "n", F.explode(wanted).alias("_t")).select(
+        *by, "n", F.col("_t.name").alias("_name"), F.col("_t.at").alias("_at"))
+    hits = targets.join(pos.select("_pos", value), F.col("_at") == F.col("_pos"), "left")
+    return hits.groupBy(*by, "n").agg(*[
+        F.max(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in positions])
+
+
+def interpolated_percentile(df: DataFrame, by: Sequence[str], value: str, p: float,
+                            extra: dict[str, Callable[[Column], Column]] | None = None
+                            ) -> DataFrame:
+    """Per group: ``n``, the ``p``-th quantile ``percentile`` with linear
+    interpolation between the two nearest ranks (as Spark's ``percentile``
+    computes it), and any ``extra`` order statistics."""
+    def position(n: Column) -> Column:
+        return (n - 1).cast("double") * F.lit(float(p))
+
+    stats = order_statistics(df, by, value, {
+        "_lo": lambda n: F.floor(position(n)), "_hi": lambda n: F.ceil(position(n)),
+        **(extra or {})})
+    pos = position(F.col("n"))
+    lo, hi = F.floor(pos), F.ceil(pos)
+    between = ((hi - pos) * F.col("_lo").cast("double")
+               + (pos - lo) * F.col("_hi").cast("double"))
+    exact = (lo == hi) | (F.col("_lo") == F.col("_hi"))
+    return stats.withColumn(
+        "percentile", F.when(exact, F.col("_lo").cast("double")).otherwise(between)).drop(
+        "_lo", "_hi")

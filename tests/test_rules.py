@@ -176,3 +176,33 @@ def test_measure_columns_and_shard_union(spark):
     assert u.count() == 3
     assert sorted(r.age_0_5 for r in u.collect()) == [1, 4, 4]
     assert u.where("state = 'y'").first().State_Code is None
+
+
+def test_order_statistics_match_a_sort_and_sparks_percentile(spark):
+    import random
+
+    from enrolytics.operators.stats import interpolated_percentile, order_statistics
+
+    rnd = random.Random(7)
+    data = ([("hot", float(rnd.randint(0, 50))) for _ in range(3000)]      # many ties
+            + [("small", float(v)) for v in (3.0, 1.0, 2.0)]
+            + [("one", 5.0), ("two", 1.0), ("two", 4.0), ("nulls", None), ("nulls", 2.5)]
+            + [(f"g{i}", rnd.random()) for i in range(40) for _ in range(rnd.randint(1, 30))])
+    df = spark.createDataFrame(data, "g string, v double").repartition(7)
+    got = {r.g: r for r in order_statistics(df, ["g"], "v", {
+        "lowest": lambda n: F.lit(0), "highest": lambda n: n - 1,
+        "third_largest": lambda n: F.greatest(n - 3, F.lit(0))}).collect()}
+    by_group: dict[str, list[float]] = {}
+    for g, v in data:
+        if v is not None:
+            by_group.setdefault(g, []).append(v)
+    assert set(got) == set(by_group)
+    for g, values in by_group.items():
+        values.sort()
+        r = got[g]
+        assert (r.n, r.lowest, r.highest) == (len(values), values[0], values[-1])
+        assert r.third_largest == values[max(len(values) - 3, 0)]
+    expected = {r.g: r.p for r in df.groupBy("g").agg(
+        F.percentile("v", F.lit(0.95)).alias("p")).collect()}
+    mine = {r.g: r.percentile for r in interpolated_percentile(df, ["g"], "v", 0.95).collect()}
+    assert mine == {g: p for g, p in expected.items() if p is not None}
