@@ -38,8 +38,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder named by the cluster.
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; it is used
-    as is. Only when nothing is configured (a laptop or a unit test) is a
-    fresh local folder created.
+    as is. Only a local-mode session (a laptop or a unit test) with nothing
+    configured gets a fresh local folder; on a cluster a machine-local folder
+    would not survive the loss of an executor, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor shares")
         configured = tempfile.mkdtemp(prefix="enrolytics-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
