@@ -8,18 +8,20 @@ brought. This report counts all of these per drop so the cleaning rules and
 the senders can be monitored.
 
 A *line* is a row without its ``source_file`` and ``loaded_at``; a *drop*
-is one ``(source_file, loaded_at)`` pair. Drops are ordered by ``loaded_at``,
-then ``source_file``. Each row of a drop falls in exactly one of:
+is one ``source_file`` (its rows carry their own ``loaded_at``). A line is
+first delivered by the drop holding its earliest copy, by ``loaded_at`` and
+then file name. Each row of a drop falls in exactly one of:
 
-* ``new_rows``: the first copy of a line no earlier drop delivered;
-* ``redelivered_rows``: the first copy of a line an earlier drop delivered;
+* ``new_rows``: the first copy in the drop of a line this drop first delivered;
+* ``redelivered_rows``: the first copy in the drop of a line another drop
+  delivered earlier;
 * ``exact_repeat_rows``: any further copy of a line inside the same drop.
 
 ``undated_rows`` (date text not a real day in an accepted shape) and
 ``dashboard_rows`` (rows the dashboard's cleaned feed keeps) cut across them.
 
 Plan: rows are first grouped by (line, drop) with a map-side partial
-aggregate, so exact copies collapse before the shuffle. Each line's first
+aggregate, so repeated copies collapse before the shuffle. Each line's first
 drop is a ``min`` over a struct, also partially aggregated, so a line
 repeated across many drops never gathers in one task. Everything after that
 is per drop and small.
@@ -36,31 +38,35 @@ from ..functions.dates import parse_day_first
 from ..sources.feeds import FEEDS, Feed, dashboard_word, feed_schema, file_name
 from .sql_common import DASHBOARD_CTES, FILE_NAME, PARSE_DAY_FIRST
 
-DROP_KEYS = ["source_file", "loaded_at"]
-QUALITY_COLUMNS = ["feed", "source_file", "loaded_at", "rows", "undated_rows",
-                   "exact_repeat_rows", "redelivered_rows", "new_rows", "dashboard_rows"]
+DROP_KEYS = ["source_file", "loaded_at"]  # columns that say where and when a row landed
+QUALITY_COLUMNS = ["feed", "source_file", "first_loaded_at", "last_loaded_at", "rows",
+                   "undated_rows", "exact_repeat_rows", "redelivered_rows", "new_rows",
+                   "dashboard_rows"]
 
 
 def drop_quality(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per drop of one landed feed: the row counts described above."""
     lines = [c for c in raw.columns if c not in DROP_KEYS]
-    copies = raw.groupBy(*lines, *DROP_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    copies = raw.groupBy(*lines, "source_file").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("loaded_at").alias("_t"),
+        F.max("loaded_at").alias("_t_last"))
     undated = parse_day_first(F.col("date")).isNull()
-    drops = copies.groupBy(*DROP_KEYS).agg(
+    drops = copies.groupBy("source_file").agg(
+        F.min("_t").alias("first_loaded_at"), F.max("_t_last").alias("last_loaded_at"),
         F.sum("_n").alias("rows"),
         F.count(F.lit(1)).alias("_lines"),
         F.sum(F.when(undated, F.col("_n")).otherwise(0)).alias("undated_rows"))
-    first = copies.groupBy(*lines).agg(
-        F.min(F.struct("loaded_at", "source_file")).alias("_first"))
-    firsts = first.groupBy(*[F.col(f"_first.{k}").alias(k) for k in DROP_KEYS]).agg(
+    first = copies.groupBy(*lines).agg(F.min(F.struct("_t", "source_file")).alias("_first"))
+    firsts = first.groupBy(F.col("_first.source_file").alias("source_file")).agg(
         F.count(F.lit(1)).alias("new_rows"))
     dated = raw.where(parse_day_first(F.col("date")).isNotNull())
     word = dashboard_word(dated, feed)
-    out = drops.join(firsts, DROP_KEYS, "left").withColumn(
+    out = drops.join(firsts, "source_file", "left").withColumn(
         "new_rows", F.coalesce(F.col("new_rows"), F.lit(0).cast("bigint")))
     kept = F.when(file_name().contains(word), F.col("rows") - F.col("undated_rows"))
     return out.select(
-        F.lit(feed.name).alias("feed"), *DROP_KEYS, "rows", "undated_rows",
+        F.lit(feed.name).alias("feed"), "source_file", "first_loaded_at", "last_loaded_at",
+        "rows", "undated_rows",
         (F.col("rows") - F.col("_lines")).alias("exact_repeat_rows"),
         (F.col("_lines") - F.col("new_rows")).alias("redelivered_rows"),
         "new_rows",
@@ -80,13 +86,14 @@ def _feed_quality_sql(feed: Feed, kept_word: str) -> str:
     t = feed.name[0]
     return f"""
 q{t}_copies AS (
-  SELECT {cols}, source_file, loaded_at, count(*) AS n
+  SELECT {cols}, source_file, count(*) AS n, min(loaded_at) AS t, max(loaded_at) AS t_last
   FROM {feed.table} GROUP BY ALL),
 q{t}_ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY {cols} ORDER BY loaded_at, source_file) AS k
+  SELECT *, row_number() OVER (PARTITION BY {cols} ORDER BY t, source_file) AS k
   FROM q{t}_copies),
 q{t} AS (
-  SELECT '{feed.name}' AS feed, source_file, loaded_at, sum(n) AS rows,
+  SELECT '{feed.name}' AS feed, source_file, min(t) AS first_loaded_at,
+         max(t_last) AS last_loaded_at, sum(n) AS rows,
          sum(CASE WHEN {PARSE_DAY_FIRST('date')} IS NULL THEN n ELSE 0 END) AS undated_rows,
          sum(n) - count(*) AS exact_repeat_rows,
          count(*) FILTER (WHERE k > 1) AS redelivered_rows,
@@ -94,7 +101,7 @@ q{t} AS (
          CASE WHEN contains({FILE_NAME}, {kept_word})
               THEN sum(n) - sum(CASE WHEN {PARSE_DAY_FIRST('date')} IS NULL THEN n ELSE 0 END)
               ELSE 0 END AS dashboard_rows
-  FROM q{t}_ranked, e_has_primary GROUP BY source_file, loaded_at, e_has_primary.yes)"""
+  FROM q{t}_ranked, e_has_primary GROUP BY source_file, e_has_primary.yes)"""
 
 
 FEED_QUALITY_SQL = f"""WITH {DASHBOARD_CTES},

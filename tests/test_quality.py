@@ -30,20 +30,28 @@ def rows_of(spark, spec, rows):
 
 
 def brute_force(rows, kept_word):
-    """Counts per drop by walking the rows in drop order."""
+    """Counts per drop: each line is first delivered by its earliest copy."""
     names = [f.name for f in feed_schema(BIOMETRIC).fields
              if f.name not in ("source_file", "loaded_at")]
-    drops = sorted({(r["loaded_at"], r["source_file"]) for r in rows})
-    seen: set = set()
+
+    def line(r):
+        return tuple(r.get(n) for n in names)
+
+    first: dict = {}
+    for r in rows:
+        k = line(r)
+        first[k] = min(first.get(k, (r["loaded_at"], r["source_file"])),
+                       (r["loaded_at"], r["source_file"]))
     out = {}
-    for t, f in drops:
-        mine = [r for r in rows if (r["loaded_at"], r["source_file"]) == (t, f)]
-        copies = Counter(tuple(r.get(n) for n in names) for r in mine)
-        new = sum(1 for k in copies if k not in seen)
-        seen.update(copies)
+    for f in {r["source_file"] for r in rows}:
+        mine = [r for r in rows if r["source_file"] == f]
+        copies = Counter(line(r) for r in mine)
+        new = sum(1 for k in copies if first[k][1] == f)
         undated = sum(1 for r in mine if not _dated(r["date"]))
         kept = len(mine) - undated if kept_word in f.rsplit("/", 1)[-1] else 0
-        out[(f, t)] = (len(mine), undated, len(mine) - len(copies), len(copies) - new, new, kept)
+        times = [r["loaded_at"] for r in mine]
+        out[f] = (min(times), max(times), len(mine), undated, len(mine) - len(copies),
+                  len(copies) - new, new, kept)
     return out
 
 
@@ -65,9 +73,11 @@ def _dated(text) -> bool:
 
 
 def collect(df):
-    return {(r.source_file, r.loaded_at.replace(tzinfo=dt.timezone.utc)):
-            (r.rows, r.undated_rows, r.exact_repeat_rows, r.redelivered_rows, r.new_rows,
-             r.dashboard_rows) for r in df.collect()}
+    utc = dt.timezone.utc
+    return {r.source_file: (r.first_loaded_at.replace(tzinfo=utc),
+                            r.last_loaded_at.replace(tzinfo=utc), r.rows, r.undated_rows,
+                            r.exact_repeat_rows, r.redelivered_rows, r.new_rows,
+                            r.dashboard_rows) for r in df.collect()}
 
 
 def bio(date, state, pincode, a, b, source, at, **kw):
@@ -91,9 +101,9 @@ def test_repeats_redeliveries_and_undated_rows(spark):
     ]
     got = collect(drop_quality(rows_of(spark, BIOMETRIC, rows), BIOMETRIC))
     assert got == brute_force(rows, "biometric")
-    assert got[(first, T1)] == (5, 3, 2, 0, 3, 2)
-    assert got[(later, T2)] == (4, 1, 1, 2, 1, 3)
-    assert got[(same_time, T1)] == (1, 1, 0, 1, 0, 0)
+    assert got[first][2:] == (5, 3, 2, 0, 3, 2)
+    assert got[later][2:] == (4, 1, 1, 2, 1, 3)
+    assert got[same_time][2:] == (1, 1, 0, 1, 0, 0)
 
 
 def test_enrolment_second_spelling_only_without_dated_first_spelling(spark):
@@ -103,10 +113,10 @@ def test_enrolment_second_spelling_only_without_dated_first_spelling(spark):
     primary, other = drop("enrolment", 2), drop("enrollment", 2)
     undated_primary = [enrol("N/A", primary), enrol("02-03-2025", other)]
     got = collect(drop_quality(rows_of(spark, ENROLMENT, undated_primary), ENROLMENT))
-    assert got[(primary, T1)][-1] == 0 and got[(other, T1)][-1] == 1
+    assert got[primary][-1] == 0 and got[other][-1] == 1
     dated_primary = [enrol("01-03-2025", primary), enrol("02-03-2025", other)]
     got = collect(drop_quality(rows_of(spark, ENROLMENT, dated_primary), ENROLMENT))
-    assert got[(primary, T1)][-1] == 1 and got[(other, T1)][-1] == 0
+    assert got[primary][-1] == 1 and got[other][-1] == 0
 
 
 def test_every_feed_in_one_table(spark):
@@ -125,17 +135,18 @@ def test_every_feed_in_one_table(spark):
 
 line = st.tuples(st.sampled_from(["01-03-2025", "1/3/2025", "2025-3-1", "30-02-2025", None]),
                  st.sampled_from(["S", "s ", None]), st.sampled_from([0, 1, None]))
-delivery = st.tuples(st.sampled_from([(T1, 0), (T1, 1), (T2, 0), (T2, 3)]), line)
+# A drop's rows may land at different times, and one time may span drops.
+delivery = st.tuples(st.sampled_from([T1, T2]), st.sampled_from([0, 1, 2]), line)
 
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(delivery, min_size=1, max_size=25))
 def test_matches_brute_force_on_random_drops(spark, deliveries):
-    rows = [bio(date, state, "1", a, 0, drop("biometric", at.day, shard), at)
-            for (at, shard), (date, state, a) in deliveries]
+    rows = [bio(date, state, "1", a, 0, drop("biometric", 2, shard), at)
+            for at, shard, (date, state, a) in deliveries]
     got = collect(drop_quality(rows_of(spark, BIOMETRIC, rows), BIOMETRIC))
     assert got == brute_force(rows, "biometric")
-    for total, _, repeats, redelivered, new, _ in got.values():
+    for _, _, total, _, repeats, redelivered, new, _ in got.values():
         assert total == new + repeats + redelivered
 
 
