@@ -1,11 +1,16 @@
 """Isolation forest: planted outliers are found, the flagged share stays at
-the contamination rate, and labels do not depend on partitioning."""
+the contamination rate, labels do not depend on partitioning, and scores and
+labels equal a brute-force walk of the same trees."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
 import pytest
 
+from enrolytics.operators import anomaly
 from enrolytics.operators.anomaly import isolation_forest
 
 
@@ -47,3 +52,45 @@ def test_groups_get_their_own_forest(planted):
         assert (grp.label == -1).sum() <= 0.05 * len(grp)
         assert grp.score.between(0, 1).all()
     assert out.loc[out.pincode == "qnull", "score"].notna().all()
+
+
+def _c(n: int) -> float:
+    if n > 2:
+        return 2.0 * (math.log(n - 1) + 0.5772156649) - 2.0 * (n - 1) / n
+    return 1.0 if n == 2 else 0.0
+
+
+def _brute_force_labels(rows, trees, contamination=0.05):
+    """Walk every row down every fitted tree one node at a time, then cut at
+    the interpolated percentile, capped at floor(contamination * n) rows."""
+    scores = {}
+    for key, x in rows.items():
+        paths = []
+        for t in trees:
+            node = 0
+            while t["feature"][node] >= 0:
+                f = t["feature"][node]
+                node = t["left"][node] if x[f] <= t["threshold"][node] else t["right"][node]
+            paths.append(t["depth"][node] + _c(t["size"][node]))
+        scores[key] = 2.0 ** (-(sum(paths) / len(paths)) / _c(trees[0]["m"]))
+    values = np.array(sorted(scores.values()))
+    k = math.floor(contamination * len(values))
+    cut = max(np.percentile(values, 100 * (1 - contamination)), values[::-1][k])
+    return scores, {key: -1 if s > cut else 1 for key, s in scores.items()}
+
+
+@pytest.mark.parametrize("node_limit", [anomaly.BROADCAST_NODE_LIMIT, 0])
+def test_scores_and_labels_match_a_brute_force_walk(planted, monkeypatch, node_limit):
+    # A limit of 0 sends scoring down the join-and-walk path inside the JVM.
+    monkeypatch.setattr(anomaly, "BROADCAST_NODE_LIMIT", node_limit)
+    out = isolation_forest(planted, "pincode", ["total", "ratio"], by=["g"]).toPandas()
+    trees = anomaly.fit_forest(planted, "pincode", ["total", "ratio"], by=["g"]).toPandas()
+    for g, grp in out.groupby("g"):
+        feats = planted.where(f"g = '{g}'").toPandas()
+        rows = {r.pincode: (0.0 if pd.isna(r.total) else r.total,
+                            0.0 if pd.isna(r.ratio) else r.ratio) for r in feats.itertuples()}
+        mine = [t._asdict() for t in trees[trees.g == g].itertuples()]
+        scores, labels = _brute_force_labels(rows, mine)
+        got = grp.set_index("pincode")
+        assert np.allclose(got.score.to_numpy(), [scores[p] for p in got.index], rtol=1e-12)
+        assert got.label.to_dict() == labels
