@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
-from .stats import interpolated_percentile
+from .stats import interpolated_percentile, sorted_with_positions
 
 # Functions of this module run inside Python workers; ship them by value so
 # executors need not have the package installed.
@@ -281,17 +281,17 @@ def isolation_forest(df: DataFrame, key: str, features: Sequence[str], by: Seque
         scored = _score_in_python(df, forest_trees, by, key, features, max_depth)
     else:
         scored = _score_in_jvm(df, forest_trees, by, features, max_depth)
-    # Scores are written once: the cut and the labels both read them.
-    scored = materialize(scored)
+    # Scores are sorted and written once: the cut and the labels both read them.
+    scored = sorted_with_positions(scored, by, "score")
     # The interpolated percentile and the (k+1)-th largest score, with
     # k = floor(contamination * n): cutting at or above the latter flags at
     # most k rows even where interpolation would admit one more. Both are
     # exact order statistics found without gathering a group in one task.
     stats = interpolated_percentile(scored, by, "score", 1.0 - contamination, {
-        "_next": lambda n: n - 1 - F.floor(F.lit(contamination) * n)})
+        "_next": lambda n: n - 1 - F.floor(F.lit(contamination) * n)}, positioned=True)
     cut = stats.select(*by, F.greatest(F.col("percentile"), F.coalesce(
         F.col("_next"), F.col("percentile"))).alias("_cut"))
     labelled = scored.join(cut, by, "left").withColumn(
         "label", F.when(F.col("score") > F.col("_cut"), F.lit(-1)).otherwise(F.lit(1)))
-    labelled = labelled.drop("_cut")
+    labelled = labelled.drop("_cut", "_pos")
     return labelled.drop("_all") if whole else labelled

@@ -64,39 +64,47 @@ def histogram(df: DataFrame, by: Sequence[str], value: str, bins: int = 15,
     return out
 
 
-def order_statistics(df: DataFrame, by: Sequence[str], value: str,
-                     positions: dict[str, Callable[[Column], Column]]) -> DataFrame:
-    """Per group: ``n`` (non-null values) and, for each ``{name: position}``,
-    the value at that 0-based position in ascending order, where ``position``
-    maps the group's ``n`` to a whole number in ``[0, n - 1]``.
+def sorted_with_positions(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """``df`` with ``_pos``, each row's 0-based position in the global order
+    of (``by``, ``value``), NULL values first within a group.
 
     A range-partitioned global sort spreads every group, however large, over
-    many tasks. Rows reach each task in order, so a row's global position is
-    the number of rows in earlier tasks (one count per task) plus its index
-    inside the task. Per group only the first position and ``n`` are
-    aggregated; the wanted rows are then found by joining on the global
-    position, a unique key, so no group ever gathers in one task. Group keys
-    must not be NULL.
+    many tasks. Rows reach each task in order, so a row's position is the
+    number of rows in earlier tasks (one count per task) plus its index inside
+    the task. The sorted rows are written once, so every reader sees the same
+    numbering.
     """
-    by = list(by)
-    rows = df.where(F.col(value).isNotNull()).select(*by, value)
-    ordered = rows.orderBy(*[F.col(b).asc() for b in by], F.col(value).asc())
-    # Task ids and in-task row ids are written once, so every later branch
-    # sees the same numbering.
-    tagged = materialize(ordered.select(
-        *by, value, F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_id")))
+    ordered = df.orderBy(*[F.col(b).asc() for b in by], F.col(value).asc())
+    tagged = materialize(ordered.withColumn("_part", F.spark_partition_id())
+                         .withColumn("_id", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per task of the sort: bounded by the partition count, not the data.
     offsets = counts.select("_part", F.coalesce(F.sum("_c").over(before), F.lit(0))
                             .alias("_offset"))
     # The in-task index is the low 33 bits of the monotonically increasing id.
-    pos = tagged.join(F.broadcast(offsets), "_part").select(
-        *by, value, (F.col("_offset") + F.col("_id")
-                     - F.shiftleft(F.col("_part").cast("long"), 33)).alias("_pos"))
-    groups = pos.groupBy(*by).agg(F.min("_pos").alias("_start"),
-                                  F.count(F.lit(1)).alias("n"))
+    return tagged.join(F.broadcast(offsets), "_part").withColumn(
+        "_pos", F.col("_offset") + F.col("_id")
+        - F.shiftleft(F.col("_part").cast("long"), 33)).drop("_part", "_id", "_offset")
+
+
+def order_statistics(df: DataFrame, by: Sequence[str], value: str,
+                     positions: dict[str, Callable[[Column], Column]],
+                     positioned: bool = False) -> DataFrame:
+    """Per group: ``n`` (non-null values) and, for each ``{name: position}``,
+    the value at that 0-based position in ascending order, where ``position``
+    maps the group's ``n`` to a whole number in ``[0, n - 1]``.
+
+    Rows are numbered by :func:`sorted_with_positions` (skipped when
+    ``positioned`` says ``df`` already carries ``_pos``). Per group only the
+    first position and ``n`` are aggregated; the wanted rows are then found by
+    joining on the global position, a unique key, so no group ever gathers in
+    one task. Group keys must not be NULL.
+    """
+    by = list(by)
+    pos = df if positioned else sorted_with_positions(df.select(*by, value), by, value)
+    groups = pos.where(F.col(value).isNotNull()).groupBy(*by).agg(
+        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("n"))
     wanted = F.array(*[F.struct(F.lit(name).alias("name"),
                                 (F.col("_start") + at(F.col("n")).cast("long")).alias("at"))
                        for name, at in positions.items()])
@@ -108,17 +116,18 @@ def order_statistics(df: DataFrame, by: Sequence[str], value: str,
 
 
 def interpolated_percentile(df: DataFrame, by: Sequence[str], value: str, p: float,
-                            extra: dict[str, Callable[[Column], Column]] | None = None
-                            ) -> DataFrame:
+                            extra: dict[str, Callable[[Column], Column]] | None = None,
+                            positioned: bool = False) -> DataFrame:
     """Per group: ``n``, the ``p``-th quantile ``percentile`` with linear
     interpolation between the two nearest ranks (as Spark's ``percentile``
-    computes it), and any ``extra`` order statistics."""
+    computes it), and any ``extra`` order statistics (see
+    :func:`order_statistics` for ``positioned``)."""
     def position(n: Column) -> Column:
         return (n - 1).cast("double") * F.lit(float(p))
 
     stats = order_statistics(df, by, value, {
         "_lo": lambda n: F.floor(position(n)), "_hi": lambda n: F.ceil(position(n)),
-        **(extra or {})})
+        **(extra or {})}, positioned)
     pos = position(F.col("n"))
     lo, hi = F.floor(pos), F.ceil(pos)
     between = ((hi - pos) * F.col("_lo").cast("double")
