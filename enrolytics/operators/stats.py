@@ -69,12 +69,14 @@ def sorted_with_positions(df: DataFrame, by: Sequence[str], value: str) -> DataF
     of (``by``, ``value``), NULL values first within a group.
 
     A range-partitioned global sort spreads every group, however large, over
-    many tasks. Rows reach each task in order, so a row's position is the
-    number of rows in earlier tasks (one count per task) plus its index inside
-    the task. The sorted rows are written once, so every reader sees the same
-    numbering.
+    many tasks; a hash of each whole row ends the sort key, so even a value
+    shared by a large part of the rows is split over tasks. Rows reach each
+    task in order, so a row's position is the number of rows in earlier tasks
+    (one count per task) plus its index inside the task. The sorted rows are
+    written once, so every reader sees the same numbering.
     """
-    ordered = df.orderBy(*[F.col(b).asc() for b in by], F.col(value).asc())
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    ordered = df.orderBy(*[F.col(b).asc() for b in by], F.col(value).asc(), spread)
     tagged = materialize(ordered.withColumn("_part", F.spark_partition_id())
                          .withColumn("_id", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
@@ -102,7 +104,7 @@ def order_statistics(df: DataFrame, by: Sequence[str], value: str,
     one task. Group keys must not be NULL.
     """
     by = list(by)
-    pos = df if positioned else sorted_with_positions(df.select(*by, value), by, value)
+    pos = df if positioned else sorted_with_positions(df, by, value)
     groups = pos.where(F.col(value).isNotNull()).groupBy(*by).agg(
         F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("n"))
     wanted = F.array(*[F.struct(F.lit(name).alias("name"),
