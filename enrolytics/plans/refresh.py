@@ -26,44 +26,71 @@ def load_clean_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
     """The three cleaned feeds, each written once to the checkpoint folder.
 
     The three loads are independent jobs and are submitted together, so the
-    cluster works on all feeds at once.
+    cluster works on all feeds at once. Every page reads the written copy, so
+    a feed that arrives in fewer splits than the cluster has cores (a few
+    large files) is spread over all cores before it is written; a feed that
+    already has that many splits is written as it is, without a shuffle.
     """
+    cores = spark.sparkContext.defaultParallelism
+
     def load(item):
         name, feed = item
-        return name, materialize(ingest.clean_feed(read_feed_table(spark, tables_dir, name), feed))
+        clean = ingest.clean_feed(read_feed_table(spark, tables_dir, name), feed)
+        if clean.rdd.getNumPartitions() < cores:
+            clean = clean.repartition(cores)
+        return name, materialize(clean)
 
     with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
         return dict(pool.map(load, FEEDS.items()))
 
 
 def dashboard_tables(clean: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
-    """(page, table) -> DataFrame for every page of the dashboard."""
+    """(page, table) -> DataFrame for every page of the dashboard.
+
+    Pages backed by models (anomalies, forecasts) and the data viewer run
+    Spark jobs while they are built; independent pages are built from
+    several threads at once, so those jobs share the cluster instead of
+    queueing one after another.
+    """
     e, b, d = clean["enrolment"], clean["biometric"], clean["demographic"]
     bands = multivariate.state_volumes(e, b, d, select_rows=False)
     volumes = bands.select("state", "enrol", "bio", "demo")
-    risk_by_feed = {name: risk.pincode_risk(df, name) for name, df in clean.items()}
-    forecasts = forecasting.volume_forecast(daily.daily_volume(clean))
-    return {
-        ("overview", "record_counts"): monitoring.record_counts(clean),
-        ("enrolment", "child_share_top"): monitoring.child_share_top(e),
-        ("enrolment", "adult_risk_top"): monitoring.adult_risk_top(e),
-        ("biometric", "child_update_laggards"): monitoring.child_update_laggards(b),
-        ("biometric", "biometric_workload_top"): monitoring.biometric_workload_top(b),
-        ("districts", "child_gap_districts"): monitoring.child_gap_districts(e),
-        ("districts", "ghost_districts"): monitoring.ghost_districts(e, b),
-        ("growth", "growth_maturity_shares"): monitoring.growth_maturity_shares(e, b, d),
-        ("seasonality", "monthly_profile"): seasonality.monthly_profile(e, b, select_rows=False),
-        ("churn", "churn_index"): monitoring.churn_index(b, d),
-        ("multivariate", "state_profile"): multivariate.state_profile(bands),
-        ("multivariate", "log_volumes"): multivariate.log_volumes(volumes),
-        ("multivariate", "volume_trendlines"): distribution.volume_trendlines(volumes),
-        ("multivariate", "volume_histograms"): distribution.volume_histograms(volumes),
-        ("multivariate", "volume_distribution"): distribution.volume_distribution(volumes),
-        ("anomalies", "pincode_anomalies"): anomalies.pincode_anomalies(risk_by_feed),
-        ("forecast", "volume_forecast"): forecasts,
-        ("forecast", "forecast_trend"): forecasting.forecast_trend(forecasts),
-        ("viewer", "browse_page"): explore.browse_page(e, FEEDS["enrolment"]),
-    }
+
+    def anomaly_page():
+        risk_by_feed = {name: risk.pincode_risk(df, name) for name, df in clean.items()}
+        return anomalies.pincode_anomalies(risk_by_feed)
+
+    def forecast_pages():
+        forecasts = forecasting.volume_forecast(daily.daily_volume(clean))
+        return {("forecast", "volume_forecast"): forecasts,
+                ("forecast", "forecast_trend"): forecasting.forecast_trend(forecasts)}
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        anomaly = pool.submit(anomaly_page)
+        forecast = pool.submit(forecast_pages)
+        viewer = pool.submit(explore.browse_page, e, FEEDS["enrolment"])
+        tables = {
+            ("overview", "record_counts"): monitoring.record_counts(clean),
+            ("enrolment", "child_share_top"): monitoring.child_share_top(e),
+            ("enrolment", "adult_risk_top"): monitoring.adult_risk_top(e),
+            ("biometric", "child_update_laggards"): monitoring.child_update_laggards(b),
+            ("biometric", "biometric_workload_top"): monitoring.biometric_workload_top(b),
+            ("districts", "child_gap_districts"): monitoring.child_gap_districts(e),
+            ("districts", "ghost_districts"): monitoring.ghost_districts(e, b),
+            ("growth", "growth_maturity_shares"): monitoring.growth_maturity_shares(e, b, d),
+            ("seasonality", "monthly_profile"): seasonality.monthly_profile(
+                e, b, select_rows=False),
+            ("churn", "churn_index"): monitoring.churn_index(b, d),
+            ("multivariate", "state_profile"): multivariate.state_profile(bands),
+            ("multivariate", "log_volumes"): multivariate.log_volumes(volumes),
+            ("multivariate", "volume_trendlines"): distribution.volume_trendlines(volumes),
+            ("multivariate", "volume_histograms"): distribution.volume_histograms(volumes),
+            ("multivariate", "volume_distribution"): distribution.volume_distribution(volumes),
+        }
+        tables[("anomalies", "pincode_anomalies")] = anomaly.result()
+        tables.update(forecast.result())
+        tables[("viewer", "browse_page")] = viewer.result()
+    return tables
 
 
 def refresh_dashboard(spark: SparkSession, tables_dir: str,
