@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, spread_over_cores
 from ..sources.feeds import FEEDS, read_feed_table
 from . import (anomalies, daily, distribution, explore, forecasting, ingest, monitoring,
                multivariate, risk, seasonality)
@@ -31,14 +31,10 @@ def load_clean_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
     large files) is spread over all cores before it is written; a feed that
     already has that many splits is written as it is, without a shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
-
     def load(item):
         name, feed = item
         clean = ingest.clean_feed(read_feed_table(spark, tables_dir, name), feed)
-        if clean.rdd.getNumPartitions() < cores:
-            clean = clean.repartition(cores)
-        return name, materialize(clean)
+        return name, materialize(spread_over_cores(clean))
 
     with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
         return dict(pool.map(load, FEEDS.items()))

@@ -70,3 +70,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when it arrives in fewer splits (a few
+    large files); an input that already has that many splits is returned as
+    it is, so large inputs are never shuffled by this step."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
