@@ -46,6 +46,9 @@ EULER_GAMMA = 0.5772156649
 # Forests with more nodes than this (over all groups) are joined by group key
 # instead of being broadcast to every task.
 BROADCAST_NODE_LIMIT = 1_000_000
+# Cut tables (one row per group) with at most this many groups are broadcast
+# to the scored rows; larger ones are joined by group key.
+BROADCAST_GROUP_LIMIT = 1_000_000
 
 
 def average_path_length(n: Column) -> Column:
@@ -276,7 +279,9 @@ def isolation_forest(df: DataFrame, key: str, features: Sequence[str], by: Seque
     max_depth = int(math.ceil(math.log2(max_samples)))
     # The forest's size is bounded by trees * (2 * max_samples - 1) nodes per
     # group; it is measured before it is shipped whole to the executors.
-    nodes = forest_trees.agg(F.sum(F.size("feature"))).first()[0] or 0
+    sizes = forest_trees.agg(F.sum(F.size("feature")).alias("nodes"),
+                             F.count(F.lit(1)).alias("trees")).first()
+    nodes, groups = sizes["nodes"] or 0, (sizes["trees"] or 0) // trees
     if nodes <= BROADCAST_NODE_LIMIT:
         scored = _score_in_python(df, forest_trees, by, key, features, max_depth)
     else:
@@ -291,6 +296,10 @@ def isolation_forest(df: DataFrame, key: str, features: Sequence[str], by: Seque
         "_next": lambda n: n - 1 - F.floor(F.lit(contamination) * n)}, positioned=True)
     cut = stats.select(*by, F.greatest(F.col("percentile"), F.coalesce(
         F.col("_next"), F.col("percentile"))).alias("_cut"))
+    # One row per group, counted above: broadcast it, so a group holding most
+    # of the keys is never gathered by a join on the group key.
+    if groups <= BROADCAST_GROUP_LIMIT:
+        cut = F.broadcast(cut)
     labelled = scored.join(cut, by, "left").withColumn(
         "label", F.when(F.col("score") > F.col("_cut"), F.lit(-1)).otherwise(F.lit(1)))
     labelled = labelled.drop("_cut", "_pos")
