@@ -41,15 +41,31 @@ def sample_skewness(c: str) -> Column:
     return F.when(n >= 3, g1 * F.sqrt(n * (n - 1)) / (n - 2))
 
 
+# Per-group tables (one row per group) with at most this many rows are
+# broadcast to row-level data; larger ones are joined by group key.
+BROADCAST_GROUP_LIMIT = 100_000
+
+
 def histogram(df: DataFrame, by: Sequence[str], value: str, bins: int = 15,
-              count_name: str = "count") -> DataFrame:
+              count_name: str = "count", max_groups: int | None = None) -> DataFrame:
     """Equal-width bins from min to max per group; all bins listed, empty ones
-    with 0. The maximum falls in the last bin; constant data fills bin 1."""
+    with 0. The maximum falls in the last bin; constant data fills bin 1.
+
+    Each row needs its group's range, from a table of one row per group.
+    That table is broadcast when it is small, so binning a single large
+    series never sends every row to the one task of its group key. Its size
+    is ``max_groups`` when the caller knows the groups by construction;
+    otherwise the table is written once and counted.
+    """
     vals = df.where(F.col(value).isNotNull())
     rng = vals.groupBy(*by).agg(F.min(value).cast("double").alias("_lo"),
                                 F.max(value).cast("double").alias("_hi"))
     rng = rng.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    binned = vals.join(rng, list(by)).withColumn(
+    if max_groups is None:
+        rng = materialize(rng)
+        max_groups = rng.count()
+    ranges = F.broadcast(rng) if max_groups <= BROADCAST_GROUP_LIMIT else rng
+    binned = vals.join(ranges, list(by)).withColumn(
         "bin",
         F.when(F.col("_w") == 0, F.lit(1)).otherwise(
             F.least(F.floor((F.col(value) - F.col("_lo")) / F.col("_w")).cast("int") + 1,

@@ -40,7 +40,8 @@ def volume_trendlines(volumes: DataFrame) -> DataFrame:
 
 
 def volume_histograms(volumes: DataFrame, bins: int = 15) -> DataFrame:
-    h = histogram(metric_values(volumes), ["metric"], "value", bins, "state_count")
+    h = histogram(metric_values(volumes), ["metric"], "value", bins, "state_count",
+                  max_groups=len(METRICS))
     return h.select("metric", "bin", "bin_lower", "bin_upper", "state_count")
 
 

@@ -145,7 +145,8 @@ def explore_xy(clean: DataFrame, x: str, y: str, kind: str, limit: int | None =
     if kind == "bar":
         return rows.groupBy(x).agg(F.sum(y).alias(y))
     if x_type == "numeric":
-        return histogram(rows.select(F.lit(x).alias("column"), x), ["column"], x, bins)
+        return histogram(rows.select(F.lit(x).alias("column"), x), ["column"], x, bins,
+                         max_groups=1)
     return rows.groupBy(x).agg(F.count(F.lit(1)).alias("count"))
 
 
