@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .stats import sample_skewness
+from .stats import BROADCAST_GROUP_LIMIT, sample_skewness
 
 GRID_POINTS = 200
 MIN_ROWS = 5
@@ -32,9 +32,14 @@ NORMAL = "Normal"
 
 
 def kde_grid(df: DataFrame, by: Sequence[str], value: str,
-             points: int = GRID_POINTS) -> DataFrame:
+             points: int = GRID_POINTS, max_groups: int | None = None) -> DataFrame:
     """(by..., point, x, density) per group with at least ``MIN_ROWS`` values
-    and a non-zero spread. Bandwidth is Scott's rule, ``h = sd * n^(-1/5)``."""
+    and a non-zero spread. Bandwidth is Scott's rule, ``h = sd * n^(-1/5)``.
+
+    Each value needs its group's statistics (one row per group). When the
+    caller knows the number of groups (``max_groups``) and it is small, that
+    table is broadcast; otherwise the join is keyed and adaptive execution
+    sizes it at run time."""
     by = list(by)
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("v"))
     stats = vals.groupBy(*by).agg(
@@ -42,6 +47,8 @@ def kde_grid(df: DataFrame, by: Sequence[str], value: str,
         F.min("v").alias("_lo"), F.max("v").alias("_hi"))
     stats = stats.where((F.col("_n") >= MIN_ROWS) & (F.col("_s") > 0)).withColumn(
         "_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
+    if max_groups is not None and max_groups <= BROADCAST_GROUP_LIMIT:
+        stats = F.broadcast(stats)
     expanded = vals.join(stats, by).select(
         *by, "v", "_lo", "_hi", "_h",
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
@@ -81,14 +88,14 @@ def mark_peaks(grid: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def density_curve(df: DataFrame, by: Sequence[str], value: str,
-                  points: int = GRID_POINTS) -> DataFrame:
+                  points: int = GRID_POINTS, max_groups: int | None = None) -> DataFrame:
     """Density grid with peak marks; no rows for small or constant groups."""
-    grid = kde_grid(df, by, value, points)
+    grid = kde_grid(df, by, value, points, max_groups)
     return mark_peaks(grid, by).select(*by, "point", "x", "density", "is_peak")
 
 
 def distribution_shape(df: DataFrame, by: Sequence[str], value: str,
-                       points: int = GRID_POINTS) -> DataFrame:
+                       points: int = GRID_POINTS, max_groups: int | None = None) -> DataFrame:
     """Per group: n, skew, ascending peak positions, peak count, shape label
     and, for unimodal shapes only, the skew direction.
 
@@ -100,7 +107,7 @@ def distribution_shape(df: DataFrame, by: Sequence[str], value: str,
         F.count(F.lit(1)).alias("n"), F.count(value).alias("_nn"),
         sample_skewness(value).alias("skew"),
         F.stddev_samp(value).alias("_s"))
-    curve = density_curve(df, by, value, points)
+    curve = density_curve(df, by, value, points, max_groups)
     peaks = curve.where("is_peak").groupBy(*by).agg(
         F.array_sort(F.collect_list("x")).alias("_peaks"))
     out = base.join(peaks, by, "left").withColumn(

@@ -46,11 +46,13 @@ def volume_histograms(volumes: DataFrame, bins: int = 15) -> DataFrame:
 
 
 def density_curve(volumes: DataFrame) -> DataFrame:
-    return _density_curve(metric_values(volumes), ["metric"], "value")
+    return _density_curve(metric_values(volumes), ["metric"], "value",
+                          max_groups=len(METRICS))
 
 
 def volume_distribution(volumes: DataFrame) -> DataFrame:
-    s = distribution_shape(metric_values(volumes), ["metric"], "value")
+    s = distribution_shape(metric_values(volumes), ["metric"], "value",
+                           max_groups=len(METRICS))
     return s.select("metric", "n", "skew", "peaks", "shape", "skew_direction")
 
 
