@@ -100,12 +100,18 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str,
     """
     tables = dashboard_tables(load_clean_feeds(spark, tables_dir))
     run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ") + "-" + uuid.uuid4().hex[:8]
-    counts = []
-    for (page, name), df in tables.items():
-        if out_dir is not None:
-            path = f"{out_dir.rstrip('/')}/{run}/{page}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            df = spark.read.parquet(path)
-        counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(page).alias("page"), F.lit(name).alias("table"), "row_count"))
+
+    def written(item):
+        (page, name), df = item
+        path = f"{out_dir.rstrip('/')}/{run}/{page}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return (page, name), spark.read.parquet(path)
+
+    if out_dir is not None:
+        # The page writes are independent jobs; submit a few at a time.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            tables = dict(pool.map(written, tables.items()))
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(page).alias("page"), F.lit(name).alias("table"), "row_count")
+        for (page, name), df in tables.items()]
     return reduce(lambda a, b: a.unionByName(b), counts)
