@@ -206,3 +206,29 @@ def test_order_statistics_match_a_sort_and_sparks_percentile(spark):
         F.percentile("v", F.lit(0.95)).alias("p")).collect()}
     mine = {r.g: r.percentile for r in interpolated_percentile(df, ["g"], "v", 0.95).collect()}
     assert mine == {g: p for g, p in expected.items() if p is not None}
+
+
+def test_sorted_positions_split_a_hot_value_over_tasks(spark):
+    from enrolytics.operators.stats import sorted_with_positions
+
+    n = 30_000
+    # A third of the keys share one score, as identical features would give.
+    df = spark.range(n).select(
+        F.col("id").cast("string").alias("key"), F.lit("f").alias("g"),
+        F.when(F.col("id") % 3 == 0, F.lit(0.5)).otherwise(F.col("id") / n).alias("score"))
+    # Small partitions would be merged by adaptive execution; keep them apart
+    # so the split of the tied value over tasks is visible.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        pos = sorted_with_positions(df.repartition(8), ["g"], "score")
+    finally:
+        spark.conf.set(key, before)
+    stats = pos.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("_pos").alias("distinct"),
+                    F.min("_pos").alias("lo"), F.max("_pos").alias("hi")).first()
+    assert (stats.rows, stats.distinct, stats.lo, stats.hi) == (n, n, 0, n - 1)
+    ordered = [r.score for r in pos.orderBy("_pos").select("score").collect()]
+    assert ordered == sorted(ordered)
+    sizes = [r["count"] for r in pos.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 2 * n / len(sizes)
