@@ -68,4 +68,5 @@ REFERENCE_SQL: dict[str, str] = {
     "dashboard_monthly_profile": seasonality.DASHBOARD_MONTHLY_PROFILE_SQL,
     "feed_quality": quality.FEED_QUALITY_SQL,
     "dashboard_service_volumes": multivariate.DASHBOARD_SERVICE_VOLUMES_SQL,
+    "zero_update_districts": monitoring.ZERO_UPDATE_DISTRICTS_SQL,
 }

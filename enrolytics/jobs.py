@@ -241,6 +241,11 @@ def child_gap_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.child_gap_districts(_clean(spark, tables_dir, "enrolment"))
 
 
+def zero_update_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.zero_update_districts(_clean(spark, tables_dir, "enrolment"),
+                                            _clean(spark, tables_dir, "biometric"))
+
+
 def ghost_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.ghost_districts(_clean(spark, tables_dir, "enrolment"),
                                       _clean(spark, tables_dir, "biometric"))

@@ -109,6 +109,27 @@ def ghost_districts(enrolment: DataFrame, biometric: DataFrame, floor: int = 100
         F.col("rank").cast("int"), *DISTRICT, "enrolment_volume", "biometric_volume", "ratio")
 
 
+def zero_update_districts(enrolment: DataFrame, biometric: DataFrame) -> DataFrame:
+    """Districts that enrol people but record no biometric updates.
+
+    The ghost-district list needs an update ratio, so it leaves out exactly
+    the districts with no biometric rows at all; this list keeps them: every
+    (state, district) with a positive enrolment volume whose biometric
+    volume is zero or absent, with its count of biometric rows (0 when
+    absent). Both sides are per-district aggregates before the join.
+    """
+    em, bm = list(ENROLMENT.measures), list(BIOMETRIC.measures)
+    e = group_sum(enrolment, DISTRICT, em).select(
+        *DISTRICT, row_total(em).alias("enrolment_volume"))
+    b = group_sum(biometric, DISTRICT, bm, [F.count(F.lit(1)).alias("biometric_rows")]).select(
+        *DISTRICT, "biometric_rows", row_total(bm).alias("biometric_volume"))
+    j = e.where(F.col("enrolment_volume") > 0).join(b, DISTRICT, "left")
+    return j.where(F.coalesce(F.col("biometric_volume"), F.lit(0)) == 0).select(
+        *DISTRICT, "enrolment_volume",
+        F.coalesce(F.col("biometric_rows"), F.lit(0).cast("bigint")).alias("biometric_rows"),
+        F.coalesce(F.col("biometric_volume"), F.lit(0).cast("bigint")).alias("biometric_volume"))
+
+
 def _state_volume(df: DataFrame, measures, name: str) -> DataFrame:
     m = list(measures)
     return group_sum(df, ["state"], m).select("state", row_total(m).alias(name))
@@ -284,3 +305,18 @@ SELECT * FROM (
   SELECT 'lowest', CAST(row_number() OVER (ORDER BY churn_index ASC NULLS LAST, state) AS INT),
          state, biometric_volume, demographic_volume, churn_index FROM j)
 WHERE rank <= 8""")
+
+ZERO_UPDATE_DISTRICTS_SQL = with_dashboard("""
+ed AS (
+  SELECT state, district, coalesce(sum(age_0_5), 0) + coalesce(sum(age_5_17), 0)
+         + coalesce(sum(age_18_greater), 0) AS enrolment_volume
+  FROM ie WHERE state IS NOT NULL AND district IS NOT NULL GROUP BY state, district),
+bd AS (
+  SELECT state, district, count(*) AS biometric_rows,
+         coalesce(sum(bio_age_5_17), 0) + coalesce(sum(bio_age_17_), 0) AS biometric_volume
+  FROM ib WHERE state IS NOT NULL AND district IS NOT NULL GROUP BY state, district)
+SELECT state, district, CAST(enrolment_volume AS BIGINT) AS enrolment_volume,
+       CAST(coalesce(biometric_rows, 0) AS BIGINT) AS biometric_rows,
+       CAST(coalesce(biometric_volume, 0) AS BIGINT) AS biometric_volume
+FROM ed LEFT JOIN bd USING (state, district)
+WHERE enrolment_volume > 0 AND coalesce(biometric_volume, 0) = 0""")

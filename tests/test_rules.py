@@ -232,3 +232,23 @@ def test_sorted_positions_split_a_hot_value_over_tasks(spark):
     assert ordered == sorted(ordered)
     sizes = [r["count"] for r in pos.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) > 1 and max(sizes) < 2 * n / len(sizes)
+
+
+def test_zero_update_districts_keep_districts_without_biometric_rows(spark):
+    e = feed(spark, ENROLMENT, [
+        enrol("S", "None", 3, 0, 0),          # no biometric rows at all
+        enrol("S", "Zeros", 1, 1, 1),         # biometric rows that add up to 0
+        enrol("S", "Busy", 5, 0, 0),          # real updates: not listed
+        enrol("S", "Idle", 0, 0, None),       # enrols nobody: not listed
+        enrol(None, "Keyless", 9, 9, 9),      # no state: in no district
+        enrol("S", "Zeros", 2, None, 0),
+    ])
+    b = feed(spark, BIOMETRIC, [
+        {"state": "S", "district": "Zeros", "bio_age_5_17": 0, "bio_age_17_": None},
+        {"state": "S", "district": "Zeros", "bio_age_5_17": 0, "bio_age_17_": 0},
+        {"state": "S", "district": "Busy", "bio_age_5_17": 4, "bio_age_17_": 0},
+        {"state": "S", "district": "Idle"},
+    ])
+    got = {r.district: (r.enrolment_volume, r.biometric_rows, r.biometric_volume)
+           for r in monitoring.zero_update_districts(e, b).collect()}
+    assert got == {"None": (3, 0, 0), "Zeros": (5, 2, 0)}
