@@ -65,6 +65,7 @@ REFERENCE_SQL: dict[str, str] = {
     "volume_distribution": distribution.VOLUME_DISTRIBUTION_SQL,
     "district_volume_shape": distribution.DISTRICT_VOLUME_SHAPE_SQL,
     "browse_page": explore.BROWSE_PAGE_SQL,
+    "explore_xy": explore.STATE_INFANT_BARS_SQL,
     "dashboard_monthly_profile": seasonality.DASHBOARD_MONTHLY_PROFILE_SQL,
     "feed_quality": quality.FEED_QUALITY_SQL,
     "dashboard_service_volumes": multivariate.DASHBOARD_SERVICE_VOLUMES_SQL,

@@ -160,3 +160,8 @@ o AS (
          age_18_greater, source_file, loaded_at
   FROM ie)
 SELECT * FROM o WHERE row_number BETWEEN 1 AND 100""")
+
+# The chart builder's default table: infant enrolments summed per state.
+STATE_INFANT_BARS_SQL = with_dashboard("""
+b AS (SELECT state, sum(age_0_5) AS age_0_5 FROM ie GROUP BY state)
+SELECT * FROM b""")

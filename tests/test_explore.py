@@ -1,9 +1,12 @@
-"""Data viewer pages cover the table exactly once; chart-builder checks."""
+"""Data viewer pages cover the table exactly once; chart-builder checks and
+a pandas count of every chart kind."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from enrolytics import jobs
@@ -72,3 +75,28 @@ def test_page_inside_a_group_of_copies(spark):
     assert {r.state for r in page2} == {"S"}
     page3 = sorted(browse_page(clean, ENROLMENT, page=3).collect(), key=lambda r: r.row_number)
     assert [r.state for r in page3][-1] == "T" and len(page3) == 52
+
+
+def test_every_chart_kind_matches_a_pandas_count(spark, odd_dir):
+    clean = jobs.ingest_enrolment_feed(spark, odd_dir)
+    pdf = clean.toPandas()
+
+    pairs = explore_xy(clean, "date", "age_5_17", "line").toPandas()
+    assert len(pairs) == len(pdf)
+
+    bars = {r.state: r.age_0_5 for r in explore_xy(clean, "state", "age_0_5", "bar").collect()}
+    by_state = pdf.groupby("state", dropna=False)["age_0_5"]
+    expected = {(None if pd.isna(k) else k): (None if v.isna().all() else int(v.sum()))
+                for k, v in by_state}
+    assert bars == expected
+
+    counts = {r.district: r["count"]
+              for r in explore_xy(clean, "district", "age_0_5", "histogram").collect()}
+    sizes = pdf.groupby("district", dropna=False).size()
+    assert counts == {(None if pd.isna(k) else k): int(v) for k, v in sizes.items()}
+
+    hist = explore_xy(clean, "age_18_greater", "age_5_17", "histogram").collect()
+    values = pdf["age_18_greater"].dropna().astype(float).to_numpy()
+    edges = np.linspace(values.min(), values.max(), 16)
+    assert [r["count"] for r in sorted(hist, key=lambda r: r.bin)] == \
+        np.histogram(values, bins=edges)[0].tolist()
