@@ -293,7 +293,8 @@ def isolation_forest(df: DataFrame, key: str, features: Sequence[str], by: Seque
     # most k rows even where interpolation would admit one more. Both are
     # exact order statistics found without gathering a group in one task.
     stats = interpolated_percentile(scored, by, "score", 1.0 - contamination, {
-        "_next": lambda n: n - 1 - F.floor(F.lit(contamination) * n)}, positioned=True)
+        "_next": lambda n: n - 1 - F.floor(F.lit(contamination) * n)}, positioned=True,
+        max_groups=groups)
     cut = stats.select(*by, F.greatest(F.col("percentile"), F.coalesce(
         F.col("_next"), F.col("percentile"))).alias("_cut"))
     # One row per group, counted above: broadcast it, so a group holding most

@@ -108,7 +108,7 @@ def sorted_with_positions(df: DataFrame, by: Sequence[str], value: str) -> DataF
 
 def order_statistics(df: DataFrame, by: Sequence[str], value: str,
                      positions: dict[str, Callable[[Column], Column]],
-                     positioned: bool = False) -> DataFrame:
+                     positioned: bool = False, max_groups: int | None = None) -> DataFrame:
     """Per group: ``n`` (non-null values) and, for each ``{name: position}``,
     the value at that 0-based position in ascending order, where ``position``
     maps the group's ``n`` to a whole number in ``[0, n - 1]``.
@@ -117,7 +117,9 @@ def order_statistics(df: DataFrame, by: Sequence[str], value: str,
     ``positioned`` says ``df`` already carries ``_pos``). Per group only the
     first position and ``n`` are aggregated; the wanted rows are then found by
     joining on the global position, a unique key, so no group ever gathers in
-    one task. Group keys must not be NULL.
+    one task. When the caller knows the number of groups (``max_groups``) and
+    it is small, the few wanted positions are broadcast and the numbered rows
+    are not shuffled at all. Group keys must not be NULL.
     """
     by = list(by)
     pos = df if positioned else sorted_with_positions(df, by, value)
@@ -128,24 +130,31 @@ def order_statistics(df: DataFrame, by: Sequence[str], value: str,
                        for name, at in positions.items()])
     targets = groups.select(*by, "n", F.explode(wanted).alias("_t")).select(
         *by, "n", F.col("_t.name").alias("_name"), F.col("_t.at").alias("_at"))
+    picked = [F.max(F.when(F.col("_name") == name, F.col(value))).alias(name)
+              for name in positions]
+    if max_groups is not None and max_groups * len(positions) <= BROADCAST_GROUP_LIMIT:
+        hits = pos.select("_pos", value).join(F.broadcast(targets), F.col("_pos") == F.col("_at"))
+        found = hits.groupBy(*by).agg(*picked)
+        return groups.select(*by, "n").join(F.broadcast(found), by, "left").select(
+            *by, "n", *positions)
     hits = targets.join(pos.select("_pos", value), F.col("_at") == F.col("_pos"), "left")
-    return hits.groupBy(*by, "n").agg(*[
-        F.max(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in positions])
+    return hits.groupBy(*by, "n").agg(*picked)
 
 
 def interpolated_percentile(df: DataFrame, by: Sequence[str], value: str, p: float,
                             extra: dict[str, Callable[[Column], Column]] | None = None,
-                            positioned: bool = False) -> DataFrame:
+                            positioned: bool = False, max_groups: int | None = None
+                            ) -> DataFrame:
     """Per group: ``n``, the ``p``-th quantile ``percentile`` with linear
     interpolation between the two nearest ranks (as Spark's ``percentile``
     computes it), and any ``extra`` order statistics (see
-    :func:`order_statistics` for ``positioned``)."""
+    :func:`order_statistics` for ``positioned`` and ``max_groups``)."""
     def position(n: Column) -> Column:
         return (n - 1).cast("double") * F.lit(float(p))
 
     stats = order_statistics(df, by, value, {
         "_lo": lambda n: F.floor(position(n)), "_hi": lambda n: F.ceil(position(n)),
-        **(extra or {})}, positioned)
+        **(extra or {})}, positioned, max_groups)
     pos = position(F.col("n"))
     lo, hi = F.floor(pos), F.ceil(pos)
     between = ((hi - pos) * F.col("_lo").cast("double")

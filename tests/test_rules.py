@@ -178,7 +178,8 @@ def test_measure_columns_and_shard_union(spark):
     assert u.where("state = 'y'").first().State_Code is None
 
 
-def test_order_statistics_match_a_sort_and_sparks_percentile(spark):
+@pytest.mark.parametrize("max_groups", [None, 100])
+def test_order_statistics_match_a_sort_and_sparks_percentile(spark, max_groups):
     import random
 
     from enrolytics.operators.stats import interpolated_percentile, order_statistics
@@ -191,7 +192,8 @@ def test_order_statistics_match_a_sort_and_sparks_percentile(spark):
     df = spark.createDataFrame(data, "g string, v double").repartition(7)
     got = {r.g: r for r in order_statistics(df, ["g"], "v", {
         "lowest": lambda n: F.lit(0), "highest": lambda n: n - 1,
-        "third_largest": lambda n: F.greatest(n - 3, F.lit(0))}).collect()}
+        "third_largest": lambda n: F.greatest(n - 3, F.lit(0))},
+        max_groups=max_groups).collect()}
     by_group: dict[str, list[float]] = {}
     for g, v in data:
         if v is not None:
@@ -204,7 +206,8 @@ def test_order_statistics_match_a_sort_and_sparks_percentile(spark):
         assert r.third_largest == values[max(len(values) - 3, 0)]
     expected = {r.g: r.p for r in df.groupBy("g").agg(
         F.percentile("v", F.lit(0.95)).alias("p")).collect()}
-    mine = {r.g: r.percentile for r in interpolated_percentile(df, ["g"], "v", 0.95).collect()}
+    mine = {r.g: r.percentile for r in interpolated_percentile(
+        df, ["g"], "v", 0.95, max_groups=max_groups).collect()}
     assert mine == {g: p for g, p in expected.items() if p is not None}
 
 
