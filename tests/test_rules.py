@@ -255,3 +255,15 @@ def test_zero_update_districts_keep_districts_without_biometric_rows(spark):
     got = {r.district: (r.enrolment_volume, r.biometric_rows, r.biometric_volume)
            for r in monitoring.zero_update_districts(e, b).collect()}
     assert got == {"None": (3, 0, 0), "Zeros": (5, 2, 0)}
+
+
+def test_spreading_leaves_split_inputs_alone(spark):
+    from enrolytics.session import spread_over_cores
+
+    cores = spark.sparkContext.defaultParallelism
+    split = spark.range(1000, numPartitions=cores * 2)
+    assert spread_over_cores(split) is split
+    single = spark.range(1000, numPartitions=1)
+    spread = spread_over_cores(single)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
