@@ -36,6 +36,11 @@ CACHED_PART_CHARS = 48
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 512
 
+# The model's vocabulary writes each byte as a printable character: itself where
+# it is one, else the next free character from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - PRINTABLE))}
+
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -60,6 +65,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.cache: dict[str, bytes] = {}
 
     def packed_ids(self, texts: list[str]) -> Iterator[bytes]:
@@ -69,9 +75,7 @@ class Encoder:
             parts = [PARTS.findall(text) for text in texts[begin:begin + 64]]
             if len(cache) > CACHED_PARTS:
                 cache.clear()
-            new = list(set().union(*parts).difference(cache))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {part: array("I", e.ids).tobytes() for part, e in zip(new, encoded)}
+            fresh = self._encode_parts(set().union(*parts).difference(cache))
             long_parts = {p: ids for p, ids in fresh.items() if len(p) > CACHED_PART_CHARS}
             cache.update(fresh)
             for each in parts:
@@ -79,6 +83,21 @@ class Encoder:
             for part in long_parts:
                 del cache[part]
 
+    def _encode_parts(self, parts: set[str]) -> dict[str, bytes]:
+        """Ids of each part. A single word of letters is never split further,
+        so it goes to the model without the search for words before it."""
+        fresh, others = {}, []
+        for part in parts:
+            if part[part[0] == " ":].isalpha():
+                tokens = self.model.tokenize(
+                    part.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+                fresh[part] = array("I", [token.id for token in tokens]).tobytes()
+            else:
+                others.append(part)
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        fresh.update((part, array("I", e.ids).tobytes()) for part, e in zip(others, encoded))
+        return fresh
+
     def count(self, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
         """Tokens of one huge text, encoded in overlapping chunks.
 
