@@ -26,6 +26,7 @@ from .storage import write_once
 
 WORD = re.compile(r"[^\W\d_]+")
 DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$*]+[^\W\d_]+)+")
+DISGUISE = re.compile(r"(?<=[^\W\d_])[0-9@$*]+(?=[^\W\d_])")
 PLAIN = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a",
                        "$": "s", "*": None})
 STEM = 5
@@ -95,18 +96,21 @@ def text_features(text: str, words: frozenset[str], stems: frozenset[str]) -> li
     """The values of ``FEATURES`` for one text; all zero for an empty one."""
     found = WORD.findall(text.lower())
     per_100 = 100 / max(len(found), 1)
-    in_words = [i for i, w in enumerate(found) if w in words]
-    in_stems = [i for i, w in enumerate(found) if w[:STEM] in stems]
+    distinct = set(found)
+    word_terms = distinct & words
+    stem_terms = {w for w in distinct if w[:STEM] in stems} if stems else set()
+    in_words = [i for i, w in enumerate(found) if w in word_terms] if word_terms else []
+    in_stems = [i for i, w in enumerate(found) if w in stem_terms] if stem_terms else []
     near = 0
     if in_words or in_stems:
         persons = [i for i, w in enumerate(found) if w in SECOND_PERSON]
         near = sum(any(abs(i - p) <= NEAR_WORDS for p in persons) for i in {*in_words, *in_stems})
     disguised = sum(bool(_terms(m.translate(PLAIN)) & words)
-                    for m in DISGUISED.findall(text)) if words else 0
+                    for m in DISGUISED.findall(text)) if words and DISGUISE.search(text) else 0
     raw = text.encode("utf-8", "surrogatepass")
     size = max(len(raw), 1)
     return [float(len(in_words)), len(in_words) * per_100, float(len(in_stems)),
-            len(in_stems) * per_100, float(len({found[i] for i in {*in_words, *in_stems}})),
+            len(in_stems) * per_100, float(len(word_terms | stem_terms)),
             float(near), float(disguised), disguised * per_100,
             (len(raw) - len(raw.translate(None, CAPITALS))) / size,
             (len(raw) - len(raw.translate(None, PUNCTUATION))) / size, raw.count(b"!") / size]
