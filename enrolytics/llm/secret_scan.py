@@ -37,6 +37,9 @@ CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 LEAST_RATIO = 20.0
 LEAST_RATIO_A_CHARACTER = 0.5
 
+# Pairs that the overall frequencies count for beside those seen.
+BACKOFF = 5.0
+
 Span = tuple[str, int, int]
 
 
@@ -79,10 +82,14 @@ def likelihood_ratios(samples: DataFrame) -> np.ndarray:
         yield pd.DataFrame(rows, columns=["is_random", "pair", "n"])
 
     counted = samples.mapInPandas(count, "is_random boolean, pair int, n long")
-    tables = np.full((2, size, size), 0.5)
+    tables = np.zeros((2, size, size))
     for row in counted.groupBy("is_random", "pair").agg(F.sum("n").alias("n")).collect():
         tables[int(row["is_random"])].flat[row["pair"]] += row["n"]
-    ordinary, random = tables / tables.sum(axis=2, keepdims=True)
+    # After a character seldom seen, the next one follows its overall frequency.
+    overall = tables.sum(axis=1, keepdims=True) + 0.5
+    overall /= overall.sum(axis=2, keepdims=True)
+    ordinary, random = ((tables + BACKOFF * overall)
+                        / (tables.sum(axis=2, keepdims=True) + BACKOFF))
     return np.log((random + 1 / size) / 2) - np.log(ordinary)
 
 
