@@ -2,36 +2,32 @@
 
 Drops of one feed may list their columns in different orders, pad header
 names with blanks or lack a column. A plain multi-file CSV read binds by
-position and would silently swap such columns, so each file is bound by name:
-
-1. every line is read as text with its file (``_metadata``);
-2. the header of each file is the first line of the file's first block; one
-   small aggregate collects them;
-3. each data line is split with ``from_csv`` and zipped with its own header's
-   trimmed names into a map, from which the declared columns are taken.
+position and would silently swap such columns, so drops are first grouped by
+their header line and each group is read with its own column positions.
 
 Cells in ``NULL_TOKENS`` become NULL; measures are read through a decimal so
-``3.0`` counts as 3. Quoted values must not span lines. ``loaded_at`` is the
-file's modification time. Repeated rows stay.
+``3.0`` counts as 3. Quoted values may span lines, so one drop is read by one
+task. ``loaded_at`` is the file's modification time. Repeated rows stay.
 """
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from .feeds import COLUMN_TYPES, Feed, feed_schema
 
 # Cell texts that mean "no value", as the CSV reader of the original reports
 # treats them.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "n/a", "<NA>")
-MAX_COLUMNS = 64
 
 
-def _cell(values: Column, name: str) -> Column:
-    raw = values[name]
+def _cell(raw: Column) -> Column:
     return F.when(F.trim(raw).isin(*NULL_TOKENS), F.lit(None)).otherwise(raw)
 
 
@@ -53,46 +49,53 @@ def read_drops(spark: SparkSession, folder: str, feed: Feed, word: str | None =
     ``"empty"`` (a typed empty table) or ``"error"``.
     """
     word = word or feed.file_words[0]
-    schema = feed_schema(feed)
+    found = _files_by_header(spark, folder, f"*{word}*.csv")
+    if not found and on_missing == "error":
+        raise FileNotFoundError(f"no *{word}*.csv drop under {folder}")
+    tables = [_read_files(spark, files, header, feed) for header, files in found.items()]
+    return reduce(DataFrame.unionByName, tables,
+                  spark.createDataFrame([], feed_schema(feed)))
+
+
+def _files_by_header(spark: SparkSession, folder: str, pattern: str) -> dict[str, list[str]]:
+    """Drops under ``folder`` by their header line. Only file names and distinct
+    headers reach the driver."""
     try:
-        lines = (spark.read.option("pathGlobFilter", f"*{word}*.csv")
+        lines = (spark.read.option("pathGlobFilter", pattern)
                  .option("recursiveFileLookup", "true").text(folder)
-                 .select("value", F.col("_metadata.file_path").alias("_file"),
-                         F.col("_metadata.file_block_start").alias("_block"),
-                         F.col("_metadata.file_modification_time").alias("_mtime"),
-                         F.monotonically_increasing_id().alias("_pos")))
-        empty = lines.isEmpty()
+                 .where(F.col("_metadata.file_block_start") == 0)
+                 .select("value", F.col("_metadata.file_path").alias("file"),
+                         F.monotonically_increasing_id().alias("at")))
+        # Lines of a file's first block keep their order within one scan.
+        headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+        rows = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+        return {row["header"]: row["files"] for row in rows.orderBy("header").collect()}
     except AnalysisException:
-        empty = True
-    if empty:
-        if on_missing == "error":
-            raise FileNotFoundError(f"no *{word}*.csv drop under {folder}")
-        return spark.createDataFrame([], schema)
-    # Lines of one block keep their order within a task, so the smallest
-    # position in a file's first block is its header line.
-    headers = lines.where(F.col("_block") == 0).groupBy("_file").agg(
-        F.min_by(F.struct("_pos", "value"), F.col("_pos")).alias("_h"))
-    headers = headers.select(
-        "_file", F.col("_h._pos").alias("_hpos"),
-        F.transform(F.split(F.col("_h.value"), ","),
-                    lambda n: F.trim(F.regexp_replace(n, '^\\s*"|"\\s*$', ""))).alias("_names"))
-    data = lines.join(headers, "_file").where(
-        ~((F.col("_block") == 0) & (F.col("_pos") == F.col("_hpos"))))
-    wide = ", ".join(f"c{i} STRING" for i in range(MAX_COLUMNS))
-    parsed = F.from_csv(F.col("value"), wide)
-    cells = F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
-    values = F.map_from_arrays(F.col("_names"), F.slice(cells, 1, F.size("_names")))
-    data = data.withColumn("_v", values)
+        return {}
+
+
+def _read_files(spark: SparkSession, files: list[str], header: str, feed: Feed) -> DataFrame:
+    """Drops that share a header, their columns bound by trimmed header name.
+
+    Cells are read by position, so any number of columns, blank names and
+    repeated names are fine; the first column of a name counts.
+    """
+    names = [name.strip() for name in next(csv.reader([header.lstrip("\ufeff")]))]
+    positions = ", ".join(f"c{i} STRING" for i in range(len(names)))
+    rows = spark.read.schema(positions).options(
+        header=True, multiLine=True, escape='"').csv(files)
     out = []
-    for field in schema.fields:
+    for field in feed_schema(feed).fields:
         if field.name == "source_file":
-            out.append(F.col("_file").alias("source_file"))
+            cell = F.col("_metadata.file_path")
         elif field.name == "loaded_at":
-            out.append(F.col("_mtime").alias("loaded_at"))
+            cell = F.col("_metadata.file_modification_time")
+        elif field.name in names:
+            cell = _typed(_cell(F.col(f"c{names.index(field.name)}")), COLUMN_TYPES[field.name])
         else:
-            out.append(_typed(_cell(F.col("_v"), field.name),
-                              COLUMN_TYPES[field.name]).alias(field.name))
-    return data.select(*out)
+            cell = F.lit(None).cast(field.dataType)
+        out.append(cell.alias(field.name))
+    return rows.select(*out)
 
 
 def read_first_spelling(spark: SparkSession, folder: str, feed: Feed,

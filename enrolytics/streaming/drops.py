@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..functions.dates import parse_day_first
 from ..sources.feeds import Feed, feed_schema, file_name
@@ -40,14 +41,24 @@ def start_ingest(spark: SparkSession, feed: Feed, source_dir: str, target_dir: s
     stops by itself once the files present at start are processed.
 
     ``source_format`` is ``"parquet"`` for landed drops or ``"csv"`` for drops
-    with a header in the feed's column order.
+    with a header in the feed's column order; a CSV drop with another header
+    stops the load with an error instead of filling the wrong columns. Drops
+    are found in nested folders too.
     """
-    reader = spark.readStream.schema(feed_schema(feed)).format(source_format)
+    schema = feed_schema(feed)
     if source_format == "csv":
-        reader = reader.option("header", "true")
+        schema = StructType([f for f in schema if f.name not in ("source_file", "loaded_at")])
+    reader = spark.readStream.schema(schema).format(source_format).option(
+        "recursiveFileLookup", "true")
+    if source_format == "csv":
+        reader = reader.option("header", "true").option("enforceSchema", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    cleaned = cleaned_stream(reader.load(source_dir), feed)
+    raw = reader.load(source_dir)
+    if source_format == "csv":  # a drop does not name itself
+        raw = raw.withColumns({"source_file": F.col("_metadata.file_path"),
+                               "loaded_at": F.col("_metadata.file_modification_time")})
+    cleaned = cleaned_stream(raw, feed)
     return (cleaned.writeStream.format("parquet")
             .option("path", target_dir)
             .option("checkpointLocation", checkpoint_dir)

@@ -11,7 +11,7 @@ import pytest
 
 from enrolytics import jobs
 from enrolytics.sources.csv_drops import read_drops
-from enrolytics.sources.feeds import BIOMETRIC, ENROLMENT
+from enrolytics.sources.feeds import BIOMETRIC, ENROLMENT, feed_schema
 from enrolytics.streaming.drops import ingest, read_cleaned
 
 
@@ -86,3 +86,31 @@ def test_csv_drops_missing_folder(spark):
     assert read_drops(spark, folder, ENROLMENT).count() == 0
     with pytest.raises(FileNotFoundError):
         read_drops(spark, folder, ENROLMENT, on_missing="error")
+
+
+def test_csv_drops_with_many_repeated_and_blank_columns(spark):
+    # A made-up drop in a dated folder: 70 extra columns, blank and repeated
+    # names, and a quoted state name with a comma and a line break.
+    folder = tempfile.mkdtemp(prefix="wide-")
+    os.makedirs(os.path.join(folder, "2025", "03"))
+    extra = ["", ""] + [f"x{i % 40}" for i in range(70)]
+    with open(os.path.join(folder, "2025", "03", "enrolment_drop_a.csv"), "w") as f:
+        f.write(",".join([*extra, "state", "date", "age_0_5", "state"]) + "\n")
+        f.write(",".join(["1"] * len(extra) + ['"Al,\npha"', "01-03-2025", "4", "other"]) + "\n")
+    row, = read_drops(spark, folder, ENROLMENT).collect()
+    assert (row.state, row.date, row.age_0_5, row.age_5_17) == ("Al,\npha", "01-03-2025", 4, None)
+
+
+def test_csv_drops_stream_from_nested_folders(spark):
+    work = tempfile.mkdtemp(prefix="csv-stream-")
+    landing, columns = os.path.join(work, "landing"), [
+        c for c in feed_schema(ENROLMENT).names if c not in ("source_file", "loaded_at")]
+    values = {"date": "1-3-2025", "state": "Alpha", "age_0_5": "3"}
+    for month in ("03", "04"):
+        os.makedirs(os.path.join(landing, "2025", month))
+        with open(os.path.join(landing, "2025", month, f"enrolment_drop_{month}.csv"), "w") as f:
+            f.write(",".join(columns) + "\n" + ",".join(values.get(c, "") for c in columns) + "\n")
+        ingest(spark, ENROLMENT, landing, work + "/table", work + "/ckpt", source_format="csv")
+    rows = read_cleaned(spark, work + "/table", ENROLMENT).collect()
+    assert [(r.state, r.age_0_5) for r in rows] == [("Alpha", 3)] * 2
+    assert len({r.source_file for r in rows}) == 2
