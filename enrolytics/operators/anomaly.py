@@ -217,7 +217,8 @@ def _score_in_python(df: DataFrame, forest_trees: DataFrame, by: list[str], key:
     spark = df.sparkSession
     grouped = forest_trees.groupBy(*by).agg(
         F.first("m").alias("m"),
-        F.collect_list(F.struct("feature", "threshold", "left", "right", "depth", "size"))
+        F.sort_array(F.collect_list(
+            F.struct("tree", "feature", "threshold", "left", "right", "depth", "size")))
         .alias("trees")).collect()
     rows = [(tuple(r[b] for b in by), r["m"], [t.asDict() for t in r["trees"]])
             for r in grouped]
@@ -247,7 +248,8 @@ def _score_in_jvm(df: DataFrame, forest_trees: DataFrame, by: list[str],
     """Score by joining each group's forest to its rows; no driver round trip."""
     forest = forest_trees.groupBy(*by).agg(
         F.first("m").alias("_m"),
-        F.collect_list(F.struct("feature", "threshold", "left", "right", "depth", "size"))
+        F.sort_array(F.collect_list(
+            F.struct("tree", "feature", "threshold", "left", "right", "depth", "size")))
         .alias("_trees"))
     x = F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features])
     mean_path = F.aggregate(F.col("_trees"), F.lit(0.0),
