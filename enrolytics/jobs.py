@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import (anomalies, awareness, compliance, daily, distribution, districts, forecasting,
                     explore, ingest, maintenance, maturity,
                     monitoring, multivariate, quality, refresh, risk, seasonality, stability)
+from .session import scratch_path
 from .sources.feeds import FEEDS, read_feed_table
 
 
@@ -342,21 +343,24 @@ def forecast_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Dashboard: data viewer and chart builder --------------------------------------
 
-def browse_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First page of the cleaned enrolment rows in viewer order."""
-    return explore.browse_page(_clean(spark, tables_dir, "enrolment"), FEEDS["enrolment"])
+def browse_page(spark: SparkSession, tables_dir: str, page: int = 1) -> DataFrame:
+    """One page of the cleaned enrolment rows in viewer order."""
+    return explore.browse_page(_clean(spark, tables_dir, "enrolment"), FEEDS["enrolment"], page)
 
 
-def explore_xy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chart-builder table: infant enrolments stacked per state, whole feed."""
-    return explore.explore_xy(_clean(spark, tables_dir, "enrolment"), "state", "age_0_5", "bar")
+def explore_xy(spark: SparkSession, tables_dir: str, feed: str = "enrolment", x: str = "state",
+               y: str = "age_0_5", kind: str = "bar") -> DataFrame:
+    """Chart-builder table of a feed's column pair; by default infant enrolments
+    summed per state."""
+    return explore.explore_xy(_clean(spark, tables_dir, feed), x, y, kind)
 
 
 # Dashboard: every page at once -------------------------------------------------
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per page table after loading the three feeds once."""
-    return refresh.refresh_dashboard(spark, tables_dir)
+def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every page's table and count its rows there. Without ``out_dir``
+    the tables go to a new folder below the shared checkpoint folder."""
+    return refresh.refresh_dashboard(spark, tables_dir, out_dir or scratch_path(spark, "dashboard"))
 
 
 def dashboard_monthly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,11 +43,6 @@ def _null_safe_match(left: list[str], right: list[str]):
     return cond
 
 
-# Rows in the groups overlapping a page up to which they are numbered
-# directly; larger groups are split by the next level of keys first.
-DIRECT_NUMBERING_ROWS = 2_000_000
-
-
 def browse_page(clean: DataFrame, feed: Feed = ENROLMENT, page: int = 1,
                 size: int = PAGE_SIZE) -> DataFrame:
     """Rows ``(page - 1) * size + 1`` to ``page * size`` of the cleaned feed,
@@ -57,8 +52,7 @@ def browse_page(clean: DataFrame, feed: Feed = ENROLMENT, page: int = 1,
     inside the groups found so far are counted per finer group; a running sum
     of the counts within each parent gives every group its starting offset,
     and only groups overlapping the page are kept (at most ``size`` of them,
-    written to the checkpoint folder). When those groups hold few enough rows
-    they are numbered directly; otherwise the next level splits them. At the
+    written to the checkpoint folder), to be split by the next level. At the
     last level a group is a set of identical rows, and the page's share is
     generated from its count, so repeated rows and hot keys never land in one
     sort: they collapse in partial aggregates.
@@ -70,7 +64,7 @@ def browse_page(clean: DataFrame, feed: Feed = ENROLMENT, page: int = 1,
     levels = page_levels(feed)
     prefix: list[str] = []
     groups = None
-    for depth, level in enumerate(levels):
+    for level in levels:
         scope = _within(clean, groups, prefix)
         keys = prefix + level
         counts = scope.groupBy(*keys, "_base").agg(F.count(F.lit(1)).alias("_n"))
@@ -81,17 +75,6 @@ def browse_page(clean: DataFrame, feed: Feed = ENROLMENT, page: int = 1,
         groups = materialize(offsets.where(
             (F.col("_start") < last) & (F.col("_start") + F.col("_n") > first)).drop("_base"))
         prefix = keys
-        if depth == len(levels) - 1:
-            break
-        rows_in_groups = groups.agg(F.sum("_n")).first()[0] or 0
-        if rows_in_groups <= DIRECT_NUMBERING_ROWS:
-            rows = _within(clean, groups, prefix)
-            within = Window.partitionBy(*prefix).orderBy(*[asc(c) for c in order[len(prefix):]])
-            numbered = rows.withColumn("row_number", F.col("_base") + F.row_number().over(within))
-            numbered = numbered.where((F.col("row_number") > first)
-                                      & (F.col("row_number") <= last))
-            return numbered.select(F.col("row_number").cast("bigint"),
-                                   iso_date(F.col("date")).alias("date"), *order[1:])
     lo = F.greatest(F.col("_start") + 1, F.lit(first + 1))
     hi = F.least(F.col("_start") + F.col("_n"), F.lit(last))
     rows = groups.select(*prefix, F.explode(F.sequence(lo, hi)).alias("row_number"))
@@ -116,13 +99,9 @@ _KINDS_BY_X = {"date": ("line", "bar", "scatter"), "numeric": ("scatter", "histo
                "other": ("bar", "scatter", "histogram")}
 
 
-def explore_xy(clean: DataFrame, x: str, y: str, kind: str, limit: int | None = None,
-               bins: int = 15) -> DataFrame:
-    """The chart builder's table for column ``x`` against measure ``y``.
-
-    ``limit`` keeps the first rows in load order (by ``loaded_at``, then the
-    drop and the row's values); ``None`` uses the whole table.
-    """
+def explore_xy(clean: DataFrame, x: str, y: str, kind: str, bins: int = 15) -> DataFrame:
+    """The chart builder's table for column ``x`` against measure ``y``, over
+    all rows."""
     if x == y:
         raise ValueError("x and y must be different columns")
     fields = {f.name: f.dataType for f in clean.schema.fields}
@@ -135,19 +114,14 @@ def explore_xy(clean: DataFrame, x: str, y: str, kind: str, limit: int | None =
               "numeric" if isinstance(fields[x], T.NumericType) else "other")
     if kind not in _KINDS_BY_X[x_type]:
         raise ValueError(f"a {x_type} x axis allows {_KINDS_BY_X[x_type]}, not {kind!r}")
-    rows = clean
-    if limit is not None:
-        load_order = [asc("loaded_at"), asc("source_file")] + [
-            asc(c) for c in clean.columns if c not in ("loaded_at", "source_file")]
-        rows = clean.orderBy(*load_order).limit(limit)
     if kind in ("line", "scatter"):
-        return rows.select(x, y)
+        return clean.select(x, y)
     if kind == "bar":
-        return rows.groupBy(x).agg(F.sum(y).alias(y))
+        return clean.groupBy(x).agg(F.sum(y).alias(y))
     if x_type == "numeric":
-        return histogram(rows.select(F.lit(x).alias("column"), x), ["column"], x, bins,
+        return histogram(clean.select(F.lit(x).alias("column"), x), ["column"], x, bins,
                          max_groups=1)
-    return rows.groupBy(x).agg(F.count(F.lit(1)).alias("count"))
+    return clean.groupBy(x).agg(F.count(F.lit(1)).alias("count"))
 
 
 BROWSE_PAGE_SQL = with_dashboard("""

@@ -90,10 +90,10 @@ def dashboard_tables(clean: dict[str, DataFrame]) -> dict[tuple[str, str], DataF
 
 
 def refresh_dashboard(spark: SparkSession, tables_dir: str,
-                      out_dir: str | None = None) -> DataFrame:
-    """Build all page tables; return (page, table, row_count) per table.
+                      out_dir: str) -> DataFrame:
+    """Write all page tables; return (page, table, row_count) per table.
 
-    With ``out_dir`` each table is written to
+    Each table is written to
     ``<out_dir>/<run>/<page>/<table>``, where ``<run>`` is a new folder named
     by the refresh time, and counted from the written copy. Earlier runs are
     left in place.
@@ -107,10 +107,9 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str,
         df.write.mode("errorifexists").parquet(path)
         return (page, name), spark.read.parquet(path)
 
-    if out_dir is not None:
-        # The page writes are independent jobs; submit a few at a time.
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            tables = dict(pool.map(written, tables.items()))
+    # The page writes are independent jobs; submit a few at a time.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        tables = dict(pool.map(written, tables.items()))
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(page).alias("page"), F.lit(name).alias("table"), "row_count")
         for (page, name), df in tables.items()]

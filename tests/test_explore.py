@@ -55,8 +55,7 @@ def test_explore_checks_axes(spark, odd_dir):
     hist = explore_xy(clean, "age_18_greater", "age_5_17", "histogram").collect()
     assert len(hist) == 15
     assert sum(r["count"] for r in hist) == clean.where("age_18_greater IS NOT NULL").count()
-    assert explore_xy(clean, "state", "age_0_5", "scatter", limit=5000).count() == min(
-        5000, clean.count())
+    assert explore_xy(clean, "state", "age_0_5", "scatter").count() == clean.count()
 
 
 def test_page_inside_a_group_of_copies(spark):
