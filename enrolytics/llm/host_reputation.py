@@ -74,8 +74,8 @@ def _prior_strength(n: Column, good: Column, mean: Column) -> Column:
 def _shrink(groups: DataFrame, mean: str) -> DataFrame:
     """``groups`` (n, good and their parent's ``mean``) with ``share``, the
     posterior mean, and ``weight``, the pages that it rests on."""
-    strength = groups.agg(_prior_strength(F.col("n"), F.col("good"), F.col(mean)).alias("s"))
-    s = strength.scalar()
+    # One number a level: as a constant it keeps the next level's plan small.
+    s = groups.agg(_prior_strength(F.col("n"), F.col("good"), F.col(mean)).alias("s")).first()["s"]
     return groups.withColumn("weight", F.col("n") + s).withColumn(
         "share", (F.col("good") + s * F.col(mean)) / F.col("weight"))
 
@@ -97,8 +97,8 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"),
                                                     F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    overall = suffixes.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("m")).scalar()
-    by_suffix = _shrink(suffixes.withColumn("overall", F.coalesce(overall, F.lit(0.5))), "overall")
+    overall = suffixes.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("m")).first()["m"]
+    by_suffix = _shrink(suffixes.withColumn("overall", F.lit(0.5 if overall is None else overall)), "overall")
     by_domain = _shrink(domains.join(
         by_suffix.select("suffix", F.col("share").alias("parent")), "suffix"), "parent")
     by_host = _shrink(hosts.join(
