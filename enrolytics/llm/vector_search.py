@@ -27,7 +27,9 @@ MOST_LISTS = 4_096
 # neighbours within the sample, tried with so many of its vectors.
 TARGET_RECALL = 0.95
 TRIED_VECTORS = 256
-# Rows of a list that one task scans; longer lists are split.
+# Lists that are scanned together, and rows of a list among them; longer lists
+# are split. A query then brings back one set of neighbours for all of them.
+LISTS_TOGETHER = 8
 BLOCK_ROWS = 8_192
 COLUMNS_A_STEP = 16
 # Width of the test that abandons a candidate, in standard deviations.
@@ -116,17 +118,20 @@ def scan(query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     """
     size = rows.shape[1]
     alive = np.arange(len(rows))
-    part = ((rows[:, :COLUMNS_A_STEP] - query[:COLUMNS_A_STEP]) ** 2).sum(axis=1)
     if len(rows) <= k:
         return alive
-    first = np.argsort(part, kind="stable")[:k]
+    part = ((rows[:, :COLUMNS_A_STEP] - query[:COLUMNS_A_STEP]) ** 2).sum(axis=1)
+    limit = np.partition(part, k - 1)[k - 1]
+    nearer = np.flatnonzero(part < limit)
+    # Of equal rows the first ones count, which have the smallest ids.
+    first = np.concatenate([nearer, np.flatnonzero(part == limit)[:k - len(nearer)]])
     beat = ((rows[first] - query) ** 2).sum(axis=1).max()
     for seen in range(COLUMNS_A_STEP, size, COLUMNS_A_STEP):
         keep = part * size / seen <= beat * (1 + TEST_WIDTH / np.sqrt(seen)) ** 2
         alive, part = alive[keep], part[keep]
         step = slice(seen, seen + COLUMNS_A_STEP)
         part = part + ((rows[alive, step] - query[step]) ** 2).sum(axis=1)
-    return np.union1d(alive, first)
+    return np.union1d(alive[part <= beat], first)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -171,23 +176,27 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         "block", F.explode(F.sequence(F.lit(0), F.get(parts, F.col("list")) - 1)))
 
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(block):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        block = block.sort_values("vec_id")
-        ids, original = block["vec_id"].to_numpy(), _matrix(block["embedding"])
-        asking = _matrix(queries["query"])
-        rotated, turned = index.rotate(original), index.rotate(asking, as_query=True)
-        found = []
-        for query_id, query, turn in zip(queries["query_id"], asking, turned):
-            at = scan(turn, rotated, k + 1)
-            at = at[ids[at] != query_id]
-            scores = (original[at] * query).sum(axis=1)
-            best = np.lexsort((ids[at], -scores))[:k]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at][best],
-                                       "score": scores[best]}))
-        return pd.concat(found)
-
-    found = asked.groupBy("list", "block").cogroup(stored.groupBy("list", "block")).applyInPandas(
+        ids, neighbours, values = [], [], []
+        if len(queries) and len(block):
+            block = block.sort_values("vec_id")
+            own, lists_of = block["vec_id"].to_numpy(), block["list"].to_numpy()
+            original = _matrix(block["embedding"])
+            rotated = index.rotate(original)
+            for query_id, asked_lists in queries.groupby("query_id"):
+                query = _matrix(asked_lists["query"].iloc[:1])
+                rows = np.flatnonzero(np.isin(lists_of, asked_lists["list"]) & (own != query_id))
+                at = rows[scan(index.rotate(query, as_query=True)[0], rotated[rows], k)]
+                scores = (original[at] * query).sum(axis=1)
+                best = np.lexsort((own[at], -scores))[:k]
+                ids.append(np.full(len(best), query_id))
+                neighbours.append(own[at][best])
+                values.append(scores[best])
+        join = lambda parts, kind: np.concatenate([np.empty(0, kind), *parts])
+        return pd.DataFrame({"query_id": join(ids, "i8"), "vec_id": join(neighbours, "i8"),
+                             "score": join(values, "f8")})
+
+    shelf = F.floor(F.col("list") / LISTS_TOGETHER).cast("int").alias("shelf")
+    found = asked.groupBy(shelf, "block").cogroup(stored.groupBy(shelf, "block")).applyInPandas(
         search, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
