@@ -3,8 +3,9 @@
 Vectors are dealt into lists around centroids. A query visits its nearest
 lists, and within a list its distances grow over blocks of rotated dimensions.
 After a rotation a partial distance tells the full one within known bounds, so
-a candidate is dropped as soon as a test shows that it cannot come among the
-nearest; the survivors are scored exactly on the original vectors.
+a candidate is dropped as soon as a test shows that it lies beyond the query's
+reach: the distance within which a sample already holds enough neighbours. The
+survivors are scored exactly on the original vectors.
 """
 
 from __future__ import annotations
@@ -21,19 +22,21 @@ from .storage import write_once
 
 # Centroids are fitted on at most this many vectors; every vector is indexed.
 SAMPLE_VECTORS = 16_384
-VECTORS_A_LIST = 1_024
+VECTORS_A_LIST = 8_192
 MOST_LISTS = 4_096
 # Queries visit as many lists as it takes to find this share of the true
 # neighbours within the sample, tried with so many of its vectors.
 TARGET_RECALL = 0.95
 TRIED_VECTORS = 256
-# Lists that are scanned together, and rows of a list among them; longer lists
-# are split. A query then brings back one set of neighbours for all of them.
-LISTS_TOGETHER = 8
-BLOCK_ROWS = 8_192
+# Vectors of a list, and queries that visit it, in one group; more are split.
+GROUP_ROWS = 8_192
+# Queries that are compared with a group's vectors at once.
+QUERIES_A_STEP = 128
 COLUMNS_A_STEP = 16
 # Width of the test that abandons a candidate, in standard deviations.
 TEST_WIDTH = 2.1
+# Distances are rounded differently in blocks than in one go.
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -42,12 +45,14 @@ class Index:
 
     Vectors get one more dimension that makes them all as long as the longest,
     which turns the largest inner product into the smallest distance. A query
-    visits ``probes`` lists.
+    visits ``probes`` lists. ``sample`` holds rotated vectors with their ids.
     """
 
     rotation: np.ndarray
     centroids: np.ndarray
     longest: float
+    sample: np.ndarray
+    sample_ids: np.ndarray
     probes: int = 1
 
     def rotate(self, vectors: np.ndarray, as_query: bool = False) -> np.ndarray:
@@ -59,6 +64,23 @@ class Index:
         far = (self.centroids ** 2).sum(axis=1) - 2 * rotated @ self.centroids.T
         return np.argsort(far, axis=1, kind="stable")[:, :n]
 
+    def reach(self, queries: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+        """Squared distance within which the sample holds ``k`` vectors other
+        than the query's own; infinite if it has fewer."""
+        out = np.full(len(queries), np.inf)
+        for begin in range(0, len(queries) if len(self.sample) >= k else 0, QUERIES_A_STEP):
+            step = slice(begin, begin + QUERIES_A_STEP)
+            far = _distances(queries[step], self.sample)
+            far[ids[step, None] == self.sample_ids] = np.inf
+            out[step] = np.partition(far, k - 1, axis=1)[:, k - 1]
+        return out + ROUNDING * self.longest
+
+
+def _distances(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Squared distances of every query to every row."""
+    return ((queries ** 2).sum(axis=1)[:, None] + (rows ** 2).sum(axis=1)
+            - 2 * queries @ rows.T)
+
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_list()).astype(np.float64)
@@ -89,49 +111,55 @@ def fit_index(vectors: DataFrame, k: int = 20, seed: int = 7) -> Index | None:
     n, longest = vectors.agg(F.count("*"), F.max(norm)).first()
     if not n:
         return None
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).select("embedding")
-    originals = _matrix(sample.toPandas()["embedding"])
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).toPandas()
+    originals = _matrix(sample["embedding"])
     rng = np.random.default_rng(seed)
     size = originals.shape[1] + 1
     rotation = np.linalg.qr(rng.standard_normal((size, size)))[0]
-    index = Index(rotation, np.zeros((1, size)), longest)
+    index = Index(rotation, np.zeros((1, size)), longest, np.empty((0, size)),
+                  sample["vec_id"].to_numpy())
     points = index.rotate(originals)
     lists = int(min(MOST_LISTS, max(1, n // VECTORS_A_LIST), len(points)))
     centroids = points[rng.choice(len(points), lists, replace=False)]
     for _ in range(8):
-        nearest = Index(rotation, centroids, longest).nearest_lists(points, 1)[:, 0]
+        nearest = replace(index, centroids=centroids).nearest_lists(points, 1)[:, 0]
         members = np.bincount(nearest, minlength=lists)
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, points)
         centroids = np.where(members[:, None] > 0, sums / np.maximum(members, 1)[:, None],
                              centroids)
-    index = Index(rotation, centroids, longest)
+    index = replace(index, centroids=centroids, sample=points)
     return replace(index, probes=_probes_needed(index, originals, k))
 
 
-def scan(query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the rows that may be among the ``k`` nearest of ``query``.
+def scan(queries: np.ndarray, reach: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which rows may lie within each query's ``reach``, as a boolean matrix.
 
-    The best by the first columns set the distance to beat. Column by column,
-    rows are dropped whose partial distance, scaled to all columns, is beyond
-    it by more than the test allows.
+    Distances grow over blocks of columns. A candidate is abandoned once its
+    partial distance, scaled to all columns, is beyond the reach by more than
+    the test allows, and a row that all queries abandoned is read no further.
     """
     size = rows.shape[1]
     alive = np.arange(len(rows))
-    if len(rows) <= k:
-        return alive
-    part = ((rows[:, :COLUMNS_A_STEP] - query[:COLUMNS_A_STEP]) ** 2).sum(axis=1)
-    limit = np.partition(part, k - 1)[k - 1]
-    nearer = np.flatnonzero(part < limit)
-    # Of equal rows the first ones count, which have the smallest ids.
-    first = np.concatenate([nearer, np.flatnonzero(part == limit)[:k - len(nearer)]])
-    beat = ((rows[first] - query) ** 2).sum(axis=1).max()
-    for seen in range(COLUMNS_A_STEP, size, COLUMNS_A_STEP):
-        keep = part * size / seen <= beat * (1 + TEST_WIDTH / np.sqrt(seen)) ** 2
-        alive, part = alive[keep], part[keep]
-        step = slice(seen, seen + COLUMNS_A_STEP)
-        part = part + ((rows[alive, step] - query[step]) ** 2).sum(axis=1)
-    return np.union1d(alive[part <= beat], first)
+    part = np.zeros((len(queries), len(rows)))
+    for begin in range(0, size, COLUMNS_A_STEP):
+        step = slice(begin, begin + COLUMNS_A_STEP)
+        part += _distances(queries[:, step], rows[alive, step])
+        seen = min(begin + COLUMNS_A_STEP, size)
+        width = (1 + TEST_WIDTH / np.sqrt(seen)) ** 2 if seen < size else 1.0
+        part[part > (reach * width * seen / size)[:, None]] = np.inf
+        needed = np.isfinite(part).any(axis=0)
+        if not needed.all():
+            alive, part = alive[needed], part[:, needed]
+    within = np.zeros((len(queries), len(rows)), dtype=bool)
+    within[:, alive] = np.isfinite(part)
+    return within
+
+
+def _groups(counts: DataFrame, lists: int) -> Column:
+    """Per list, the groups that its ``n`` rows are split into."""
+    split = {row["list"]: -(-row["n"] // GROUP_ROWS) for row in counts.collect()}
+    return F.get(F.array(*[F.lit(split.get(i, 0)) for i in range(lists)]), F.col("list"))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -140,64 +168,72 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ``vectors`` has vec_id and embedding. Gives query_id, rank from 1, vec_id
     and score (the inner product in double precision), ties to the smaller
     vec_id; a row is never its own neighbour. Rows whose vector is not usable
-    (see :func:`usable`) take no part; an empty table gives an empty result.
+    (see :func:`usable`) take no part; of query rows with the same id, the one
+    with the smallest vector asks; an empty table gives an empty result.
     """
-    schema = "query_id long, vec_id long, score double"
     spark = vectors.sparkSession
     rows = vectors.where(usable(F.col("embedding"))).select(
         "vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query"))
     index = fit_index(rows, k)
     if index is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    visited = index.probes
-
-    @F.pandas_udf("array<int>")
-    def lists(embeddings: pd.Series, queries: pd.Series) -> pd.Series:
-        matrix, asks = _matrix(embeddings), queries.to_numpy(dtype=bool)
-        out = list(index.nearest_lists(index.rotate(matrix), 1))
-        if asks.any():
-            near = index.nearest_lists(index.rotate(matrix[asks], as_query=True), visited)
-            for i, found in zip(np.flatnonzero(asks), near):
-                out[i] = np.concatenate([out[i], found])
-        return pd.Series(out)
-
-    dealt = write_once(rows.withColumn("lists", lists("embedding", "is_query")), "dealt")
-    home = F.get("lists", F.lit(0))
-    blocks = {r["list"]: -(-r["n"] // BLOCK_ROWS) for r in
-              dealt.groupBy(home.alias("list")).agg(F.count("*").alias("n")).collect()}
-    # Long lists, such as those of one vector that many rows repeat, are split.
-    parts = F.array(*[F.lit(blocks.get(i, 0)) for i in range(len(index.centroids))])
-    stored = dealt.select(home.alias("list"), "vec_id", "embedding").withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), F.get(parts, F.col("list"))).cast("int"))
-    asked = dealt.where("is_query").select(
-        F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"),
-        F.explode(F.slice("lists", 2, visited)).alias("list"))
-    asked = asked.where(F.get(parts, F.col("list")) > 0).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.get(parts, F.col("list")) - 1)))
+
+    @F.pandas_udf("struct<list int, visited array<int>, reach double>")
+    def place(ids: pd.Series, embeddings: pd.Series, queries: pd.Series) -> pd.DataFrame:
+        matrix, asks = _matrix(embeddings), np.flatnonzero(queries)
+        out = pd.DataFrame({"list": index.nearest_lists(index.rotate(matrix), 1)[:, 0],
+                            "visited": None, "reach": np.nan})
+        if len(asks):
+            rotated = index.rotate(matrix[asks], as_query=True)
+            visited = np.full(len(out), None, dtype=object)
+            visited[asks] = [*index.nearest_lists(rotated, index.probes)]
+            out["visited"] = visited
+            out.loc[asks, "reach"] = index.reach(rotated, ids.to_numpy()[asks], k)
+        return out
+
+    placed = write_once(rows.withColumn("place", place("vec_id", "embedding", "is_query"))
+                        .select("vec_id", "embedding", "is_query", "place.*"), "placed")
+    asking = placed.where("is_query").groupBy(F.col("vec_id").alias("query_id")).agg(
+        F.min(F.struct("embedding", "visited", "reach")).alias("q"))
+    asked = asking.select("query_id", F.col("q.embedding").alias("query"), "q.reach",
+                          F.explode("q.visited").alias("list"))
+    # Long lists, such as those of one vector that many rows repeat, are split,
+    # and so are the queries that visit a list; every part meets every other.
+    lists = len(index.centroids)
+    row_groups = _groups(placed.groupBy("list").agg(F.count("*").alias("n")), lists)
+    query_groups = _groups(asked.groupBy("list").agg(F.count("*").alias("n")), lists)
+    part = lambda key, groups: F.pmod(F.xxhash64(key), groups).cast("int")
+    every = lambda groups: F.explode(F.sequence(F.lit(0), groups - 1))
+    stored = placed.where(query_groups > 0).select(
+        "list", "vec_id", "embedding", part("vec_id", row_groups).alias("row_part"),
+        every(query_groups).alias("query_part"))
+    asked = asked.where(row_groups > 0).select(
+        "list", "query_id", "query", "reach", every(row_groups).alias("row_part"),
+        part("query_id", query_groups).alias("query_part"))
 
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        ids, neighbours, values = [], [], []
+        asked_by, neighbours, values = [np.empty(0, "i8")], [np.empty(0, "i8")], [np.empty(0)]
         if len(queries) and len(block):
-            block = block.sort_values("vec_id")
-            own, lists_of = block["vec_id"].to_numpy(), block["list"].to_numpy()
-            original = _matrix(block["embedding"])
+            ids, original = block["vec_id"].to_numpy(), _matrix(block["embedding"])
             rotated = index.rotate(original)
-            for query_id, asked_lists in queries.groupby("query_id"):
-                query = _matrix(asked_lists["query"].iloc[:1])
-                rows = np.flatnonzero(np.isin(lists_of, asked_lists["list"]) & (own != query_id))
-                at = rows[scan(index.rotate(query, as_query=True)[0], rotated[rows], k)]
-                scores = (original[at] * query).sum(axis=1)
-                best = np.lexsort((own[at], -scores))[:k]
-                ids.append(np.full(len(best), query_id))
-                neighbours.append(own[at][best])
-                values.append(scores[best])
-        join = lambda parts, kind: np.concatenate([np.empty(0, kind), *parts])
-        return pd.DataFrame({"query_id": join(ids, "i8"), "vec_id": join(neighbours, "i8"),
-                             "score": join(values, "f8")})
-
-    shelf = F.floor(F.col("list") / LISTS_TOGETHER).cast("int").alias("shelf")
-    found = asked.groupBy(shelf, "block").cogroup(stored.groupBy(shelf, "block")).applyInPandas(
-        search, schema)
+            for begin in range(0, len(queries), QUERIES_A_STEP):
+                some = queries.iloc[begin:begin + QUERIES_A_STEP]
+                asks = _matrix(some["query"])
+                within = scan(index.rotate(asks, as_query=True), some["reach"].to_numpy(), rotated)
+                within &= some["query_id"].to_numpy()[:, None] != ids
+                for query_id, query, near in zip(some["query_id"], asks, within):
+                    at = np.flatnonzero(near)
+                    scores = (original[at] * query).sum(axis=1)
+                    best = np.lexsort((ids[at], -scores))[:k]
+                    asked_by.append(np.full(len(best), query_id))
+                    neighbours.append(ids[at][best])
+                    values.append(scores[best])
+        return pd.DataFrame({"query_id": np.concatenate(asked_by),
+                             "vec_id": np.concatenate(neighbours), "score": np.concatenate(values)})
+
+    keys = ["list", "row_part", "query_part"]
+    found = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(
+        search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
