@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .sampling import sample_by_hash
+
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     r"([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -94,11 +96,11 @@ def likelihood_ratios(samples: DataFrame) -> np.ndarray:
 
 
 def labelled_strings(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
-    """Training samples from at most ``sample_docs`` documents, chosen by hash:
+    """Training samples from at most ``sample_docs`` distinct texts, chosen by hash:
     values that a fixed pattern gives away are random strings, all other
     identifiers are ordinary."""
-    chosen = docs.where("text is not null").select("text").orderBy(
-        F.xxhash64("text")).limit(sample_docs)
+    chosen = sample_by_hash(docs.where("text is not null").select("text"), F.col("text"),
+                            sample_docs)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .sampling import sample_by_hash
 from .storage import write_once
 
 # Centroids are fitted on at most this many vectors; every vector is indexed.
@@ -111,7 +112,8 @@ def fit_index(vectors: DataFrame, k: int = 20, seed: int = 7) -> Index | None:
     n, longest = vectors.agg(F.count("*"), F.max(norm)).first()
     if not n:
         return None
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).toPandas()
+    sample = sample_by_hash(vectors.select("vec_id", "embedding"), F.col("vec_id"),
+                            SAMPLE_VECTORS).toPandas()
     originals = _matrix(sample["embedding"])
     rng = np.random.default_rng(seed)
     size = originals.shape[1] + 1

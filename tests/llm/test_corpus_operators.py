@@ -15,8 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrolytics.llm import (chat_format, components, decontamination, host_reputation,
-                            near_duplicates, packing, repeated_text, secret_scan, tokenization,
-                            toxicity, vector_search)
+                            near_duplicates, packing, repeated_text, sampling, secret_scan,
+                            tokenization, toxicity, vector_search)
 
 DOCS = "doc_id long, text string, row string, key string"
 WORDS = [f"w{i}" for i in range(300)]
@@ -249,6 +249,25 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_nearest_vectors_with_repeated_ids_and_one_common_vector(spark, monkeypatch):
+    """Groups are split on both sides, and ties go to the smaller ids."""
+    monkeypatch.setattr(vector_search, "GROUP_ROWS", 16)
+    rows = [(i, [1.0, 2.0]) for i in range(100)] + [(0, [1.0, 2.0]), (20, [0.5, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, F.col("vec_id") == 40, k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [0, 0, 1, 2, 3] and {r.score for r in found} == {5.0}
+    few = vector_search.nearest(table.where("vec_id < 3"), F.col("vec_id") == 0, k=5)
+    assert [r.vec_id for r in few.orderBy("rank").collect()] == [1, 2]
+
+
+def test_sample_by_hash_ignores_repeats_and_partitioning(spark):
+    rows = spark.range(1000).selectExpr("if(id < 600, 7, id) as id")
+    sample = {r.id for r in sampling.sample_by_hash(rows, F.col("id"), 50).collect()}
+    again = sampling.sample_by_hash(rows.repartition(5), F.col("id"), 50).collect()
+    assert len(sample) == 50 == len(again) and sample == {r.id for r in again}
+    assert sampling.sample_by_hash(rows.limit(0), F.col("id"), 50).count() == 0
+
+
 def test_secrets(spark, docs, empty):
     pick, alphabet = random.Random(6), "ABCDEFGHIJKLMabcdefghijklmnopq0123456789"
     names = "ordinary identifier customer address total amount name of the next order item".split()
