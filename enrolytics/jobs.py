@@ -4,6 +4,11 @@ one analysis as a lazy DataFrame.
 ``tables_dir`` holds ``enrolment_feed.parquet``, ``biometric_feed.parquet``
 and ``demographic_feed.parquet``. Each job scans only the feeds and columns
 it needs; the caller decides the action (``write``, ``collect``, ``count``).
+
+The eight base reports (those with ``out_dir``) are written with the tables
+derived from them, and the ``ingest_*`` jobs load the cleaned feed tables; a
+later load into the same ``out_dir`` takes only new files. Without ``out_dir``
+a job writes to a new folder below the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import (anomalies, awareness, compliance, daily, distribution, districts, forecasting,
                     explore, ingest, maintenance, maturity,
                     monitoring, multivariate, quality, refresh, risk, seasonality, stability)
-from .session import scratch_path
-from .sources.feeds import FEEDS, read_feed_table
+from .plans.delivery import deliver
+from .session import materialize, scratch_path
+from .sources.feeds import FEEDS, feed_path, read_feed_table
+from .streaming import drops
 
 
 def _enrolment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,120 +38,173 @@ def _demographic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Enrolment awareness ---------------------------------------------------------
 
-def enrolment_awareness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _enrolment_awareness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return awareness.enrolment_awareness(_enrolment(spark, tables_dir))
 
 
+def enrolment_awareness(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return deliver(_enrolment_awareness(spark, tables_dir), "enrolment_awareness", {
+        "awareness_summary": awareness.awareness_summary,
+        "awareness_extremes": awareness.awareness_extremes,
+        "awareness_long": awareness.awareness_long,
+    }, out_dir or scratch_path(spark, "enrolment_awareness"))
+
+
 def awareness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return awareness.awareness_summary(enrolment_awareness(spark, tables_dir))
+    return awareness.awareness_summary(_enrolment_awareness(spark, tables_dir))
 
 
 def awareness_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return awareness.awareness_extremes(enrolment_awareness(spark, tables_dir))
+    return awareness.awareness_extremes(_enrolment_awareness(spark, tables_dir))
 
 
 def awareness_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return awareness.awareness_long(enrolment_awareness(spark, tables_dir))
+    return awareness.awareness_long(_enrolment_awareness(spark, tables_dir))
 
 
 # Biometric compliance --------------------------------------------------------
 
-def biometric_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _biometric_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compliance.biometric_compliance(_biometric(spark, tables_dir))
 
 
+def biometric_compliance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return deliver(_biometric_compliance(spark, tables_dir), "biometric_compliance", {
+        "compliance_summary": compliance.compliance_summary,
+        "compliance_extremes": compliance.compliance_extremes,
+    }, out_dir or scratch_path(spark, "biometric_compliance"))
+
+
 def compliance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compliance.compliance_summary(biometric_compliance(spark, tables_dir))
+    return compliance.compliance_summary(_biometric_compliance(spark, tables_dir))
 
 
 def compliance_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compliance.compliance_extremes(biometric_compliance(spark, tables_dir))
+    return compliance.compliance_extremes(_biometric_compliance(spark, tables_dir))
 
 
 # District performance --------------------------------------------------------
 
-def district_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _district_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return districts.district_deviation(_enrolment(spark, tables_dir))
 
 
+def district_deviation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return deliver(_district_deviation(spark, tables_dir), "district_deviation", {
+        "district_summary": districts.district_summary,
+        "district_extremes": districts.district_extremes,
+    }, out_dir or scratch_path(spark, "district_deviation"))
+
+
 def district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return districts.district_summary(district_deviation(spark, tables_dir))
+    return districts.district_summary(_district_deviation(spark, tables_dir))
 
 
 def district_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return districts.district_extremes(district_deviation(spark, tables_dir))
+    return districts.district_extremes(_district_deviation(spark, tables_dir))
 
 
 # Maintenance quadrants -------------------------------------------------------
 
-def maintenance_quadrants(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _maintenance_quadrants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.maintenance_quadrants(_enrolment(spark, tables_dir),
                                              _biometric(spark, tables_dir))
 
 
+def maintenance_quadrants(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return deliver(_maintenance_quadrants(spark, tables_dir), "maintenance_quadrants", {
+        "growth_maintenance_correlation": maintenance.growth_maintenance_correlation,
+        "quadrant_summary": maintenance.quadrant_summary,
+        "maintenance_ratio_extremes": maintenance.maintenance_ratio_extremes,
+    }, out_dir or scratch_path(spark, "maintenance_quadrants"))
+
+
 def growth_maintenance_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return maintenance.growth_maintenance_correlation(maintenance_quadrants(spark, tables_dir))
+    return maintenance.growth_maintenance_correlation(_maintenance_quadrants(spark, tables_dir))
 
 
 def quadrant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return maintenance.quadrant_summary(maintenance_quadrants(spark, tables_dir))
+    return maintenance.quadrant_summary(_maintenance_quadrants(spark, tables_dir))
 
 
 def maintenance_ratio_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return maintenance.maintenance_ratio_extremes(maintenance_quadrants(spark, tables_dir))
+    return maintenance.maintenance_ratio_extremes(_maintenance_quadrants(spark, tables_dir))
 
 
 # Maturity matrix -------------------------------------------------------------
 
-def maturity_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _maturity_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maturity.maturity_matrix(_enrolment(spark, tables_dir), _biometric(spark, tables_dir),
                                     _demographic(spark, tables_dir))
 
 
+def maturity_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return deliver(_maturity_matrix(spark, tables_dir), "maturity_matrix", {
+        "maturity_summary": maturity.maturity_summary,
+        "zone_distribution": maturity.zone_distribution,
+        "maturity_leaders": maturity.maturity_leaders,
+    }, out_dir or scratch_path(spark, "maturity_matrix"))
+
+
 def maturity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return maturity.maturity_summary(maturity_matrix(spark, tables_dir))
+    return maturity.maturity_summary(_maturity_matrix(spark, tables_dir))
 
 
 def zone_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return maturity.zone_distribution(maturity_matrix(spark, tables_dir))
+    return maturity.zone_distribution(_maturity_matrix(spark, tables_dir))
 
 
 def maturity_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return maturity.maturity_leaders(maturity_matrix(spark, tables_dir))
+    return maturity.maturity_leaders(_maturity_matrix(spark, tables_dir))
 
 
 # Seasonality -----------------------------------------------------------------
 
-def monthly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _monthly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasonality.monthly_profile(_enrolment(spark, tables_dir),
                                        _biometric(spark, tables_dir))
 
 
+def monthly_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return deliver(_monthly_profile(spark, tables_dir), "monthly_profile", {
+        "seasonality_summary": seasonality.seasonality_summary,
+    }, out_dir or scratch_path(spark, "monthly_profile"))
+
+
 def seasonality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return seasonality.seasonality_summary(monthly_profile(spark, tables_dir))
+    return seasonality.seasonality_summary(_monthly_profile(spark, tables_dir))
 
 
 # Stability ratio -------------------------------------------------------------
 
-def stability_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stability_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stability.stability_ratio(_biometric(spark, tables_dir),
                                      _demographic(spark, tables_dir))
 
 
+def stability_ratio(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return deliver(_stability_ratio(spark, tables_dir), "stability_ratio", {
+        "stability_summary": stability.stability_summary,
+        "high_churn_states": stability.high_churn_states,
+        "most_stable_states": stability.most_stable_states,
+        "stability_outliers": stability.stability_outliers,
+    }, out_dir or scratch_path(spark, "stability_ratio"))
+
+
 def stability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stability.stability_summary(stability_ratio(spark, tables_dir))
+    return stability.stability_summary(_stability_ratio(spark, tables_dir))
 
 
 def high_churn_states(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stability.high_churn_states(stability_ratio(spark, tables_dir))
+    return stability.high_churn_states(_stability_ratio(spark, tables_dir))
 
 
 def most_stable_states(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stability.most_stable_states(stability_ratio(spark, tables_dir))
+    return stability.most_stable_states(_stability_ratio(spark, tables_dir))
 
 
 def stability_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stability.stability_outliers(stability_ratio(spark, tables_dir))
+    return stability.stability_outliers(_stability_ratio(spark, tables_dir))
 
 
 # Multivariate profiles -------------------------------------------------------
@@ -155,12 +215,18 @@ def _state_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       _demographic(spark, tables_dir))
 
 
-def service_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _service_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multivariate.service_volumes(_enrolment(spark, tables_dir),
                                         _biometric(spark, tables_dir),
                                         _demographic(spark, tables_dir))
 
 
+def service_volumes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return multivariate.deliver_volumes(
+        _enrolment(spark, tables_dir), _biometric(spark, tables_dir),
+        _demographic(spark, tables_dir), out_dir or scratch_path(spark, "service_volumes"))
+
+
 def state_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multivariate.state_frequency({
         "enrolment": _enrolment(spark, tables_dir),
@@ -170,11 +236,11 @@ def state_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalized_bivariate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return multivariate.normalized_bivariate(service_volumes(spark, tables_dir))
+    return multivariate.normalized_bivariate(_service_volumes(spark, tables_dir))
 
 
 def log_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return multivariate.log_volumes(service_volumes(spark, tables_dir))
+    return multivariate.log_volumes(_service_volumes(spark, tables_dir))
 
 
 def state_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,16 +257,24 @@ def _clean_all(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: _clean(spark, tables_dir, name) for name in FEEDS}
 
 
-def ingest_enrolment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir, "enrolment")
+def _ingest(spark: SparkSession, tables_dir: str, feed: str, out_dir: str | None) -> DataFrame:
+    """Load what ``out_dir`` has not taken yet into the cleaned table there."""
+    out = (out_dir or scratch_path(spark, f"ingest-{feed}")).rstrip("/")
+    table = f"{out}/table"
+    drops.ingest(spark, FEEDS[feed], feed_path(tables_dir, feed), table, f"{out}/checkpoint")
+    return drops.read_cleaned(spark, table, FEEDS[feed])
+
+
+def ingest_enrolment_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _ingest(spark, tables_dir, "enrolment", out_dir)
 
 
-def ingest_biometric_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir, "biometric")
+def ingest_biometric_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _ingest(spark, tables_dir, "biometric", out_dir)
 
 
-def ingest_demographic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir, "demographic")
+def ingest_demographic_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _ingest(spark, tables_dir, "demographic", out_dir)
 
 
 # Load quality -----------------------------------------------------------------
@@ -288,25 +362,27 @@ def state_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Distributions of state and district volumes ---------------------------------
+# The small per-state or per-district table is written once, as its shape takes
+# more than one pass over it.
 
 def volume_trendlines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distribution.volume_trendlines(service_volumes(spark, tables_dir))
+    return distribution.volume_trendlines(materialize(_service_volumes(spark, tables_dir)))
 
 
 def volume_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distribution.volume_histograms(service_volumes(spark, tables_dir))
+    return distribution.volume_histograms(materialize(_service_volumes(spark, tables_dir)))
 
 
 def density_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distribution.density_curve(service_volumes(spark, tables_dir))
+    return distribution.density_curve(materialize(_service_volumes(spark, tables_dir)))
 
 
 def volume_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distribution.volume_distribution(service_volumes(spark, tables_dir))
+    return distribution.volume_distribution(materialize(_service_volumes(spark, tables_dir)))
 
 
 def district_volume_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distribution.district_volume_shape(district_deviation(spark, tables_dir))
+    return distribution.district_volume_shape(materialize(_district_deviation(spark, tables_dir)))
 
 
 # Dashboard: anomalies ----------------------------------------------------------

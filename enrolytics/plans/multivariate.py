@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.arith import log_volume, pct, row_total
 from ..operators.aggregate import frequency, group_sum, whole_table
 from ..operators.ranking import asc, desc, top_k
+from ..session import materialize
 from ..sources.feeds import BIOMETRIC, DEMOGRAPHIC, ENROLMENT, FEEDS, report_rows
+from .delivery import deliver
 from .sql_common import with_dashboard, with_report
 
 
@@ -52,16 +54,43 @@ def dashboard_service_volumes(enrolment: DataFrame, biometric: DataFrame,
         "state", "enrol", "bio", "demo")
 
 
+def _most_rows(counts: DataFrame, k: int) -> DataFrame:
+    """Per feed, the ``k`` states with the largest ``row_count``."""
+    w = Window.partitionBy("feed").orderBy(desc("row_count"), asc("state"))
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("feed", F.col("rank").cast("int"), "state", "row_count")
+
+
 def state_frequency(feeds: dict[str, DataFrame], k: int = 10) -> DataFrame:
     """Per feed, the ``k`` states with the most rows (not volume)."""
     parts = [
         frequency(report_rows(df, FEEDS[name]), "state").withColumn("feed", F.lit(name))
         for name, df in feeds.items()
     ]
-    counts = reduce(lambda a, b: a.unionByName(b), parts)
-    w = Window.partitionBy("feed").orderBy(desc("row_count"), asc("state"))
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("feed", F.col("rank").cast("int"), "state", "row_count")
+    return _most_rows(reduce(lambda a, b: a.unionByName(b), parts), k)
+
+
+def deliver_volumes(enrolment: DataFrame, biometric: DataFrame, demographic: DataFrame,
+                    out_dir: str, k: int = 10) -> DataFrame:
+    """Write the service volumes and the profiles derived from them.
+
+    Each feed is read once, into its sums and row counts per state; volumes
+    and frequencies both come from those. Returns the written volumes.
+    """
+    sums = {}
+    for feed, df in ((ENROLMENT, enrolment), (BIOMETRIC, biometric), (DEMOGRAPHIC, demographic)):
+        per_state = report_rows(df, feed).where("state is not null").groupBy("state").agg(
+            F.count(F.lit(1)).alias("row_count"), *[F.sum(m).alias(m) for m in feed.measures])
+        sums[feed.name] = materialize(per_state)
+    bands = state_volumes(*sums.values(), select_rows=False)
+    counts = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("feed"), "state", "row_count") for name, df in sums.items()])
+    return deliver(bands.select("state", "enrol", "bio", "demo"), "service_volumes", {
+        "state_frequency": lambda _: _most_rows(counts, k),
+        "normalized_bivariate": normalized_bivariate,
+        "log_volumes": log_volumes,
+        "state_profile": lambda _: state_profile(bands),
+    }, out_dir)
 
 
 def min_max_scale(df: DataFrame, cols: dict[str, str]) -> DataFrame:

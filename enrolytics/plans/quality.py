@@ -20,18 +20,16 @@ then file name. Each row of a drop falls in exactly one of:
 ``undated_rows`` (date text not a real day in an accepted shape) and
 ``dashboard_rows`` (rows the dashboard's cleaned feed keeps) cut across them.
 
-Plan: rows are first grouped by (line, drop) with a map-side partial
-aggregate, so repeated copies collapse before the shuffle. Each line's first
-drop is a ``min`` over a struct, also partially aggregated, so a line
-repeated across many drops never gathers in one task. Everything after that
-is per drop and small.
+Plan: each feed is read once. Rows are first grouped by (line, drop) with a
+map-side partial aggregate, so repeated copies collapse before the shuffle and
+numbering a line's deliveries sees at most one row per drop.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_day_first
@@ -51,18 +49,15 @@ def drop_quality(raw: DataFrame, feed: Feed) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.min("loaded_at").alias("_t"),
         F.max("loaded_at").alias("_t_last"))
     undated = parse_day_first(F.col("date")).isNull()
-    drops = copies.groupBy("source_file").agg(
+    delivery = F.row_number().over(Window.partitionBy(*lines).orderBy("_t", "source_file"))
+    out = copies.withColumn("_delivery", delivery).groupBy("source_file").agg(
         F.min("_t").alias("first_loaded_at"), F.max("_t_last").alias("last_loaded_at"),
         F.sum("_n").alias("rows"),
         F.count(F.lit(1)).alias("_lines"),
-        F.sum(F.when(undated, F.col("_n")).otherwise(0)).alias("undated_rows"))
-    first = copies.groupBy(*lines).agg(F.min(F.struct("_t", "source_file")).alias("_first"))
-    firsts = first.groupBy(F.col("_first.source_file").alias("source_file")).agg(
-        F.count(F.lit(1)).alias("new_rows"))
+        F.sum(F.when(undated, F.col("_n")).otherwise(0)).alias("undated_rows"),
+        F.count_if(F.col("_delivery") == 1).alias("new_rows"))
     dated = raw.where(parse_day_first(F.col("date")).isNotNull())
     word = dashboard_word(dated, feed)
-    out = drops.join(firsts, "source_file", "left").withColumn(
-        "new_rows", F.coalesce(F.col("new_rows"), F.lit(0).cast("bigint")))
     kept = F.when(file_name().contains(word), F.col("rows") - F.col("undated_rows"))
     return out.select(
         F.lit(feed.name).alias("feed"), "source_file", "first_loaded_at", "last_loaded_at",

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .feeds import COLUMN_TYPES, Feed, feed_schema
+from .feeds import COLUMN_TYPES, FEEDS, Feed, feed_path, feed_schema
 
 # Cell texts that mean "no value", as the CSV reader of the original reports
 # treats them.
@@ -57,6 +57,14 @@ def read_drops(spark: SparkSession, folder: str, feed: Feed, word: str | None =
                   spark.createDataFrame([], feed_schema(feed)))
 
 
+def land_drops(spark: SparkSession, folder: str, tables_dir: str) -> None:
+    """Write the CSV drops of every feed under ``folder`` as the landed tables
+    that all jobs read. ``tables_dir`` must not hold them yet."""
+    for name, feed in FEEDS.items():
+        spellings = [read_drops(spark, folder, feed, word) for word in feed.file_words]
+        reduce(DataFrame.unionByName, spellings).write.parquet(feed_path(tables_dir, name))
+
+
 def _files_by_header(spark: SparkSession, folder: str, pattern: str) -> dict[str, list[str]]:
     """Drops under ``folder`` by their header line. Only file names and distinct
     headers reach the driver."""

@@ -75,10 +75,15 @@ def feed_schema(feed: Feed) -> T.StructType:
     return T.StructType([T.StructField(n, COLUMN_TYPES[n], True) for n in names])
 
 
+def feed_path(tables_dir: str, feed: str) -> str:
+    """Where a feed's landed table lies."""
+    return f"{tables_dir.rstrip('/')}/{FEEDS[feed].table}.parquet"
+
+
 def read_feed_table(spark: SparkSession, tables_dir: str, feed: Feed | str) -> DataFrame:
     """Lazily scan a landed feed stored as ``<tables_dir>/<table>.parquet``."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{feed.table}.parquet")
+    return spark.read.parquet(feed_path(tables_dir, feed.name))
 
 
 def file_name(col: str | Column = "source_file") -> Column:

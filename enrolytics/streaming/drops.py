@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.dates import parse_day_first
 from ..sources.feeds import Feed, feed_schema, file_name
@@ -79,7 +79,9 @@ def ingest(spark: SparkSession, feed: Feed, source_dir: str, target_dir: str,
 def read_cleaned(spark: SparkSession, target_dir: str, feed: Feed) -> DataFrame:
     """The ingested table with the spelling rule applied: the first spelling's
     drops, or the next spelling's only when the first has no rows."""
-    table = spark.read.parquet(target_dir)
+    schema = StructType([StructField("date", DateType()) if f.name == "date" else f
+                         for f in feed_schema(feed) if f.name in feed.columns])
+    table = spark.read.schema(schema).parquet(target_dir)
     chosen = None
     for word in feed.file_words:
         chosen = table.where(file_name().contains(word))

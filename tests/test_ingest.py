@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from enrolytics import jobs
-from enrolytics.sources.csv_drops import read_drops
-from enrolytics.sources.feeds import BIOMETRIC, ENROLMENT, feed_schema
+from enrolytics.plans.ingest import clean_feed
+from enrolytics.sources.csv_drops import land_drops, read_drops
+from enrolytics.sources.feeds import BIOMETRIC, ENROLMENT, feed_schema, read_feed_table
 from enrolytics.streaming.drops import ingest, read_cleaned
 
 
@@ -46,7 +47,7 @@ def test_streaming_ingest_resumes_without_loss_or_repeats(spark, odd_dir):
     ingest(spark, BIOMETRIC, landing, target, ckpt, files_per_batch=1)
     ingest(spark, BIOMETRIC, landing, target, ckpt)  # nothing new: no change
     got = read_cleaned(spark, target, BIOMETRIC)
-    want = jobs.ingest_biometric_feed(spark, odd_dir)
+    want = clean_feed(read_feed_table(spark, odd_dir, "biometric"), BIOMETRIC)
     assert 0 < first < got.count()
     assert got.count() == want.count()
     assert _same_rows(got.select(*want.columns), want)
@@ -114,3 +115,30 @@ def test_csv_drops_stream_from_nested_folders(spark):
     rows = read_cleaned(spark, work + "/table", ENROLMENT).collect()
     assert [(r.state, r.age_0_5) for r in rows] == [("Alpha", 3)] * 2
     assert len({r.source_file for r in rows}) == 2
+
+
+def test_ingest_job_takes_only_new_files_into_its_table(spark, odd_dir, tmp_path):
+    staged, feed = tmp_path / "staged", tmp_path / "tables" / "enrolment_feed.parquet"
+    staged.mkdir()
+    feed.mkdir(parents=True)
+    first, second = _split_table(os.path.join(odd_dir, "enrolment_feed.parquet"), str(staged), 2)
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "cleaned")
+    shutil.copy(first, feed)
+    before = jobs.ingest_enrolment_feed(spark, tables, out).count()
+    shutil.copy(second, feed)
+    jobs.ingest_enrolment_feed(spark, tables, out)
+    got = jobs.ingest_enrolment_feed(spark, tables, out)
+    assert 0 < before < got.count()
+    assert _same_rows(got, clean_feed(read_feed_table(spark, odd_dir, "enrolment"), ENROLMENT))
+
+
+def test_reports_on_landed_csv_drops_equal_those_on_parquet(spark, odd_dir, tmp_path):
+    for feed, word in (("enrolment", "enrolment"), ("biometric", "biometric"),
+                       ("demographic", "demographic")):
+        rows = read_feed_table(spark, odd_dir, feed)
+        rows = rows.where(f"contains(substring_index(source_file, '/', -1), '{word}')")
+        rows.drop("source_file", "loaded_at").toPandas().astype(object).to_csv(
+            tmp_path / f"{word}_drop_20250101_shard00.csv", index=False)
+    land_drops(spark, str(tmp_path), str(tmp_path / "tables"))
+    for job in (jobs.maturity_matrix, jobs.service_volumes, jobs.churn_index):
+        assert _same_rows(job(spark, str(tmp_path / "tables")), job(spark, odd_dir)), job
