@@ -5,7 +5,8 @@ lists, and within a list its distances grow over blocks of rotated dimensions.
 After a rotation a partial distance tells the full one within known bounds, so
 a candidate is dropped as soon as a test shows that it lies beyond the query's
 reach: the distance within which a sample already holds enough neighbours. The
-survivors are scored exactly on the original vectors.
+survivors are scored exactly on the original vectors. A query that finds too few
+neighbours this way is compared with every vector.
 """
 
 from __future__ import annotations
@@ -164,41 +165,10 @@ def _groups(counts: DataFrame, lists: int) -> Column:
     return F.get(F.array(*[F.lit(split.get(i, 0)) for i in range(lists)]), F.col("list"))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
-    """The ``k`` nearest rows of every query row, by inner product.
-
-    ``vectors`` has vec_id and embedding. Gives query_id, rank from 1, vec_id
-    and score (the inner product in double precision), ties to the smaller
-    vec_id; a row is never its own neighbour. Rows whose vector is not usable
-    (see :func:`usable`) take no part; of query rows with the same id, the one
-    with the smallest vector asks; an empty table gives an empty result.
-    """
-    spark = vectors.sparkSession
-    rows = vectors.where(usable(F.col("embedding"))).select(
-        "vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    index = fit_index(rows, k)
-    if index is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-
-    @F.pandas_udf("struct<list int, visited array<int>, reach double>")
-    def place(ids: pd.Series, embeddings: pd.Series, queries: pd.Series) -> pd.DataFrame:
-        matrix, asks = _matrix(embeddings), np.flatnonzero(queries)
-        out = pd.DataFrame({"list": index.nearest_lists(index.rotate(matrix), 1)[:, 0],
-                            "visited": None, "reach": np.nan})
-        if len(asks):
-            rotated = index.rotate(matrix[asks], as_query=True)
-            visited = np.full(len(out), None, dtype=object)
-            visited[asks] = [*index.nearest_lists(rotated, index.probes)]
-            out["visited"] = visited
-            out.loc[asks, "reach"] = index.reach(rotated, ids.to_numpy()[asks], k)
-        return out
-
-    placed = write_once(rows.withColumn("place", place("vec_id", "embedding", "is_query"))
-                        .select("vec_id", "embedding", "is_query", "place.*"), "placed")
-    asking = placed.where("is_query").groupBy(F.col("vec_id").alias("query_id")).agg(
-        F.min(F.struct("embedding", "visited", "reach")).alias("q"))
-    asked = asking.select("query_id", F.col("q.embedding").alias("query"), "q.reach",
-                          F.explode("q.visited").alias("list"))
+def _search(index: Index, placed: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of ``placed`` for every query (query_id, query, reach,
+    visited) within its reach in the lists it visits."""
+    asked = queries.select("query_id", "query", "reach", F.explode("visited").alias("list"))
     # Long lists, such as those of one vector that many rows repeat, are split,
     # and so are the queries that visit a list; every part meets every other.
     lists = len(index.centroids)
@@ -239,3 +209,49 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
+    """The ``k`` nearest rows of every query row, by inner product.
+
+    ``vectors`` has vec_id and embedding. Gives query_id, rank from 1, vec_id
+    and score (the inner product in double precision), ties to the smaller
+    vec_id; a row is never its own neighbour. Rows whose vector is not usable
+    (see :func:`usable`) take no part; of query rows with the same id, the one
+    with the smallest vector asks; an empty table gives an empty result.
+    """
+    spark = vectors.sparkSession
+    rows = vectors.where(usable(F.col("embedding"))).select(
+        "vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    index = fit_index(rows, k)
+    if index is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+
+    @F.pandas_udf("struct<list int, visited array<int>, reach double>")
+    def place(ids: pd.Series, embeddings: pd.Series, queries: pd.Series) -> pd.DataFrame:
+        matrix, asks = _matrix(embeddings), np.flatnonzero(queries)
+        out = pd.DataFrame({"list": index.nearest_lists(index.rotate(matrix), 1)[:, 0],
+                            "visited": None, "reach": np.nan})
+        if len(asks):
+            rotated = index.rotate(matrix[asks], as_query=True)
+            visited = np.full(len(out), None, dtype=object)
+            visited[asks] = [*index.nearest_lists(rotated, index.probes)]
+            out["visited"] = visited
+            out.loc[asks, "reach"] = index.reach(rotated, ids.to_numpy()[asks], k)
+        return out
+
+    placed = write_once(rows.withColumn("place", place("vec_id", "embedding", "is_query"))
+                        .select("vec_id", "embedding", "is_query", "place.*"), "placed")
+    asking = placed.where("is_query").groupBy(F.col("vec_id").alias("query_id")).agg(
+        F.min(F.struct("embedding", "visited", "reach")).alias("q"))
+    queries = asking.select("query_id", F.col("q.embedding").alias("query"), "q.reach", "q.visited")
+    best = write_once(_search(index, placed, queries, k), "nearest")
+    # The reach counts neighbours of all lists, so the visited ones may hold fewer.
+    full = best.where(F.col("rank") == k).select("query_id")
+    short = write_once(queries.join(full, "query_id", "left_anti"), "short")
+    if short.isEmpty():
+        return best
+    everywhere = F.sequence(F.lit(0), F.lit(len(index.centroids) - 1))
+    again = _search(index, placed, short.withColumn("visited", everywhere).withColumn(
+        "reach", F.lit(float("inf"))), k)
+    return best.join(full, "query_id", "left_semi").select(*best.columns).unionByName(again)

@@ -260,6 +260,21 @@ def test_nearest_vectors_with_repeated_ids_and_one_common_vector(spark, monkeypa
     assert [r.vec_id for r in few.orderBy("rank").collect()] == [1, 2]
 
 
+def test_nearest_vectors_of_clusters_are_never_too_few(spark, monkeypatch):
+    """Some queries have their neighbours in lists that they do not visit."""
+    monkeypatch.setattr(vector_search, "VECTORS_A_LIST", 300)
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((12, 16))
+    vectors = centres[rng.integers(0, 12, 3000)] + 0.6 * rng.standard_normal((3000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, F.col("vec_id") % 3 == 0).toPandas()
+    assert not found.duplicated(["query_id", "rank"]).any()
+    sizes = found.groupby("query_id").size()
+    assert len(sizes) == 1000 and set(sizes) == {20}
+
+
 def test_sample_by_hash_ignores_repeats_and_partitioning(spark):
     rows = spark.range(1000).selectExpr("if(id < 600, 7, id) as id")
     sample = {r.id for r in sampling.sample_by_hash(rows, F.col("id"), 50).collect()}
