@@ -3,7 +3,8 @@
 Texts become templates: numbers, capitalised words and units turn into typed
 placeholders. Documents that share windows of template words with a benchmark
 item are then aligned with it, and a leak is reported where each value of the
-item corresponds to a single value in the document throughout the passage.
+item stays or is replaced by a single other value throughout the passage. Where
+values are replaced inconsistently, the unchanged windows alone decide.
 """
 
 from __future__ import annotations
@@ -85,19 +86,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = template_windows(texts.join(suspects, "doc_id", "left_semi").distinct(), "doc_id")
     item = items.select("item_id", "hash", F.col("at").alias("item_at"),
                         F.col("words").alias("item_words"))
-    slots = F.filter(F.arrays_zip(F.col("item_words").alias("item"), F.col("words").alias("doc")),
-                     lambda s: template_word(s["item"]) != s["item"])
+    changed = F.filter(F.arrays_zip(F.col("item_words").alias("item"), F.col("words").alias("doc")),
+                       lambda s: s["item"] != s["doc"])
     # At one alignment an item's windows bound the rows of a group.
-    aligned = found.join(item, "hash").groupBy(
-        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count_distinct("item_at").alias("windows"),
-        F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-    consistent = F.size("slots") == F.size(F.array_distinct("slots.item"))
+    aligned = found.join(item, "hash").select(
+        "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
+        changed.alias("changed")).groupBy("doc_id", "item_id", "shift").agg(
+        F.size(F.collect_set("item_at")).alias("all"),
+        F.size(F.collect_set(F.when(F.size("changed") == 0, F.col("item_at")))).alias("verbatim"),
+        F.array_distinct(F.flatten(F.collect_set("changed"))).alias("changed"))
+    consistent = F.size("changed") == F.size(F.array_distinct("changed.item"))
+    matching = aligned.withColumn("windows", F.when(consistent, F.col("all")).otherwise(
+        F.col("verbatim")))
     totals = items.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
     enough = F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("total"))
-    unchanged = F.forall("slots", lambda s: s["item"] == s["doc"])
-    return aligned.where(consistent).join(totals, "item_id").where(enough).groupBy(
+    return matching.join(totals, "item_id").where(enough).groupBy(
         "doc_id", "item_id").agg(
         F.max("windows").alias("matching_windows"),
         F.max(F.col("windows") / F.col("total")).alias("item_share"),
-        F.max(unchanged).alias("unchanged"))
+        F.max(F.size("changed") == 0).alias("unchanged"))

@@ -116,6 +116,19 @@ def test_template_leaks(spark, empty):
     assert decontamination.benchmark_leaks(empty, benchmark).count() == 0
 
 
+def test_leaks_with_one_of_two_equal_values_changed(spark):
+    short = "we gave 12 red apples to each child and then 12 more to the old teacher"
+    long = f"{short} who thanked us and put all of them into a large basket near the door"
+    benchmark = spark.createDataFrame([(1, short), (2, long)], "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, short.replace("12", "15", 1)), (2, long.replace("12", "15", 1).replace("12", "16")),
+         (3, short.replace("12", "15", 1).replace("12", "16"))], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.unchanged for r in
+             decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert (1, 1) in found and (2, 2) in found and not any(found.values())
+    assert not any(doc_id == 3 for doc_id, _ in found)
+
+
 def test_conversations_read_back(spark):
     rows = [(1, 0, "user", "<|end|> <\\| <"), (1, 1, "assistant", "|> \\### a <|next|>"),
             (1, 2, "assistant", "again"), (1, 2, "assistant", "again"), (1, 3, None, None),
