@@ -4,7 +4,9 @@ Texts become templates: numbers, capitalised words and units turn into typed
 placeholders. Documents that share windows of template words with a benchmark
 item are then aligned with it, and a leak is reported where each value of the
 item stays or is replaced by a single other value throughout the passage. Where
-values are replaced inconsistently, the unchanged windows alone decide.
+values are replaced inconsistently, the unchanged windows alone decide. Items
+shorter than a window have to appear as a whole and unchanged, since a template
+of so few words is ordinary language.
 """
 
 from __future__ import annotations
@@ -15,10 +17,8 @@ from pyspark.sql import functions as F
 from .storage import write_once
 
 WINDOW = 8
-# Documents are first searched at every fourth word, which still meets every
-# shared run of WINDOW + STRIDE - 1 words.
-STRIDE = 4
-# Windows with fewer ordinary words than this say too little.
+# Windows with fewer ordinary words than this say too little, as do whole items
+# with fewer words of any kind.
 LEAST_WORDS = 3
 # Windows that have to match at one alignment; all of them for shorter items.
 LEAST_WINDOWS = 6
@@ -44,25 +44,40 @@ def template_word(word: Column) -> Column:
             .when(word.isin(*UNITS), UNIT).otherwise(word))
 
 
-def _windows(words: Column, template: Column, stride: int, with_words: bool) -> Column:
-    """Structs of position, hash and, if wanted, words of every window."""
+def _windows(words: Column, template: Column, sizes: list[int], with_words: bool) -> Column:
+    """Structs of position, hash and, if wanted, words of every template window
+    and of every run of words with one of the smaller ``sizes``."""
 
-    def window(at: Column) -> Column:
-        fields = [at.alias("at"), F.xxhash64(F.slice(template, at + 1, WINDOW)).alias("hash")]
-        if with_words:
-            fields.append(F.slice(words, at + 1, WINDOW).alias("words"))
-        return F.struct(*fields)
+    def windows(hashed: Column, size: int) -> Column:
+        def window(at: Column) -> Column:
+            fields = [at.alias("at"), F.xxhash64(F.slice(hashed, at + 1, size)).alias("hash")]
+            if with_words:
+                fields.append(F.slice(words, at + 1, size).alias("words"))
+            return F.struct(*fields)
 
-    last = F.size(template) - WINDOW
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last, F.lit(stride)), window))
+        last = F.size(words) - size
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
 
+    return F.flatten(F.array_compact(F.array(
+        windows(template, WINDOW), *[windows(words, size) for size in sizes])))
 
-def template_windows(texts: DataFrame, key: str, stride: int = 1,
+
+def template_windows(texts: DataFrame, key: str, sizes: list[int],
                      with_words: bool = True) -> DataFrame:
-    """``key`` with position, hash and words of each template window of ``text``."""
+    """``key`` with position, hash and words of each window of ``text``."""
     words = texts.select(key, words_of(F.col("text")).alias("w"))
     both = words.select(key, "w", F.transform("w", template_word).alias("t"))
-    return both.select(key, F.inline(_windows(F.col("w"), F.col("t"), stride, with_words)))
+    return both.select(key, F.inline(_windows(F.col("w"), F.col("t"), sizes, with_words)))
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows of all items that say enough; a short item is one window."""
+    texts = benchmark.where("item_id is not null").select("item_id", "text").distinct()
+    ordinary = F.size(F.filter("words", lambda w: template_word(w) == w))
+    words = texts.select("item_id", words_of(F.col("text")).alias("words"))
+    whole = words.where(F.size("words").between(LEAST_WORDS, WINDOW - 1)).select(
+        "item_id", F.lit(0).alias("at"), F.xxhash64("words").alias("hash"), "words")
+    return template_windows(texts, "item_id", []).where(ordinary >= LEAST_WORDS).unionByName(whole)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -70,20 +85,21 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the item, with the number of matching windows, their share of the item's,
     and whether all numbers and names are unchanged.
 
-    One row per pair. NULL and short texts (under eight words) match nothing;
+    One row per pair. NULL and items of one or two words match nothing;
     repeated rows count once; an empty table gives an empty result.
     """
-    ordinary = F.size(F.filter("words", lambda w: template_word(w) == w))
-    items = write_once(template_windows(benchmark.where("item_id is not null").select(
-        "item_id", "text").distinct(), "item_id").where(ordinary >= LEAST_WORDS), "items")
+    items = write_once(_item_windows(benchmark), "items")
+    size = F.size("words")
+    sizes = sorted(r[0] for r in items.where(size < WINDOW).select(size).distinct().collect())
     hashes = items.select("hash").distinct()
     if items.count() <= BROADCAST_ROWS:
         hashes = F.broadcast(hashes)
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    searched = template_windows(texts, "doc_id", STRIDE, with_words=False)
+    searched = template_windows(texts, "doc_id", sizes, with_words=False)
     suspects = write_once(searched.join(hashes, "hash", "left_semi").select("doc_id").distinct(),
                           "suspects")
-    found = template_windows(texts.join(suspects, "doc_id", "left_semi").distinct(), "doc_id")
+    found = template_windows(texts.join(suspects, "doc_id", "left_semi").distinct(), "doc_id",
+                             sizes)
     item = items.select("item_id", "hash", F.col("at").alias("item_at"),
                         F.col("words").alias("item_words"))
     changed = F.filter(F.arrays_zip(F.col("item_words").alias("item"), F.col("words").alias("doc")),

@@ -129,6 +129,19 @@ def test_leaks_with_one_of_two_equal_values_changed(spark):
     assert not any(doc_id == 3 for doc_id, _ in found)
 
 
+def test_leaks_of_short_items_are_found_at_every_position(spark):
+    items = ["which river flows through most of the old towns", "which river flows through most of them",
+             "how many legs has a spider", "Who wrote Hamlet", "4 + 4"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(10 * before + i, f"{'so ' * before}{item}{' and' * 9}")
+         for before in range(5) for i, item in enumerate(items)]
+        + [(90, "how many legs has a"), (91, "Who wrote Faust"), (92, items[2])],
+        "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(10 * before + i, i) for before in range(5) for i in range(4)} | {(92, 2)}
+
+
 def test_conversations_read_back(spark):
     rows = [(1, 0, "user", "<|end|> <\\| <"), (1, 1, "assistant", "|> \\### a <|next|>"),
             (1, 2, "assistant", "again"), (1, 2, "assistant", "again"), (1, 3, None, None),
