@@ -6,7 +6,8 @@ position and would silently swap such columns, so drops are first grouped by
 their header line and each group is read with its own column positions.
 
 Cells in ``NULL_TOKENS`` become NULL; measures are read through a decimal so
-``3.0`` counts as 3. Quoted values may span lines, so one drop is read by one
+``3.0`` counts as 3, and a fraction such as ``3.5`` stops the read with an error,
+since sums would silently lose it. Quoted values may span lines, so one drop is read by one
 task. ``loaded_at`` is the file's modification time. Repeated rows stay.
 """
 
@@ -36,7 +37,9 @@ def _typed(cell: Column, dtype: T.DataType) -> Column:
         return cell
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         dec = cell.try_cast("decimal(38,6)")
-        whole = F.when(dec == F.floor(dec), dec)
+        fraction = F.raise_error(F.concat(F.lit("not a whole number: "), cell, F.lit(" in "),
+                                          F.col("_metadata.file_path")))
+        whole = F.when(dec != F.floor(dec), fraction.cast("decimal(38,6)")).otherwise(dec)
         return whole.try_cast(dtype)
     return cell.try_cast(dtype)
 

@@ -82,6 +82,14 @@ def test_csv_drops_bind_values_by_header(spark):
     assert a1.source_file.endswith("shard00.csv")
 
 
+def test_csv_drops_with_a_fraction_are_rejected(spark):
+    folder = tempfile.mkdtemp(prefix="fraction-")
+    with open(os.path.join(folder, "enrolment_drop_a.csv"), "w") as f:
+        f.write("state,date,age_0_5\nAlpha,01-03-2025,3.0\nAlpha,01-03-2025,3.5\n")
+    with pytest.raises(Exception, match="not a whole number: 3.5 in .*enrolment_drop_a.csv"):
+        read_drops(spark, folder, ENROLMENT).collect()
+
+
 def test_csv_drops_missing_folder(spark):
     folder = tempfile.mkdtemp(prefix="nodrops-")
     assert read_drops(spark, folder, ENROLMENT).count() == 0
