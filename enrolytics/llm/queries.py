@@ -2,7 +2,7 @@
 
 Each function takes (spark, tables_dir) and reads whole tables: documents
 (doc_id, text), labels (doc_id, quality and toxic, 0 or 1), benchmark (item_id,
-text), pages (page_id, url) and embeddings (vec_id, embedding).
+text), pages (page_id, url) and embeddings (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontamination, host_reputation, near_duplicates, packing, repeated_text,
-               secret_scan, tokenization, toxicity, vector_search)
+from . import (decontamination, host_reputation, license_scan, near_duplicates, packing,
+               repeated_text, resampling, secret_scan, tokenization, toxicity, vector_codes,
+               vector_search)
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
              ("allow", "org/fr/"))
@@ -73,3 +74,22 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passwords, keys and random-looking strings in every document."""
     return secret_scan.scan_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight by single words as in the benchmark texts, and the
+    ranks of the tenth that is drawn."""
+    return resampling.importance_ranks(_table(spark, tables_dir, "documents"),
+                                       _table(spark, tables_dir, "benchmark"))
+
+
+def vector_codes_of_four_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four bytes, with what that loses."""
+    return vector_codes.codes_with_label_errors(
+        *vector_codes.compress(_table(spark, tables_dir, "embeddings")))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.notice_digests(
+        license_scan.license_notices(_table(spark, tables_dir, "documents")))
