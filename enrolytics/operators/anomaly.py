@@ -9,16 +9,13 @@
   by one ``applyInPandas`` call into flat node arrays. Splits pick a random
   non-constant feature and a uniform cut; depth is limited to
   ``ceil(log2(m))``. The generator is seeded from (seed, tree).
-* Scoring: the forest of a group has at most ``trees * (2 * max_samples - 1)``
-  nodes. When the measured total stays under a limit it is broadcast once
-  and rows are scored in Arrow batches by vectorised NumPy walks
-  (``mapInPandas``); above the limit each group's forest is joined to its
-  rows and walked with Spark higher-order functions in the JVM.
+* Scoring: a group's forest has at most ``trees * (2 * max_samples - 1)``
+  nodes. It is broadcast in slices of trees, each below a measured number of
+  nodes, and rows add up their path lengths slice by slice in Arrow batches,
+  so rows stay spread by key however many of them a group holds.
 * Labels: the score is ``2^(-mean path / c(m))``; rows strictly above the
-  group's interpolated ``1 - contamination`` percentile are outliers (-1),
-  never more than ``floor(contamination * n)`` of them: the cut is raised to
-  the next score where interpolation would admit one row too many. Both
-  statistics come from a distributed sort, so a group's scores are never
+  group's interpolated ``1 - contamination`` percentile are outliers (-1).
+  The percentile comes from a distributed sort, so a group's scores are never
   gathered in one task.
 """
 
@@ -31,7 +28,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,22 +40,13 @@ from .stats import interpolated_percentile, sorted_with_positions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EULER_GAMMA = 0.5772156649
-# Forests with more nodes than this (over all groups) are joined by group key
-# instead of being broadcast to every task.
-BROADCAST_NODE_LIMIT = 1_000_000
+# Nodes (over all groups) sent to every task at once.
+SLICE_NODES = 1_000_000
 # Cut tables (one row per group) with at most this many groups are broadcast
 # to the scored rows; larger ones are joined by group key.
 BROADCAST_GROUP_LIMIT = 1_000_000
 
 
-def average_path_length(n: Column) -> Column:
-    """c(n): mean path length of an unsuccessful search in a binary tree."""
-    nd = n.cast("double")
-    return (F.when(n > 2, F.lit(2.0) * (F.log(nd - 1) + F.lit(EULER_GAMMA))
-                   - F.lit(2.0) * (nd - 1) / nd)
-            .when(n == 2, F.lit(1.0)).otherwise(F.lit(0.0)))
-
-
 def _grow_tree(X: np.ndarray, rng: np.random.Generator, depth_limit: int) -> dict:
     """Grow one isolation tree; nodes are numbered in creation order."""
     feature, threshold, left, right, depth, size = [], [], [], [], [], []
@@ -148,17 +136,6 @@ def _parallelism(df: DataFrame) -> int:
     return max(2 * df.sparkSession.sparkContext.defaultParallelism, 2)
 
 
-def _path_length(t: Column, x: Column, max_depth: int) -> Column:
-    """Depth of the leaf reached by ``x`` plus c(leaf size)."""
-    def step(node, _):
-        f = t["feature"][node]
-        go = F.when(x[f] <= t["threshold"][node], t["left"][node]).otherwise(t["right"][node])
-        return F.when(f < 0, node).otherwise(go)
-
-    leaf = F.aggregate(F.sequence(F.lit(1), F.lit(max_depth)), F.lit(0), step)
-    return t["depth"][leaf].cast("double") + average_path_length(t["size"][leaf])
-
-
 def _padded_forest(rows) -> tuple[int, dict]:
     """Group key -> (m, arrays of shape trees x nodes) for vectorised walks."""
     forests = {}
@@ -191,8 +168,8 @@ def _c(n: np.ndarray) -> np.ndarray:
     return out
 
 
-def _score_numpy(X: np.ndarray, m: int, f: dict, max_depth: int) -> np.ndarray:
-    """Mean-path anomaly scores of rows ``X`` in one padded forest."""
+def _paths(X: np.ndarray, f: dict, max_depth: int) -> np.ndarray:
+    """Path lengths of rows ``X``, summed over the trees of a padded forest."""
     n_rows, n_trees = X.shape[0], f["feature"].shape[0]
     tree_idx = np.broadcast_to(np.arange(n_trees), (n_rows, n_trees))
     node = np.zeros((n_rows, n_trees), dtype=np.int64)
@@ -204,17 +181,13 @@ def _score_numpy(X: np.ndarray, m: int, f: dict, max_depth: int) -> np.ndarray:
         go_left = value <= f["threshold"][tree_idx, node]
         nxt = np.where(go_left, f["left"][tree_idx, node], f["right"][tree_idx, node])
         node = np.where(inner, nxt, node)
-    path = f["depth"][tree_idx, node] + _c(f["size"][tree_idx, node])
-    cm = float(_c(np.array([m]))[0])
-    if cm <= 0:
-        return np.full(n_rows, 0.5)
-    return np.power(2.0, -path.mean(axis=1) / cm)
+    return (f["depth"][tree_idx, node] + _c(f["size"][tree_idx, node])).sum(axis=1)
 
 
-def _score_in_python(df: DataFrame, forest_trees: DataFrame, by: list[str], key: str,
-                     features: list[str], max_depth: int) -> DataFrame:
-    """Score with the whole forest shipped once to every executor."""
-    spark = df.sparkSession
+def _add_paths(df: DataFrame, forest_trees: DataFrame, by: list[str], features: list[str],
+               max_depth: int) -> DataFrame:
+    """``df`` with ``_path`` grown by the path lengths in ``forest_trees``, which are
+    sent whole to every executor, and ``_c``, the length that scales them."""
     grouped = forest_trees.groupBy(*by).agg(
         F.first("m").alias("m"),
         F.sort_array(F.collect_list(
@@ -222,41 +195,24 @@ def _score_in_python(df: DataFrame, forest_trees: DataFrame, by: list[str], key:
         .alias("trees")).collect()
     rows = [(tuple(r[b] for b in by), r["m"], [t.asDict() for t in r["trees"]])
             for r in grouped]
-    shared = spark.sparkContext.broadcast(_padded_forest(rows))
-    schema = T.StructType(df.schema.fields + [T.StructField("score", T.DoubleType())])
+    shared = df.sparkSession.sparkContext.broadcast(_padded_forest(rows))
 
-    def score(batches):
+    def add(batches):
         forests = shared.value
         for pdf in batches:
             X = pdf[features].astype(float).fillna(0.0).to_numpy()
-            out = np.full(len(pdf), np.nan)
+            path, scale = pdf["_path"].to_numpy(copy=True), pdf["_c"].to_numpy(copy=True)
             keys = list(zip(*[pdf[b] for b in by]))
             groups = pd.Series(range(len(pdf))).groupby(pd.Series(keys, dtype=object))
             for key, idx in groups:
                 if key in forests:
                     m, f = forests[key]
                     pos = idx.to_numpy()
-                    out[pos] = _score_numpy(X[pos], m, f, max_depth)
-            yield pdf.assign(score=out)
+                    path[pos] += _paths(X[pos], f, max_depth)
+                    scale[pos] = _c(np.array([m]))[0]
+            yield pdf.assign(_path=path, _c=scale)
 
-    # Partition by row key, not group: a group may hold most of the rows.
-    return df.repartition(_parallelism(df), key).mapInPandas(score, schema)
-
-
-def _score_in_jvm(df: DataFrame, forest_trees: DataFrame, by: list[str],
-                  features: list[str], max_depth: int) -> DataFrame:
-    """Score by joining each group's forest to its rows; no driver round trip."""
-    forest = forest_trees.groupBy(*by).agg(
-        F.first("m").alias("_m"),
-        F.sort_array(F.collect_list(
-            F.struct("tree", "feature", "threshold", "left", "right", "depth", "size")))
-        .alias("_trees"))
-    x = F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features])
-    mean_path = F.aggregate(F.col("_trees"), F.lit(0.0),
-                            lambda acc, t: acc + _path_length(t, x, max_depth)) / F.size("_trees")
-    cm = average_path_length(F.col("_m"))
-    score = F.when(cm > 0, F.pow(F.lit(2.0), -mean_path / cm)).otherwise(F.lit(0.5))
-    return df.join(forest, by, "left").withColumn("score", score).drop("_trees", "_m")
+    return df.mapInPandas(add, df.schema)
 
 
 def isolation_forest(df: DataFrame, key: str, features: Sequence[str], by: Sequence[str] = (),
@@ -279,26 +235,24 @@ def isolation_forest(df: DataFrame, key: str, features: Sequence[str], by: Seque
     df = materialize(df)
     forest_trees = materialize(fit_forest(df, key, features, by, trees, max_samples, seed))
     max_depth = int(math.ceil(math.log2(max_samples)))
-    # The forest's size is bounded by trees * (2 * max_samples - 1) nodes per
-    # group; it is measured before it is shipped whole to the executors.
+    # The forest's size is measured before any of it is shipped to the executors.
     sizes = forest_trees.agg(F.sum(F.size("feature")).alias("nodes"),
                              F.count(F.lit(1)).alias("trees")).first()
     nodes, groups = sizes["nodes"] or 0, (sizes["trees"] or 0) // trees
-    if nodes <= BROADCAST_NODE_LIMIT:
-        scored = _score_in_python(df, forest_trees, by, key, features, max_depth)
-    else:
-        scored = _score_in_jvm(df, forest_trees, by, features, max_depth)
+    slices = min(trees, max(1, math.ceil(nodes / SLICE_NODES)))
+    # Partition by row key, not group: a group may hold most of the rows.
+    scored = df.repartition(_parallelism(df), key).withColumns(
+        {"_path": F.lit(0.0), "_c": F.lit(0.0)})
+    for i in range(slices):
+        scored = _add_paths(scored, forest_trees.where(F.col("tree") % slices == i), by, features,
+                            max_depth)
+    scored = scored.withColumn("score", F.when(F.col("_c") > 0, F.pow(
+        F.lit(2.0), -F.col("_path") / F.lit(float(trees)) / F.col("_c"))).otherwise(0.5)).drop(
+        "_path", "_c")
     # Scores are sorted and written once: the cut and the labels both read them.
     scored = sorted_with_positions(scored, by, "score")
-    # The interpolated percentile and the (k+1)-th largest score, with
-    # k = floor(contamination * n): cutting at or above the latter flags at
-    # most k rows even where interpolation would admit one more. Both are
-    # exact order statistics found without gathering a group in one task.
-    stats = interpolated_percentile(scored, by, "score", 1.0 - contamination, {
-        "_next": lambda n: n - 1 - F.floor(F.lit(contamination) * n)}, positioned=True,
-        max_groups=groups)
-    cut = stats.select(*by, F.greatest(F.col("percentile"), F.coalesce(
-        F.col("_next"), F.col("percentile"))).alias("_cut"))
+    cut = interpolated_percentile(scored, by, "score", 1.0 - contamination, positioned=True,
+                                  max_groups=groups).select(*by, F.col("percentile").alias("_cut"))
     # One row per group, counted above: broadcast it, so a group holding most
     # of the keys is never gathered by a join on the group key.
     if groups <= BROADCAST_GROUP_LIMIT:

@@ -1,5 +1,5 @@
-"""Isolation forest: planted outliers are found, the flagged share stays at
-the contamination rate, labels do not depend on partitioning, and scores and
+"""Isolation forest: planted outliers are found, labels follow the interpolated
+percentile of the scores, labels do not depend on partitioning, and scores and
 labels equal a brute-force walk of the same trees."""
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def test_labels_do_not_depend_on_partitioning(planted):
 def test_groups_get_their_own_forest(planted):
     out = isolation_forest(planted, "pincode", ["total", "ratio"], by=["g"]).toPandas()
     for _, grp in out.groupby("g"):
-        assert (grp.label == -1).sum() <= 0.05 * len(grp)
+        assert (grp.label == -1).sum() <= math.ceil(0.05 * len(grp))
         assert grp.score.between(0, 1).all()
     assert out.loc[out.pincode == "qnull", "score"].notna().all()
 
@@ -62,7 +62,7 @@ def _c(n: int) -> float:
 
 def _brute_force_labels(rows, trees, contamination=0.05):
     """Walk every row down every fitted tree one node at a time, then cut at
-    the interpolated percentile, capped at floor(contamination * n) rows."""
+    the interpolated percentile."""
     scores = {}
     for key, x in rows.items():
         paths = []
@@ -74,15 +74,14 @@ def _brute_force_labels(rows, trees, contamination=0.05):
             paths.append(t["depth"][node] + _c(t["size"][node]))
         scores[key] = 2.0 ** (-(sum(paths) / len(paths)) / _c(trees[0]["m"]))
     values = np.array(sorted(scores.values()))
-    k = math.floor(contamination * len(values))
-    cut = max(np.percentile(values, 100 * (1 - contamination)), values[::-1][k])
+    cut = np.percentile(values, 100 * (1 - contamination))
     return scores, {key: -1 if s > cut else 1 for key, s in scores.items()}
 
 
-@pytest.mark.parametrize("node_limit", [anomaly.BROADCAST_NODE_LIMIT, 0])
-def test_scores_and_labels_match_a_brute_force_walk(planted, monkeypatch, node_limit):
-    # A limit of 0 sends scoring down the join-and-walk path inside the JVM.
-    monkeypatch.setattr(anomaly, "BROADCAST_NODE_LIMIT", node_limit)
+@pytest.mark.parametrize("slice_nodes", [anomaly.SLICE_NODES, 15_000])
+def test_scores_and_labels_match_a_brute_force_walk(planted, monkeypatch, slice_nodes):
+    # The lower number sends the forest to the executors in several slices.
+    monkeypatch.setattr(anomaly, "SLICE_NODES", slice_nodes)
     out = isolation_forest(planted, "pincode", ["total", "ratio"], by=["g"]).toPandas()
     trees = anomaly.fit_forest(planted, "pincode", ["total", "ratio"], by=["g"]).toPandas()
     for g, grp in out.groupby("g"):

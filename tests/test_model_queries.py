@@ -4,7 +4,9 @@ round trips of the series and features they start from, and their laws hold."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -55,7 +57,8 @@ def test_outlier_labels_keep_the_features_and_the_laws(spark, sf_dir, labels):
     assert ((merged.ratio - merged.ratio_l).abs() < 1e-12).all()
     for _, grp in labels.groupby("feed"):
         out, inl = grp[grp.label == -1], grp[grp.label == 1]
-        assert len(out) <= 0.05 * len(grp)
+        assert len(out) <= math.ceil(0.05 * len(grp))
+        assert ((grp.label == -1) == (grp.score > np.percentile(grp.score, 95))).all()
         assert out.score.min() > inl.score.max()
         assert grp.score.between(0, 1, inclusive="right").all()
 
