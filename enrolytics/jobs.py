@@ -417,6 +417,11 @@ def forecast_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasting.forecast_trend(volume_forecast(spark, tables_dir))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far both forecast models are off on the last 30 days of each feed."""
+    return forecasting.forecast_backtest(daily_volume(spark, tables_dir))
+
+
 # Dashboard: data viewer and chart builder --------------------------------------
 
 def browse_page(spark: SparkSession, tables_dir: str, page: int = 1) -> DataFrame:
