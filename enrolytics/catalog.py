@@ -8,8 +8,8 @@ result is a fitted model (isolation forest, forecast) have no entry.
 from __future__ import annotations
 
 from .plans import (awareness, compliance, daily, distribution, districts, explore, ingest, maintenance, maturity,
-                    monitoring, multivariate, quality, risk, seasonality,
-                    stability)
+                    monitoring, multivariate, places, quality, risk, seasonality, stability, targets,
+                    visits)
 
 REFERENCE_SQL: dict[str, str] = {
     "enrolment_awareness": awareness.ENROLMENT_AWARENESS_SQL,
@@ -65,7 +65,12 @@ REFERENCE_SQL: dict[str, str] = {
     "volume_distribution": distribution.VOLUME_DISTRIBUTION_SQL,
     "district_volume_shape": distribution.DISTRICT_VOLUME_SHAPE_SQL,
     "browse_page": explore.BROWSE_PAGE_SQL,
-    "explore_xy": explore.STATE_INFANT_BARS_SQL,
+    "explore_xy": explore.MEASURE_BARS_SQL,
+    "place_month_volumes": places.PLACE_MONTH_VOLUMES_SQL,
+    "same_day_updates": visits.SAME_DAY_UPDATES_SQL,
+    "centre_monthly_target": targets.CENTRE_MONTHLY_TARGET_SQL,
+    "district_action_list": targets.DISTRICT_ACTION_LIST_SQL,
+    "adult_enrolment_spikes": risk.ADULT_ENROLMENT_SPIKES_SQL,
     "dashboard_monthly_profile": seasonality.DASHBOARD_MONTHLY_PROFILE_SQL,
     "feed_quality": quality.FEED_QUALITY_SQL,
     "dashboard_service_volumes": multivariate.DASHBOARD_SERVICE_VOLUMES_SQL,

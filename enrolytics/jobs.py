@@ -13,13 +13,16 @@ a job writes to a new folder below the shared checkpoint folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (anomalies, awareness, compliance, daily, distribution, districts, forecasting,
                     explore, ingest, maintenance, maturity,
-                    monitoring, multivariate, quality, refresh, risk, seasonality, stability)
-from .plans.delivery import deliver
-from .session import materialize, scratch_path
+                    monitoring, multivariate, places, quality, refresh, reports, risk, seasonality,
+                    stability, targets, visits)
+from .plans.delivery import deliver, write_table
+from .session import materialize, remove_written, scratch_path
 from .sources.feeds import FEEDS, feed_path, read_feed_table
 from .streaming import drops
 
@@ -247,6 +250,26 @@ def state_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multivariate.state_profile(_state_volumes(spark, tables_dir))
 
 
+# All reports at once ---------------------------------------------------------
+
+BASE_REPORTS = (enrolment_awareness, biometric_compliance, district_deviation,
+                maintenance_quadrants, maturity_matrix, monthly_profile, stability_ratio,
+                service_volumes)
+
+
+def all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the eight base reports with all tables derived from them, each to its
+    own folder, and return every value written. Each feed is read once."""
+    out, digests = out_dir or scratch_path(spark, "reports"), scratch_path(spark, "digests")
+    for name, feed in FEEDS.items():
+        write_table(reports.feed_digest(read_feed_table(spark, tables_dir, name), feed),
+                    feed_path(digests, name))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda report: report(spark, digests, out), BASE_REPORTS))
+    remove_written(spark, digests)
+    return reports.written_values(spark, out)
+
+
 # Dashboard: cleaned feeds ----------------------------------------------------
 
 def _clean(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -429,13 +452,41 @@ def browse_page(spark: SparkSession, tables_dir: str, page: int = 1) -> DataFram
     return explore.browse_page(_clean(spark, tables_dir, "enrolment"), FEEDS["enrolment"], page)
 
 
-def explore_xy(spark: SparkSession, tables_dir: str, feed: str = "enrolment", x: str = "state",
-               y: str = "age_0_5", kind: str = "bar") -> DataFrame:
-    """Chart-builder table of a feed's column pair; by default infant enrolments
-    summed per state."""
+def explore_xy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chart builder's bars over states, for every measure of all feeds."""
+    return explore.measure_bars(_clean_all(spark, tables_dir))
+
+
+def chart_data(spark: SparkSession, tables_dir: str, feed: str, x: str, y: str,
+               kind: str) -> DataFrame:
+    """The chart builder's table for one feed's column pair and chart kind."""
     return explore.explore_xy(_clean(spark, tables_dir, feed), x, y, kind)
 
 
+# Places, targets and visits ------------------------------------------------------
+
+def place_month_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.place_month_volumes(_clean_all(spark, tables_dir))
+
+
+def centre_monthly_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return targets.centre_monthly_target(_clean(spark, tables_dir, "biometric"))
+
+
+def district_action_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return targets.district_action_list(_clean(spark, tables_dir, "enrolment"),
+                                        _clean(spark, tables_dir, "biometric"))
+
+
+def same_day_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.same_day_updates(_clean(spark, tables_dir, "biometric"),
+                                   _clean(spark, tables_dir, "demographic"))
+
+
+def adult_enrolment_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.adult_enrolment_spikes(_clean(spark, tables_dir, "enrolment"))
+
+
 # Dashboard: every page at once -------------------------------------------------
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

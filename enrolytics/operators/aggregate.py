@@ -71,6 +71,20 @@ def summary(df: DataFrame, col: str, prefix: str = "", suffix: str = "") -> Data
     )
 
 
+def row_count(df: DataFrame) -> Column:
+    """Feed rows: those of ``df``, or what its column ``reports`` counts where rows
+    stand for several."""
+    return F.sum("reports") if "reports" in df.columns else F.count(F.lit(1))
+
+
+def mean_per_row(df: DataFrame, measure: str) -> Column:
+    """Mean of ``measure`` over the feed rows that have it, see :func:`row_count`."""
+    if "reports" not in df.columns:
+        return F.avg(measure)
+    return F.try_divide(F.sum(measure).cast("double"),
+                        F.sum(F.when(F.col(measure).isNotNull(), F.col("reports"))))
+
+
 def frequency(df: DataFrame, col: str, name: str = "row_count") -> DataFrame:
     """Rows per non-null value."""
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))

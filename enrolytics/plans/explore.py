@@ -6,11 +6,13 @@ that overlap the requested page are refined further.
 
 ``explore_xy`` returns what a chart of one column against another needs:
 raw pairs for line and scatter charts, per-x totals for bars, counts for
-histograms.
+histograms. ``measure_bars`` has the bars of every measure of all feeds.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from ..functions.dates import iso_date
 from ..operators.ranking import asc
 from ..operators.stats import histogram
 from ..session import materialize
-from ..sources.feeds import ENROLMENT, IDENTIFIER_COLUMNS, Feed
+from ..sources.feeds import ENROLMENT, FEEDS, IDENTIFIER_COLUMNS, Feed, measure_columns
 from .sql_common import with_dashboard
 
 PAGE_SIZE = 100
@@ -124,6 +126,18 @@ def explore_xy(clean: DataFrame, x: str, y: str, kind: str, bins: int = 15) -> D
     return clean.groupBy(x).agg(F.count(F.lit(1)).alias("count"))
 
 
+def measure_bars(clean: dict[str, DataFrame], x: str = "state") -> DataFrame:
+    """Per feed, measure and value of column ``x``, the measure's total: every bar
+    chart over ``x`` at once, with one reading of each feed."""
+    parts = []
+    for name, df in clean.items():
+        measures = measure_columns(df)
+        sums = df.groupBy(x).agg(*(F.sum(m).alias(m) for m in measures))
+        parts.append(sums.unpivot([x], measures, "measure", "total").select(
+            F.lit(name).alias("feed"), "measure", x, "total"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 BROWSE_PAGE_SQL = with_dashboard("""
 o AS (
   SELECT CAST(row_number() OVER (ORDER BY date ASC NULLS LAST, state ASC NULLS LAST,
@@ -135,7 +149,12 @@ o AS (
   FROM ie)
 SELECT * FROM o WHERE row_number BETWEEN 1 AND 100""")
 
-# The chart builder's default table: infant enrolments summed per state.
-STATE_INFANT_BARS_SQL = with_dashboard("""
-b AS (SELECT state, sum(age_0_5) AS age_0_5 FROM ie GROUP BY state)
-SELECT * FROM b""")
+# Every measure of every feed summed per state.
+MEASURE_BARS_SQL = with_dashboard(",\n".join(
+    f"{view}_bars AS (UNPIVOT (SELECT '{feed}' AS feed, state, "
+    + ", ".join(f"coalesce(CAST(sum({m}) AS BIGINT), -1) AS {m}" for m in FEEDS[feed].measures)
+    + f" FROM {view} GROUP BY state) ON {', '.join(FEEDS[feed].measures)}"
+    " INTO NAME measure VALUE total)"
+    for feed, view in (("enrolment", "ie"), ("biometric", "ib"), ("demographic", "id"))) + """
+SELECT feed, measure, state, nullif(total, -1) AS total
+FROM (FROM ie_bars UNION ALL FROM ib_bars UNION ALL FROM id_bars)""")

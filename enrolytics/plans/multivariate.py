@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.arith import log_volume, pct, row_total
-from ..operators.aggregate import frequency, group_sum, whole_table
+from ..operators.aggregate import frequency, group_sum, row_count, whole_table
 from ..operators.ranking import asc, desc, top_k
 from ..session import materialize
 from ..sources.feeds import BIOMETRIC, DEMOGRAPHIC, ENROLMENT, FEEDS, report_rows
@@ -80,7 +80,7 @@ def deliver_volumes(enrolment: DataFrame, biometric: DataFrame, demographic: Dat
     sums = {}
     for feed, df in ((ENROLMENT, enrolment), (BIOMETRIC, biometric), (DEMOGRAPHIC, demographic)):
         per_state = report_rows(df, feed).where("state is not null").groupBy("state").agg(
-            F.count(F.lit(1)).alias("row_count"), *[F.sum(m).alias(m) for m in feed.measures])
+            row_count(df).alias("row_count"), *[F.sum(m).alias(m) for m in feed.measures])
         sums[feed.name] = materialize(per_state)
     bands = state_volumes(*sums.values(), select_rows=False)
     counts = reduce(DataFrame.unionByName, [

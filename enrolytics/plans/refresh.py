@@ -1,8 +1,9 @@
 """Dashboard refresh: load the three feeds once and build every page's table.
 
-The cleaned feeds are written once to the cluster's shared checkpoint folder;
-every page then reads that copy, so the raw drops are scanned and parsed a
-single time and a lost executor never sends a page back to the raw feeds.
+The cleaned feeds are written once as Parquet to the cluster's shared folder;
+every page then reads the columns it needs from that copy, so the raw drops are
+scanned and parsed a single time and a lost executor never sends a page back to
+the raw feeds. The copy is deleted once all pages are written.
 Tables can be written under an output folder, one new sub-folder per run.
 """
 
@@ -16,14 +17,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize, spread_over_cores
+from ..session import materialize, remove_written, scratch_path, spread_over_cores
 from ..sources.feeds import FEEDS, read_feed_table
 from . import (anomalies, daily, distribution, explore, forecasting, ingest, monitoring,
                multivariate, risk, seasonality)
+from .delivery import write_table
 
 
-def load_clean_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The three cleaned feeds, each written once to the checkpoint folder.
+def load_clean_feeds(spark: SparkSession, tables_dir: str, copy: str) -> dict[str, DataFrame]:
+    """The three cleaned feeds, each written once below the folder ``copy``.
 
     The three loads are independent jobs and are submitted together, so the
     cluster works on all feeds at once. Every page reads the written copy, so
@@ -34,7 +36,7 @@ def load_clean_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
     def load(item):
         name, feed = item
         clean = ingest.clean_feed(read_feed_table(spark, tables_dir, name), feed)
-        return name, materialize(spread_over_cores(clean))
+        return name, write_table(spread_over_cores(clean), f"{copy}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
         return dict(pool.map(load, FEEDS.items()))
@@ -57,7 +59,8 @@ def dashboard_tables(clean: dict[str, DataFrame]) -> dict[tuple[str, str], DataF
         return anomalies.pincode_anomalies(risk_by_feed)
 
     def forecast_pages():
-        forecasts = forecasting.volume_forecast(daily.daily_volume(clean))
+        # Both tables read the forecasts: fit each series once.
+        forecasts = materialize(forecasting.volume_forecast(daily.daily_volume(clean)))
         return {("forecast", "volume_forecast"): forecasts,
                 ("forecast", "forecast_trend"): forecasting.forecast_trend(forecasts)}
 
@@ -98,7 +101,8 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str,
     by the refresh time, and counted from the written copy. Earlier runs are
     left in place.
     """
-    tables = dashboard_tables(load_clean_feeds(spark, tables_dir))
+    copy = scratch_path(spark, "cleaned-feeds")
+    tables = dashboard_tables(load_clean_feeds(spark, tables_dir, copy))
     run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ") + "-" + uuid.uuid4().hex[:8]
 
     def written(item):
@@ -110,6 +114,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str,
     # The page writes are independent jobs; submit a few at a time.
     with ThreadPoolExecutor(max_workers=4) as pool:
         tables = dict(pool.map(written, tables.items()))
+    remove_written(spark, copy)
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(page).alias("page"), F.lit(name).alias("table"), "row_count")
         for (page, name), df in tables.items()]

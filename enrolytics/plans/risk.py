@@ -8,11 +8,12 @@ centre holding a large share of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.arith import ratio_or_zero
+from ..functions.arith import ratio_or_zero, row_total
 from ..operators.aggregate import group_sum
+from ..sources.feeds import FEEDS
 from .sql_common import with_dashboard
 
 COMPLIANCE_GAP = "Compliance Gap (Zero Child Updates)"
@@ -49,6 +50,23 @@ def demographic_pincode_risk(demographic: DataFrame) -> DataFrame:
     return pincode_risk(demographic, "demographic")
 
 
+def adult_enrolment_spikes(enrolment: DataFrame, deviations: float = 2.0) -> DataFrame:
+    """Days on which a pincode enrolled adults only, and more than ``deviations``
+    standard deviations above its own mean over the days with rows.
+
+    Rows collapse to one a pincode and day first, so a pincode's history is
+    bounded by the number of days.
+    """
+    days = group_sum(enrolment, ["pincode", "date"], list(FEEDS["enrolment"].measures))
+    own = Window.partitionBy("pincode")
+    judged = days.select("pincode", "date", F.col("age_18_greater").alias("adults"),
+                         row_total(["age_0_5", "age_5_17"]).alias("minors")).withColumns({
+                             "mean_adults": F.avg("adults").over(own),
+                             "sd_adults": F.stddev_samp("adults").over(own)})
+    spike = F.col("adults") > F.col("mean_adults") + deviations * F.col("sd_adults")
+    return judged.where((F.col("adults") > 0) & (F.col("minors") == 0) & spike).drop("minors")
+
+
 def _risk_sql(view: str, a: str, b: str, top: str, reason: str) -> str:
     return with_dashboard(f"""
 p AS (
@@ -67,3 +85,14 @@ ENROLMENT_PINCODE_RISK_SQL = _risk_sql("ie", "age_0_5", "age_18_greater", "age_1
                                        ADULT_CATCH_UP)
 DEMOGRAPHIC_PINCODE_RISK_SQL = _risk_sql("id", "demo_age_5_17", "demo_age_17_", "demo_age_17_",
                                          ADDRESS_MILL)
+
+ADULT_ENROLMENT_SPIKES_SQL = with_dashboard("""
+d AS (
+  SELECT pincode, date, CAST(coalesce(sum(age_18_greater), 0) AS BIGINT) AS adults,
+         coalesce(sum(age_0_5), 0) + coalesce(sum(age_5_17), 0) AS minors
+  FROM ie WHERE pincode IS NOT NULL GROUP BY pincode, date),
+s AS (
+  SELECT pincode, avg(adults) AS mean_adults, stddev_samp(adults) AS sd_adults
+  FROM d GROUP BY pincode)
+SELECT pincode, date, adults, mean_adults, sd_adults FROM d JOIN s USING (pincode)
+WHERE adults > 0 AND minors = 0 AND adults > mean_adults + 2 * sd_adults""")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions.arith import band
 from ..functions.dates import parse_day_month_year
+from ..operators.aggregate import mean_per_row
 from ..sources.feeds import BIOMETRIC, ENROLMENT, report_rows
 from .sql_common import PARSE_DMY, with_dashboard, with_report
 
@@ -32,9 +33,9 @@ def monthly_means(feed_rows: DataFrame, feed: str, measures: list[str]) -> DataF
     """
     is_date = isinstance(feed_rows.schema["date"].dataType, T.DateType)
     day = F.col("date") if is_date else parse_day_month_year(F.col("date"))
-    dated = feed_rows.select(day.alias("day"), *measures).where(F.col("day").isNotNull())
+    dated = feed_rows.withColumn("day", day).where(F.col("day").isNotNull())
     per_month = dated.groupBy(F.month("day").alias("month_num")).agg(
-        *[F.avg(m).alias(m) for m in measures])
+        *[mean_per_row(dated, m).alias(m) for m in measures])
     long = per_month.unpivot(["month_num"], measures, "measure", "avg_per_record")
     name = F.date_format(F.make_date(F.lit(2000), F.col("month_num"), F.lit(1)), "MMMM")
     return long.select(F.lit(feed).alias("feed"), "measure",

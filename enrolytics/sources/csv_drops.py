@@ -5,43 +5,38 @@ names with blanks or lack a column. A plain multi-file CSV read binds by
 position and would silently swap such columns, so drops are first grouped by
 their header line and each group is read with its own column positions.
 
-Cells in ``NULL_TOKENS`` become NULL; measures are read through a decimal so
-``3.0`` counts as 3, and a fraction such as ``3.5`` stops the read with an error,
-since sums would silently lose it. Quoted values may span lines, so one drop is read by one
-task. ``loaded_at`` is the file's modification time. Repeated rows stay.
+Text is kept whole, with outer blanks, commas, quotes and line breaks; only an
+empty cell is NULL. Numbers may be written as ``3`` or ``3.0``, and the texts in
+``NO_NUMBER`` mean none; anything else, such as ``3.5``, stops the read with an
+error, since sums would silently lose it. Quoted values may span lines, so one
+drop is read by one task; lines may end with either kind of break. ``loaded_at`` is the file's modification time.
+Repeated rows stay.
 """
 
 from __future__ import annotations
 
 import csv
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .feeds import COLUMN_TYPES, FEEDS, Feed, feed_path, feed_schema
 
-# Cell texts that mean "no value", as the CSV reader of the original reports
-# treats them.
-NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "n/a", "<NA>")
-
-
-def _cell(raw: Column) -> Column:
-    return F.when(F.trim(raw).isin(*NULL_TOKENS), F.lit(None)).otherwise(raw)
+# Cells of a numeric column that mean "no value".
+NO_NUMBER = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "n/a", "<NA>")
 
 
 def _typed(cell: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
-        return cell
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        dec = cell.try_cast("decimal(38,6)")
-        fraction = F.raise_error(F.concat(F.lit("not a whole number: "), cell, F.lit(" in "),
-                                          F.col("_metadata.file_path")))
-        whole = F.when(dec != F.floor(dec), fraction.cast("decimal(38,6)")).otherwise(dec)
-        return whole.try_cast(dtype)
-    return cell.try_cast(dtype)
+        return F.nullif(cell, F.lit(""))
+    number = cell.try_cast("decimal(38,6)")
+    wrong = F.raise_error(F.concat(F.lit("not a whole number: "), cell, F.lit(" in "),
+                                   F.col("_metadata.file_path"))).cast(dtype)
+    return (F.when(F.trim(cell).isin(*NO_NUMBER), F.lit(None).cast(dtype))
+            .when(number == F.floor(number), number.try_cast(dtype)).when(cell.isNotNull(), wrong))
 
 
 def read_drops(spark: SparkSession, folder: str, feed: Feed, word: str | None = None,
@@ -49,7 +44,8 @@ def read_drops(spark: SparkSession, folder: str, feed: Feed, word: str | None =
     """Rows of every ``*<word>*.csv`` file under ``folder`` (recursively).
 
     ``on_missing`` decides what a folder without matching files gives:
-    ``"empty"`` (a typed empty table) or ``"error"``.
+    ``"empty"`` (a typed empty table) or ``"error"``. A folder that does not
+    exist is always an error.
     """
     word = word or feed.file_words[0]
     found = _files_by_header(spark, folder, f"*{word}*.csv")
@@ -71,18 +67,15 @@ def land_drops(spark: SparkSession, folder: str, tables_dir: str) -> None:
 def _files_by_header(spark: SparkSession, folder: str, pattern: str) -> dict[str, list[str]]:
     """Drops under ``folder`` by their header line. Only file names and distinct
     headers reach the driver."""
-    try:
-        lines = (spark.read.option("pathGlobFilter", pattern)
-                 .option("recursiveFileLookup", "true").text(folder)
-                 .where(F.col("_metadata.file_block_start") == 0)
-                 .select("value", F.col("_metadata.file_path").alias("file"),
-                         F.monotonically_increasing_id().alias("at")))
-        # Lines of a file's first block keep their order within one scan.
-        headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
-        rows = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-        return {row["header"]: row["files"] for row in rows.orderBy("header").collect()}
-    except AnalysisException:
-        return {}
+    lines = (spark.read.option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").text(folder, lineSep="\n")
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.monotonically_increasing_id().alias("at")))
+    # Lines of a file's first block keep their order within one scan.
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    rows = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return {row["header"]: row["files"] for row in rows.orderBy("header").collect()}
 
 
 def _read_files(spark: SparkSession, files: list[str], header: str, feed: Feed) -> DataFrame:
@@ -93,8 +86,9 @@ def _read_files(spark: SparkSession, files: list[str], header: str, feed: Feed)
     """
     names = [name.strip() for name in next(csv.reader([header.lstrip("\ufeff")]))]
     positions = ", ".join(f"c{i} STRING" for i in range(len(names)))
+    last = len(names) - 1 if header.endswith("\r") else None  # of lines that end with \r\n
     rows = spark.read.schema(positions).options(
-        header=True, multiLine=True, escape='"').csv(files)
+        header=True, multiLine=True, escape='"', lineSep="\n").csv(files)
     out = []
     for field in feed_schema(feed).fields:
         if field.name == "source_file":
@@ -102,7 +96,10 @@ def _read_files(spark: SparkSession, files: list[str], header: str, feed: Feed)
         elif field.name == "loaded_at":
             cell = F.col("_metadata.file_modification_time")
         elif field.name in names:
-            cell = _typed(_cell(F.col(f"c{names.index(field.name)}")), COLUMN_TYPES[field.name])
+            at = names.index(field.name)
+            text = F.col(f"c{at}")
+            cell = _typed(F.regexp_replace(text, r"\r\z", "") if at == last else text,
+                          COLUMN_TYPES[field.name])
         else:
             cell = F.lit(None).cast(field.dataType)
         out.append(cell.alias(field.name))
@@ -110,13 +107,10 @@ def _read_files(spark: SparkSession, files: list[str], header: str, feed: Feed)
 
 
 def read_first_spelling(spark: SparkSession, folder: str, feed: Feed,
-                        usable=None) -> DataFrame:
-    """Drops of the feed's first file-name spelling; the next spelling is read
-    only when the first yields no usable row (``usable`` filters rows, e.g.
-    to dated ones)."""
+                        usable: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``usable`` keeps of the drops with the feed's first file-name
+    spelling; the next spelling is read only when nothing is left."""
     for word in feed.file_words:
-        df = read_drops(spark, folder, feed, word)
-        check = usable(df) if usable is not None else df
-        if not check.isEmpty():
-            return df
-    return df
+        kept = usable(read_drops(spark, folder, feed, word))
+        if word == feed.file_words[-1] or not kept.isEmpty():
+            return kept

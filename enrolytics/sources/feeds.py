@@ -15,6 +15,7 @@ came from. Two readings exist:
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,10 @@ DEMOGRAPHIC = Feed("demographic", "demographic_feed",
 
 FEEDS: dict[str, Feed] = {f.name: f for f in (ENROLMENT, BIOMETRIC, DEMOGRAPHIC)}
 
+# What a row of any feed reports, in the order of the joint activity table.
+LINE_COLUMNS = ("date", "state", "district", "pincode",
+                *(m for f in FEEDS.values() for m in f.measures), "operator_id", "station_id")
+
 # Numeric columns that identify a place, an operator or a calendar part and
 # must never be summed as volume.
 IDENTIFIER_COLUMNS = ("pincode", "state_code", "district_code", "sub_district_code",
@@ -149,10 +154,13 @@ def measure_columns(df: DataFrame, exclude: tuple[str, ...] = IDENTIFIER_COLUMNS
             if isinstance(f.dataType, T.NumericType) and not excluded(f.name)]
 
 
-def union_shards(frames: list[DataFrame]) -> DataFrame:
-    """UNION ALL by column name; a column missing from a shard is NULL there
-    and repeated rows stay."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+def activity_lines(clean: dict[str, DataFrame], extra: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of all feeds in one table: ``feed``, then ``LINE_COLUMNS``, NULL
+    where a feed lacks a column, then the columns named in ``extra``. Repeated
+    rows stay."""
+    parts = []
+    for name, df in clean.items():
+        parts.append(df.select(F.lit(name).alias("feed"), *(
+            F.col(c) if c in df.columns else F.lit(None).cast(COLUMN_TYPES[c]).alias(c)
+            for c in LINE_COLUMNS), *extra))
+    return reduce(DataFrame.unionByName, parts)

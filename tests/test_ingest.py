@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import shutil
 import tempfile
@@ -9,10 +10,12 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.errors import AnalysisException
+
 from enrolytics import jobs
-from enrolytics.plans.ingest import clean_feed
+from enrolytics.plans.ingest import clean_feed, load_csv_drops
 from enrolytics.sources.csv_drops import land_drops, read_drops
-from enrolytics.sources.feeds import BIOMETRIC, ENROLMENT, feed_schema, read_feed_table
+from enrolytics.sources.feeds import BIOMETRIC, ENROLMENT, LINE_COLUMNS, feed_schema, read_feed_table
 from enrolytics.streaming.drops import ingest, read_cleaned
 
 
@@ -92,11 +95,52 @@ def test_csv_drops_with_a_fraction_are_rejected(spark):
 
 def test_csv_drops_missing_folder(spark):
     folder = tempfile.mkdtemp(prefix="nodrops-")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_drops(spark, folder + "/mistyped", ENROLMENT)
     assert read_drops(spark, folder, ENROLMENT).count() == 0
     with pytest.raises(FileNotFoundError):
         read_drops(spark, folder, ENROLMENT, on_missing="error")
 
 
+ODD_TEXTS = ["NA", "None", "  ", " lead", "trail ", "a,b", 'say "x"', "line\nbreak", "cr\rx",
+             "back\\slash", "#c", "", "\u00e9"]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_loaded_drops_keep_text_exactly(spark, tmp_path, line_end):
+    # Made-up drops in dated folders, each with its own column order.
+    orders = {"enrolment/2025/03/enrolment_drop_a": ["date", " state ", "age_0_5", "district"],
+              "enrolment/2025/04/enrolment_drop_b": ["district", "age_0_5", "date", "state"],
+              "enrolment/2025/04/enrollment_drop_c": ["district", "age_0_5", "date", "state"],
+              "biometric/2024/01/biometric_drop_a": [" station_id", "pincode", "date", "state "]}
+    for name, header in orders.items():
+        path = tmp_path / "drops" / f"{name}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with open(path, "w", newline="") as f:
+            lines = csv.writer(f, lineterminator=line_end)
+            lines.writerow(header)
+            for i, text in enumerate(ODD_TEXTS):
+                cells = {"date": "1-3-2025", "age_0_5": i, "station_id": f"{i}.0"}
+                lines.writerow([cells.get(c.strip(), text) for c in header])
+            lines.writerow([{"date": "31-02-2025"}.get(c.strip(), "1") for c in header])
+    loaded = load_csv_drops(spark, str(tmp_path / "drops"), str(tmp_path / "activity"))
+    assert loaded.columns == ["feed", *LINE_COLUMNS]
+    rows = loaded.collect()
+    texts = [t or None for t in ODD_TEXTS]
+    enrolled = sorted((r for r in rows if r.feed == "enrolment"), key=lambda r: r.age_0_5)
+    assert [(r.state, r.district) for r in enrolled] == [(t, t) for t in texts for _ in range(2)]
+    updated = sorted((r for r in rows if r.feed == "biometric"), key=lambda r: r.station_id)
+    assert [(r.state, r.pincode, r.age_0_5) for r in updated] == [(t, t, None) for t in texts]
+    assert len(rows) == len(enrolled) + len(updated)
+
+
+def test_second_spelling_counts_only_without_dated_rows(spark, tmp_path):
+    for name, day in (("enrolment_drop_a", "31-02-2025"), ("enrollment_drop_b", "1-3-2025")):
+        (tmp_path / f"{name}.csv").write_text(f"date,state,age_0_5\n{day},S,4\n")
+    row, = load_csv_drops(spark, str(tmp_path), str(tmp_path / "activity")).collect()
+    assert (row.feed, row.date.day, row.age_0_5) == ("enrolment", 1, 4)
+
+
 def test_csv_drops_with_many_repeated_and_blank_columns(spark):
     # A made-up drop in a dated folder: 70 extra columns, blank and repeated
     # names, and a quoted state name with a comma and a line break.

@@ -48,8 +48,8 @@ def _rows(df):
     return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
 
 
-def test_pages_equal_the_jobs_that_compute_them_alone(spark, odd_dir):
-    tables = dashboard_tables(load_clean_feeds(spark, odd_dir))
+def test_pages_equal_the_jobs_that_compute_them_alone(spark, odd_dir, tmp_path):
+    tables = dashboard_tables(load_clean_feeds(spark, odd_dir, str(tmp_path / "copy")))
     assert set(SAME_AS_JOB) <= set(tables)
     for page, job in SAME_AS_JOB.items():
         alone = getattr(jobs, job)(spark, odd_dir)

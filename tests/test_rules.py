@@ -164,18 +164,20 @@ def test_date_rules(spark):
     assert [r.b for r in got] == [day] * 4 + [None] * 6
 
 
-def test_measure_columns_and_shard_union(spark):
-    from enrolytics.sources.feeds import measure_columns, union_shards
+def test_measure_columns_and_lines_of_all_feeds(spark):
+    from enrolytics.sources.feeds import LINE_COLUMNS, activity_lines, measure_columns
 
     a = spark.createDataFrame([(1, 2, 3, "x")], "age_0_5 long, Pincode_Num long, "
                                                 "State_Code int, state string")
     assert measure_columns(a) == ["age_0_5", "Pincode_Num"]
     assert measure_columns(a, ("pincode",), match="contains") == ["age_0_5", "State_Code"]
-    b = spark.createDataFrame([("y", 4)], "state string, age_0_5 long")
-    u = union_shards([a, b, b])
-    assert u.count() == 3
-    assert sorted(r.age_0_5 for r in u.collect()) == [1, 4, 4]
-    assert u.where("state = 'y'").first().State_Code is None
+    clean = {"enrolment": feed(spark, ENROLMENT, [enrol("S", "D", 1, 2, 3)] * 2),
+             "biometric": feed(spark, BIOMETRIC, [{"state": "S", "bio_age_17_": 4, "station_id": 9}])}
+    lines = activity_lines(clean)
+    assert lines.columns == ["feed", *LINE_COLUMNS]
+    rows = sorted(lines.collect(), key=lambda r: r.feed)
+    assert (rows[0].bio_age_17_, rows[0].station_id, rows[0].age_0_5) == (4, 9, None)
+    assert rows[1] == rows[2] and rows[1].age_18_greater == 3 and rows[1].operator_id is None
 
 
 @pytest.mark.parametrize("max_groups", [None, 100])
