@@ -57,39 +57,53 @@ def template_word(token: Column) -> Column:
             .when(token.isin(*UNITS), F.lit(UNIT_SLOT)).otherwise(F.xxhash64(token)))
 
 
-def _windows(sizes: list[int], with_words: bool) -> Column:
-    """Position, hash and, if wanted, words of every template window of the tokens
-    ``w``, of every run of words with one of the smaller ``sizes``, and of the
-    whole text where it is too short for either."""
+def _windows(sizes: list[int], fields: tuple[str, ...]) -> Column:
+    """The ``fields`` of every template window of the tokens ``w``, of every run of words
+    with one of the smaller ``sizes``, and of the whole text where it is too short
+    for either; structs if there are several. ``coarse`` is the hash of the template and
+    ``hash`` that of the words where the template says too little."""
+
+    def struct(at: Column, coarse: Column, fine: Column, words: Column) -> Column:
+        values = {"at": at, "coarse": coarse, "hash": fine, "words": words}
+        if len(fields) == 1:
+            return values[fields[0]]
+        return F.struct(*(values[f].alias(f) for f in fields))
 
     def window(at: Column, size: int) -> Column:
-        exact = F.xxhash64(F.slice("v", at + 1, size))
+        exact, words = F.xxhash64(F.slice("v", at + 1, size)), F.slice("w", at + 1, size)
+        if size < WINDOW:
+            return struct(at, exact, exact, words)
         template = F.slice("t", at + 1, size)
         ordinary = template
         for slot in (NUMBER_SLOT, NAME_SLOT, UNIT_SLOT):
             ordinary = F.array_remove(ordinary, slot)
-        value = exact if size < WINDOW else F.when(
-            F.size(ordinary) >= LEAST_WORDS, F.xxhash64(template)).otherwise(exact)
-        words = [F.slice("w", at + 1, size).alias("words")] if with_words else []
-        return F.struct(at.alias("at"), value.alias("hash"), *words)
+        return struct(at, F.xxhash64(template), F.when(
+            F.size(ordinary) >= LEAST_WORDS, F.xxhash64(template)).otherwise(exact), words)
 
     def windows(size: int) -> Column:
         last = F.size("w") - size
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: window(i, size)))
 
-    whole = F.struct(F.lit(0).alias("at"), F.xxhash64(F.lit("whole"), F.col("v")).alias("hash"),
-                     *([F.col("w").alias("words")] if with_words else []))
-    tiny = F.when(F.size("w").between(1, LEAST_WORDS - 1), F.array(whole))
+    whole = F.xxhash64(F.lit("whole"), F.transform("w", _word_hash))
+    tiny = F.when(F.size("w").between(1, LEAST_WORDS - 1),
+                  F.array(struct(F.lit(0), whole, whole, F.col("w"))))
     return F.flatten(F.array_compact(F.array(tiny, *(windows(s) for s in [WINDOW, *sizes]))))
 
 
+def _word_hash(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
+
+
 def template_windows(texts: DataFrame, keys: list[str], sizes: list[int],
-                     with_words: bool = True) -> DataFrame:
-    """``keys`` with position, hash and words of each window of ``text``."""
+                     *fields: str) -> DataFrame:
+    """``keys`` with the ``fields`` of each window of ``text``: its position ``at``,
+    its hashes ``coarse`` and ``hash``, and its ``words``."""
     tokens = texts.select(*keys, _matches(F.col("text"), TOKEN).alias("w"))
     hashed = tokens.select(*keys, "w", F.transform("w", template_word).alias("t"),
-                           F.transform("w", lambda w: F.xxhash64(F.lower(w))).alias("v"))
-    return hashed.select(*keys, F.inline(_windows(sizes, with_words)))
+                           F.transform("w", _word_hash).alias("v"))
+    windows = _windows(sizes, fields)
+    return hashed.select(*keys, F.inline(windows) if len(fields) > 1 else
+                         F.explode(windows).alias(fields[0]))
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
@@ -108,7 +122,8 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     keys = ["item_id", "lower"]
     short = cases.where(F.col("size").between(LEAST_WORDS, WINDOW - 1))
     sizes = sorted(r[0] for r in short.select("size").distinct().collect())
-    windows = write_once(template_windows(cases, [*keys, "size"], sizes).where(
+    windows = write_once(template_windows(
+        cases, [*keys, "size"], sizes, "at", "coarse", "hash", "words").where(
         F.size("words") == F.least("size", F.lit(WINDOW))).drop("size"), "item_windows")
     templates = windows.where("not lower").groupBy("item_id").agg(
         F.xxhash64(F.sort_array(F.collect_list(F.struct("at", "hash")))).alias("template"))
@@ -123,8 +138,10 @@ def _anchors(items: DataFrame) -> DataFrame:
     the rarest one of an item that has none."""
     rarest = items.groupBy("item_id").agg(F.min_by("hash", F.struct("holders", "hash")).alias("hash"),
                                           F.min("holders").alias("holders"))
-    return items.where("holders = 1").select("hash", "item_id").unionByName(
-        rarest.where("holders > 1").select("hash", "item_id")).distinct()
+    chosen = items.where("holders = 1").select("hash", "item_id").unionByName(
+        rarest.where("holders > 1").select("hash", "item_id"))
+    return items.select("coarse", "hash", "item_id").join(chosen, ["hash", "item_id"],
+                                                          "left_semi").distinct()
 
 
 def _searched_texts(docs: DataFrame) -> DataFrame:
@@ -168,14 +185,19 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = sorted(r[0] for r in items.where(size.between(LEAST_WORDS, WINDOW - 1)).select(
         size).distinct().collect())
     anchors = write_once(_anchors(items), "anchors")
+    hashes = anchors.select("coarse").distinct()
     if anchors.count() <= BROADCAST_ROWS:
-        anchors = F.broadcast(anchors)
-    searched = template_windows(_searched_texts(docs), ["doc_id"], sizes, with_words=False)
-    pairs = write_once(searched.join(anchors, "hash").select("doc_id", "item_id").distinct(), "pairs")
-
-    suspects = docs.select("doc_id", "text").join(pairs.select("doc_id").distinct(), "doc_id",
-                                                  "left_semi").distinct()
-    found = template_windows(_searched_texts(suspects), ["doc_id", "passages"], sizes)
+        anchors, hashes = F.broadcast(anchors), F.broadcast(hashes)
+    # All texts are searched by one cheap hash; what follows reads only the few hits.
+    hits = template_windows(_searched_texts(docs), ["doc_id"], sizes, "coarse").join(
+        hashes, "coarse", "left_semi").select("doc_id").distinct()
+    suspects = write_once(docs.select("doc_id", "text").join(
+        write_once(hits, "hits"), "doc_id", "left_semi").distinct(), "suspects")
+    pairs = write_once(template_windows(_searched_texts(suspects), ["doc_id"], sizes, "hash").join(
+        anchors, "hash").select("doc_id", "item_id").distinct(), "pairs")
+
+    found = template_windows(_searched_texts(suspects), ["doc_id", "passages"], sizes, "at", "hash",
+                             "words")
     item = items.select("item_id", "lower", "hash", "holders", F.col("at").alias("item_at"),
                         F.col("words").alias("item_words"))
     # At one alignment an item's windows bound the rows of a group.
