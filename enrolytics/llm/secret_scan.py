@@ -1,14 +1,25 @@
 """Secrets in texts: fixed patterns, and strings that look randomly drawn.
 
 The fixed patterns find assigned passwords and tokens, access keys and long
-hexadecimal strings. Other long strings are judged by two character Markov
-models, one of random strings and one of ordinary identifiers, by the
-logarithm of their likelihood ratio.
+hexadecimal strings. All other strings of some length, with digits or without,
+are judged by two character Markov models, one of random strings and one of
+ordinary identifiers, by the logarithm of their likelihood ratio alone.
 """
 
 from __future__ import annotations
 
+import argparse
+import http.client
+import http.server
+import logging.handlers
 import re
+import socket
+import ssl
+import tarfile
+import unittest
+import urllib.request
+import xml.dom.minidom
+import xml.sax.handler
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,14 +38,16 @@ KEYWORDS = ("password", "passwd", "secret", "token", "api")
 ASSIGN_CHARS, ACCESS_CHARS, HEX_CHARS = 6, 20, 24
 KINDS = ("assign", "access", "hex", "random")
 
-# Long runs hold every access key, hexadecimal string and candidate for the models.
+# Long runs hold every access key and hexadecimal string; the models judge shorter ones
+# too. In fewer characters, no ratio tells a key from an odd name.
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CODES = np.full(128, -1)
 CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
-# A string with a digit is reported when it is this much likelier as a random one, in all
+# A string is reported when it is this much likelier as a random one, in all
 # and for each of its characters.
 LEAST_RATIO = 20.0
 LEAST_RATIO_A_CHARACTER = 0.5
@@ -65,10 +78,23 @@ def _pairs(text: str) -> np.ndarray:
     return codes[:-1] * len(ALPHABET) + codes[1:]
 
 
+def library_names() -> list[str]:
+    """Names in Python's standard library, and ruled lines, also joined as in paths: ordinary
+    strings with capitals and separators, which prose corpora hardly hold."""
+    names = {c * 40 for c in "+/_=-"}
+    for module in (argparse, http.client, http.server, logging.handlers, socket, ssl, tarfile,
+                   unittest, urllib.request, xml.dom.minidom, xml.sax.handler):
+        for name, value in vars(module).items():
+            names.update([name, *(dir(value) if isinstance(value, type) else ())])
+    ordinary = sorted(n for n in names if n.isascii())
+    return [*ordinary, "/".join(ordinary), "-".join(ordinary)]
+
+
 def likelihood_ratios(samples: DataFrame) -> np.ndarray:
     """Train both models; the log ratio for each pair of characters.
 
-    ``samples`` has ``string`` and ``is_random``. Only character pairs are
+    ``samples`` has ``string`` and ``is_random``; :func:`library_names` are ordinary
+    too. Only character pairs are
     gathered, so what reaches the driver has a fixed size. A random string may
     draw any character next, so that model is mixed with the even distribution,
     which also covers alphabets that the samples lack.
@@ -87,6 +113,8 @@ def likelihood_ratios(samples: DataFrame) -> np.ndarray:
     tables = np.zeros((2, size, size))
     for row in counted.groupBy("is_random", "pair").agg(F.sum("n").alias("n")).collect():
         tables[int(row["is_random"])].flat[row["pair"]] += row["n"]
+    for name in library_names():
+        np.add.at(tables[0].reshape(-1), _pairs(name), 1)
     # After a character seldom seen, the next one follows its overall frequency.
     overall = tables.sum(axis=1, keepdims=True) + 0.5
     overall /= overall.sum(axis=2, keepdims=True)
@@ -113,16 +141,18 @@ def labelled_strings(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
                         rows.append((m[0], inside))
             yield pd.DataFrame(rows, columns=["string", "is_random"])
 
-    return chosen.mapInPandas(label, "string string, is_random boolean")
+    # The sample arrives in one task: deal its texts out before reading them.
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    return chosen.repartition(tasks).mapInPandas(label, "string string, is_random boolean")
 
 
 def find_spans(text: str, ratios: np.ndarray) -> list[Span]:
-    """Spans of the fixed patterns and, outside them, of random-looking strings,
+    """Spans of the fixed patterns and, unless inside one, of random-looking strings,
     ordered by start, then kind."""
-    spans = base_spans(text)
-    for run in RUN.finditer(text):
-        if (any(a < run.end() and run.start() < b for _, a, b in spans)
-                or not any(c in "0123456789" for c in run[0])):
+    base = base_spans(text)
+    spans = list(base)
+    for run in CANDIDATE.finditer(text):
+        if base and any(a <= run.start() and run.end() <= b for _, a, b in base):
             continue
         ratio = ratios.flat[_pairs(run[0])].sum()
         if ratio >= max(LEAST_RATIO, LEAST_RATIO_A_CHARACTER * len(run[0])):
