@@ -102,11 +102,24 @@ def _by_part(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 
 def _ordered(docs: pa.Table) -> tuple[list[int], list[bytes]]:
-    """Ids and texts of a group by id, without rows that have no id."""
-    rows = docs.select(["doc_id", "text"]).sort_by("doc_id").drop_null()
+    """Ids and texts of a group by id, then text; rows without an id come last."""
+    rows = docs.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return rows["doc_id"].to_pylist(), rows["text"].to_pylist()
 
 
+def _with_ids(docs: pa.Table) -> tuple[list[int], list[bytes]]:
+    return _ordered(docs.select(["doc_id", "text"]).drop_null())
+
+
+def _bases(ids: list[int], texts: list[bytes]) -> list[int]:
+    """Where each text begins if the texts that share an id follow one another, so
+    that an id and a place tell them apart."""
+    out: list[int] = []
+    for i, doc_id in enumerate(ids):
+        out.append(out[-1] + len(texts[i - 1]) if i and ids[i - 1] == doc_id else 0)
+    return out
+
+
 def _table(schema: list[tuple[str, pa.DataType]], rows: list[tuple]) -> pa.Table:
     columns = zip(*rows) if rows else [[] for _ in schema]
     return pa.table({n: pa.array(list(c), t) for (n, t), c in zip(schema, columns)})
@@ -154,8 +167,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     left, and never span documents. Gives doc_id, n_bytes, n_removed, n_spans
     (runs removed), kept_sha256 and, with ``with_text``, the bytes ``kept``. A
     NULL text is empty. A row without a doc_id stays whole and covers nothing.
-    An id stands for one text, so repeated rows do not cover each other. An
-    empty table gives an empty result.
+    Rows that share an id are judged each on its own text and do not cover each
+    other. Further columns are not used; an empty table gives an empty result.
     """
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups, parts = int(total // GROUP_BYTES) + 1, int(total // BUCKET_BYTES) + 1
@@ -164,7 +177,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                           "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
     def report(group: tuple, table: pa.Table) -> pa.Table:
-        _, texts = _ordered(table)
+        _, texts = _with_ids(table)
         found = [_chosen_grams(data, ends)[0] for data, _, _, ends in _pieces(texts)]
         keys = np.unique(_keys(np.concatenate(found), parts)) if found else np.empty(0, np.uint64)
         rows = [(part, group[0].as_py(), keys[s].astype("<u4").tobytes())
@@ -183,7 +196,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
         return _table([("group", pa.int32()), ("part", pa.int32()), ("keys", pa.binary())], rows)
 
     def gather(table: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, texts = _ordered(table)
+        ids, texts = _with_ids(table)
+        bases = _bases(ids, texts)
         elsewhere = [Q(p) << Q(32) | np.frombuffer(k, "<u4").astype(np.uint64)
                      for p, k in zip(answers["part"].to_pylist(), answers["keys"].to_pylist())]
         found = []
@@ -208,7 +222,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
             for i in chosen[s].tolist():
                 a = int(start[i])
                 region = texts[text[i]][a:a + int(strings[i]) + LENGTH - 1]
-                regions.setdefault((int(keys[i]), region), []).append((ids[text[i]], a))
+                regions.setdefault((int(keys[i]), region), []).append(
+                    (ids[text[i]], a + bases[text[i]]))
             places = np.array([p for ps in regions.values() for p in ps], dtype="<i8")
             rows.append((part, group, np.array([k for k, _ in regions], "<u8").astype("<u4").tobytes(),
                          np.array([len(r) for _, r in regions], "u1").tobytes(),
@@ -256,13 +271,15 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
         order = np.argsort(ids, kind="stable")
         ids, starts, ends = ids[order], starts[order], ends[order]
         rows = []
-        for doc_id, text in zip(table["doc_id"].to_pylist(), table["text"].to_pylist()):
+        doc_ids, texts = _ordered(table)
+        for doc_id, text, base in zip(doc_ids, texts, _bases(doc_ids, texts)):
             a, b = np.searchsorted(ids, [doc_id, doc_id + 1]) if doc_id is not None else (0, 0)
+            own = a + np.flatnonzero((starts[a:b] >= base) & (starts[a:b] < base + len(text)))
             removed = runs = 0
-            if b > a:
+            if len(own):
                 change = np.zeros(len(text) + 1, dtype=np.int32)
-                np.add.at(change, starts[a:b], 1)
-                np.add.at(change, ends[a:b], -1)
+                np.add.at(change, starts[own] - base, 1)
+                np.add.at(change, ends[own] - base, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 removed = int(gone.sum())
                 runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())

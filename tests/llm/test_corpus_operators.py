@@ -200,6 +200,18 @@ def test_repeated_text_matches_brute_force(docs, empty, monkeypatch):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_repeats_in_rows_that_share_an_id(spark):
+    passage = "a passage that is long enough to count as one that repeats, word for word"
+    rows = [(1, passage), (2, f"{passage} and more"), (2, passage), (2, f"so {passage}"), (2, passage),
+            (2, None), (None, passage), (3, "x" * 60), (3, "x" * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in
+                 repeated_text.remove_repeats(docs).collect())
+    n = len(passage)
+    assert got == sorted([(1, n, 0), (2, n + 9, n), (2, n, n), (2, n + 3, n), (2, n, n), (2, 0, 0),
+                          (0, n, 0), (3, 60, 0), (3, 60, 0)])
+
+
 def brute_groups(texts: dict[int, str], words: int, percent: int) -> dict[int, tuple[int, int]]:
     sets, group = {}, {i: i for i in texts}
     for i, text in texts.items():
@@ -321,6 +333,10 @@ def test_secrets(spark, docs, empty):
     kinds = [(k, text[a:b]) for k, a, b in secret_scan.find_spans(text, ratios)]
     assert kinds == [("assign", 'Api_Key = "abc123'), ("access", "AKIA" + "A1" * 8),
                      ("hex", "0af3" * 6), ("random", drawn)]
+    letters = "".join(pick.choice(alphabet[:30]) for _ in range(16))
+    assert [k for k, *_ in secret_scan.find_spans(f"see {letters} here", ratios)] == ["random"]
+    for name in ("getUserAccountByIdentifier", "/usr/local/share/applications", "_" * 30):
+        assert secret_scan.find_spans(f"see {name} here", ratios) == []
     table = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     hidden = {r[0]: r[1] for r in table.select(
         "doc_id", secret_scan.masked(F.col("text"), ratios)).collect()}
