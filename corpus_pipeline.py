@@ -28,8 +28,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents scored below REJECT_TOXIC_FROM by a model of the labels."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = toxicity.fit(docs, labels.where(~toxicity.held_out(F.col("doc_id"))))
-    scored = toxicity.score(docs, model)
-    return scored.where(F.col("toxicity") < REJECT_TOXIC_FROM).select(*docs.columns)
+    # The whole row travels in one column, whatever its own columns are called.
+    scored = toxicity.score(docs.select("text", F.struct("*").alias("document")), model)
+    return scored.where(F.col("toxicity") < REJECT_TOXIC_FROM).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
