@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (anomalies, awareness, compliance, daily, distribution, districts, forecasting,
+from .plans import (anomalies, audit, awareness, compliance, daily, distribution, districts, forecasting,
                     explore, ingest, maintenance, maturity,
                     monitoring, multivariate, places, quality, refresh, reports, risk, seasonality,
                     stability, targets, visits)
@@ -483,6 +483,10 @@ def same_day_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    _clean(spark, tables_dir, "demographic"))
 
 
+def operator_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.operator_audit(_clean(spark, tables_dir, "biometric"))
+
+
 def adult_enrolment_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.adult_enrolment_spikes(_clean(spark, tables_dir, "enrolment"))
 

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from enrolytics.plans import places, risk, targets, visits
+from enrolytics.plans import audit, places, risk, targets, visits
 
 DAY = dt.date(2025, 3, 1)
 ENROL = "date date, state string, district string, pincode string, age_0_5 long, age_5_17 long, age_18_greater long"
@@ -74,6 +74,19 @@ def test_same_day_updates_count_each_row_once(spark):
     assert rows_of(visits.same_day_updates(bio, demo)) == [("S", 24, 6, 25.0), ("Z", 0, 0, None)]
 
 
+def test_operators_are_compared_with_their_state_and_month(spark):
+    april = dt.date(2025, 4, 1)
+    rows = [(DAY, "S", 30, 70, 1), (DAY, " s ", 0, 100, 2), (DAY, "S", 60, 140, None),
+            (april, "S", 10, None, 2), (april, "S", None, 10, 1), (april, "T", 0, 0, 3),
+            (DAY, None, 50, 50, 1), (DAY, " ", 50, 50, 4)]
+    bio = spark.createDataFrame(rows, "date date, state string, bio_age_5_17 long, bio_age_17_ long, "
+                                      "operator_id long")
+    got = {r[0]: tuple(r)[1:] for r in audit.operator_audit(bio).collect()}
+    # In March 90 of 400 updates in S are for children, in April 10 of 20.
+    assert got == {1: (110, 30, pytest.approx(27.5), pytest.approx(30 / 27.5)),
+                   2: (110, 10, pytest.approx(27.5), pytest.approx(10 / 27.5)), 3: (0, 0, 0, None)}
+
+
 def test_place_volumes_merge_spellings_and_keep_levels_apart(spark):
     enrol = spark.createDataFrame([
         (DAY, "Tirolé", "North", "123456", 1, 2, 3), (DAY, "  tirolé ", "NORTH ", " 123456.0", 4, None, 0),
