@@ -7,7 +7,7 @@ result is a fitted model (isolation forest, forecast) have no entry.
 
 from __future__ import annotations
 
-from .plans import (audit, awareness, compliance, daily, distribution, districts, explore, ingest, maintenance, maturity,
+from .plans import (audit, awareness, compliance, correlations, daily, distribution, districts, explore, ingest, maintenance, maturity,
                     monitoring, multivariate, places, quality, risk, seasonality, stability, targets,
                     visits)
 
@@ -71,6 +71,7 @@ REFERENCE_SQL: dict[str, str] = {
     "centre_monthly_target": targets.CENTRE_MONTHLY_TARGET_SQL,
     "district_action_list": targets.DISTRICT_ACTION_LIST_SQL,
     "operator_audit": audit.OPERATOR_AUDIT_SQL,
+    "measure_correlations": correlations.MEASURE_CORRELATIONS_SQL,
     "adult_enrolment_spikes": risk.ADULT_ENROLMENT_SPIKES_SQL,
     "dashboard_monthly_profile": seasonality.DASHBOARD_MONTHLY_PROFILE_SQL,
     "feed_quality": quality.FEED_QUALITY_SQL,

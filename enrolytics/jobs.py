@@ -17,7 +17,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (anomalies, audit, awareness, compliance, daily, distribution, districts, forecasting,
+from .plans import (anomalies, audit, awareness, compliance, correlations, daily, distribution,
+                    districts, forecasting,
                     explore, ingest, maintenance, maturity,
                     monitoring, multivariate, places, quality, refresh, reports, risk, seasonality,
                     stability, targets, visits)
@@ -469,6 +470,10 @@ def place_month_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.place_month_volumes(_clean_all(spark, tables_dir))
 
 
+def measure_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return correlations.measure_correlations(_clean_all(spark, tables_dir))
+
+
 def centre_monthly_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return targets.centre_monthly_target(_clean(spark, tables_dir, "biometric"))
 

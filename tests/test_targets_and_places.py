@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from enrolytics.plans import audit, places, risk, targets, visits
+from enrolytics.plans import audit, correlations, places, risk, targets, visits
 
 DAY = dt.date(2025, 3, 1)
 ENROL = "date date, state string, district string, pincode string, age_0_5 long, age_5_17 long, age_18_greater long"
@@ -87,6 +87,19 @@ def test_operators_are_compared_with_their_state_and_month(spark):
                    2: (110, 10, pytest.approx(27.5), pytest.approx(10 / 27.5)), 3: (0, 0, 0, None)}
 
 
+def test_correlations_have_every_pair_at_every_level(spark):
+    enrol = spark.createDataFrame([(DAY, s, "D", "1", n, 10, 0) for s, n in (("A", 10), ("b", 30), ("C", 90))]
+                                  + [(DAY, "only here", "D", "1", 999, 1, 1)], ENROL)
+    bio = spark.createDataFrame([(DAY, s, "D", None, 5, n, 1) for s, n in (("a ", 7), ("B", 5), ("C", -1))], BIO)
+    demo = spark.createDataFrame([(DAY, s, None, "1", 0, 0) for s in "ABC"], DEMO)
+    rows = {tuple(r)[:3]: tuple(r)[3:] for r in correlations.measure_correlations(
+        {"enrolment": enrol, "biometric": bio, "demographic": demo}).collect()}
+    assert len(rows) == 3 * 45
+    assert rows["state", "age_0_5", "bio_age_17_"] == (3, pytest.approx(-1))  # 8 less one tenth
+    assert rows["state", "age_0_5", "age_5_17"] == (3, None)
+    assert rows["district", "age_0_5", "bio_age_17_"] == (0, None)
+
+
 def test_place_volumes_merge_spellings_and_keep_levels_apart(spark):
     enrol = spark.createDataFrame([
         (DAY, "Tirolé", "North", "123456", 1, 2, 3), (DAY, "  tirolé ", "NORTH ", " 123456.0", 4, None, 0),
