@@ -7,9 +7,10 @@ result is a fitted model (isolation forest, forecast) have no entry.
 
 from __future__ import annotations
 
-from .plans import (audit, awareness, compliance, correlations, daily, distribution, districts, explore, ingest, maintenance, maturity,
-                    monitoring, multivariate, places, quality, risk, seasonality, stability, targets,
-                    visits)
+from .plans import (audit, awareness, compliance, correlations, daily, directory, distribution,
+                    districts, explore, ingest, maintenance, maturity, monitoring, multivariate,
+                    places, quality, risk, seasonality, stability, targets, visits)
+from .streaming import ledger
 
 REFERENCE_SQL: dict[str, str] = {
     "enrolment_awareness": awareness.ENROLMENT_AWARENESS_SQL,
@@ -67,6 +68,8 @@ REFERENCE_SQL: dict[str, str] = {
     "browse_page": explore.BROWSE_PAGE_SQL,
     "explore_xy": explore.MEASURE_BARS_SQL,
     "place_month_volumes": places.PLACE_MONTH_VOLUMES_SQL,
+    "pincode_directory": directory.PINCODE_DIRECTORY_SQL,
+    "activity_ledger": ledger.ACTIVITY_LEDGER_SQL,
     "same_day_updates": visits.SAME_DAY_UPDATES_SQL,
     "centre_monthly_target": targets.CENTRE_MONTHLY_TARGET_SQL,
     "district_action_list": targets.DISTRICT_ACTION_LIST_SQL,

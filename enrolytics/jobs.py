@@ -17,15 +17,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (anomalies, audit, awareness, compliance, correlations, daily, distribution,
-                    districts, forecasting,
-                    explore, ingest, maintenance, maturity,
+from .plans import (anomalies, audit, awareness, compliance, correlations, daily, directory,
+                    distribution, districts, explore, forecasting, ingest, maintenance, maturity,
                     monitoring, multivariate, places, quality, refresh, reports, risk, seasonality,
-                    stability, targets, visits)
+                    segments, stability, staffing, targets, visits)
 from .plans.delivery import deliver, write_table
 from .session import materialize, remove_written, scratch_path
 from .sources.feeds import FEEDS, feed_path, read_feed_table
-from .streaming import drops
+from .streaming import drops, ledger
 
 
 def _enrolment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,6 +300,14 @@ def ingest_demographic_feed(spark: SparkSession, tables_dir: str, out_dir: str |
     return _ingest(spark, tables_dir, "demographic", out_dir)
 
 
+def activity_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the drops that the ledger in ``out_dir`` has not taken yet, and read it."""
+    out = (out_dir or scratch_path(spark, "activity_ledger")).rstrip("/")
+    for name, feed in FEEDS.items():
+        ledger.update_ledger(spark, feed, feed_path(tables_dir, name), out)
+    return ledger.read_ledger(spark, out)
+
+
 # Load quality -----------------------------------------------------------------
 
 def feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,6 +477,21 @@ def place_month_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.place_month_volumes(_clean_all(spark, tables_dir))
 
 
+def pincode_directory(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the home of every pincode, and the three feeds repaired with it."""
+    return directory.repair_places(_clean_all(spark, tables_dir),
+                                   out_dir or scratch_path(spark, "pincode_directory"))
+
+
+def district_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.district_segments(materialize(segments.district_logs(_clean_all(spark, tables_dir))))
+
+
+def centre_staffing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staffing.centre_staffing_forecast(
+        materialize(staffing.centre_days(_clean(spark, tables_dir, "biometric"))))
+
+
 def measure_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlations.measure_correlations(_clean_all(spark, tables_dir))
 

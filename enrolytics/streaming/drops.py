@@ -34,16 +34,13 @@ def cleaned_stream(raw: DataFrame, feed: Feed) -> DataFrame:
     return dated.where(F.col("date").isNotNull()).select(*feed.columns)
 
 
-def start_ingest(spark: SparkSession, feed: Feed, source_dir: str, target_dir: str,
-                 checkpoint_dir: str, source_format: str = "parquet",
-                 files_per_batch: int | None = None) -> StreamingQuery:
-    """Start (or resume) ingestion of every drop not yet taken; the query
-    stops by itself once the files present at start are processed.
+def read_drops(spark: SparkSession, feed: Feed, source_dir: str, source_format: str = "parquet",
+               files_per_batch: int | None = None) -> DataFrame:
+    """The cleaned rows of all drops in a folder and those nested in it, as a stream.
 
     ``source_format`` is ``"parquet"`` for landed drops or ``"csv"`` for drops
     with a header in the feed's column order; a CSV drop with another header
-    stops the load with an error instead of filling the wrong columns. Drops
-    are found in nested folders too.
+    stops the load with an error instead of filling the wrong columns.
     """
     schema = feed_schema(feed)
     if source_format == "csv":
@@ -58,7 +55,16 @@ def start_ingest(spark: SparkSession, feed: Feed, source_dir: str, target_dir: s
     if source_format == "csv":  # a drop does not name itself
         raw = raw.withColumns({"source_file": F.col("_metadata.file_path"),
                                "loaded_at": F.col("_metadata.file_modification_time")})
-    cleaned = cleaned_stream(raw, feed)
+    return cleaned_stream(raw, feed)
+
+
+def start_ingest(spark: SparkSession, feed: Feed, source_dir: str, target_dir: str,
+                 checkpoint_dir: str, source_format: str = "parquet",
+                 files_per_batch: int | None = None) -> StreamingQuery:
+    """Start (or resume) ingestion of every drop not yet taken; the query
+    stops by itself once the files present at start are processed. Drops are
+    read by :func:`read_drops`."""
+    cleaned = read_drops(spark, feed, source_dir, source_format, files_per_batch)
     return (cleaned.writeStream.format("parquet")
             .option("path", target_dir)
             .option("checkpointLocation", checkpoint_dir)
