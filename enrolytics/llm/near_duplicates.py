@@ -1,11 +1,11 @@
 """Near-duplicate documents by the similarity of their word shingles.
 
-Every document gets a signature of b-bit minhashes. Signatures are cut into
-chunks; two documents of at least the wanted similarity agree, but for a few
-positions, in some chunk. Filing every signature under each chunk with one
-position left out therefore brings all such pairs together. Documents that
-meet, directly or over others, form a cluster, and inside a cluster links are
-confirmed on the full shingle sets.
+Every document gets a signature of b-bit minhashes, cut into chunks. Signatures
+that differ in fewer than twice as many positions as there are chunks differ in
+at most one position of some chunk, by the pigeonhole principle. Filing every
+signature under each chunk with one position left out therefore brings all such
+pairs together. Documents that meet, directly or over others, form a cluster, and
+inside a cluster links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from .components import connected_components
 from .storage import write_once
 
-CHUNK = 6
-# Odds that a pair of exactly the wanted similarity shares no chunk.
+# Longer chunks bring fewer unlike documents together but need more positions.
+LONGEST_CHUNK = 5
+MOST_POSITIONS = 128
+# Odds that the signatures of a pair of exactly the wanted similarity differ in
+# more positions than are accepted.
 MISSED = 1e-6
 
 # Shingles of the documents that one task compares; larger clusters are split.
@@ -94,12 +96,6 @@ def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
         begin = end
 
 
-def chunks_needed(similarity: float) -> int:
-    """Chunks so that a pair of this similarity shares one but for ``MISSED``."""
-    alone = 1 - similarity**CHUNK - CHUNK * (1 - similarity) * similarity ** (CHUNK - 1)
-    return int(np.ceil(np.log(MISSED) / np.log(alone))) if alone > 0 else 1
-
-
 def most_errors(similarity: float, size: int) -> int:
     """Signature positions in which such a pair may differ, but for ``MISSED``."""
     tail = 1.0
@@ -110,6 +106,16 @@ def most_errors(similarity: float, size: int) -> int:
     return size
 
 
+def chunk_layout(similarity: float) -> tuple[int, int]:
+    """Length and number of chunks with which every pair within the accepted
+    distance shares one: the longest that fit, and the fewest of them."""
+    for length in range(LONGEST_CHUNK, 1, -1):
+        for chunks in range(1, MOST_POSITIONS // length + 1):
+            if most_errors(similarity, length * chunks) < 2 * chunks:
+                return length, chunks
+    raise ValueError(f"a similarity of {similarity} is too low to find all pairs")
+
+
 def signature(shingles: np.ndarray, size: int) -> np.ndarray:
     """16 bits of the minimum of the shingles under each of ``size`` hashes."""
     least = np.full(size, 2**64 - 1, dtype=np.uint64)
@@ -136,22 +142,25 @@ def signatures(docs: DataFrame, words: int, size: int) -> DataFrame:
         "doc_id", "s.*")
 
 
-def candidate_edges(signed: DataFrame, size: int) -> DataFrame:
+def candidate_edges(signed: DataFrame, length: int, chunks: int) -> DataFrame:
     """Documents that share a chunk with one position left out, each linked to
     the smallest ``id`` filed there. ``signed`` has id and signature."""
+    size = length * chunks
 
     @F.pandas_udf("array<long>")
     def keys(stored: pd.Series) -> pd.Series:
         matrix = np.frombuffer(b"".join(stored), dtype=np.uint16).reshape(len(stored), size)
         salted = _mix(matrix.astype(np.uint64) + (np.arange(size, dtype=np.uint64) << np.uint64(16)))
-        chunks = salted.reshape(len(stored), -1, CHUNK)
-        without = chunks.sum(axis=2, keepdims=True, dtype=np.uint64) - chunks
-        left_out = np.arange(size, dtype=np.uint64).reshape(1, -1, CHUNK)
+        parts = salted.reshape(len(stored), chunks, length)
+        without = parts.sum(axis=2, keepdims=True, dtype=np.uint64) - parts
+        left_out = np.arange(size, dtype=np.uint64).reshape(1, chunks, length)
         return pd.Series(list(_mix(without + left_out).reshape(len(stored), size).view(np.int64)))
 
-    filed = signed.select("id", F.explode(keys("signature")).alias("key"))
-    first = F.first("id").over(Window.partitionBy("key").orderBy("id"))
-    return filed.withColumn("first", first).where("first < id").select(
+    filed = write_once(signed.select("id", F.explode(keys("signature")).alias("key")), "filed")
+    # A minimum collapses within tasks, and a join can split a key that many share.
+    shared = filed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
+        "first < last").select("key", "first")
+    return filed.join(shared, "key").where("first < id").select(
         F.col("first").alias("a"), F.col("id").alias("b")).distinct()
 
 
@@ -246,15 +255,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     Words are runs between ASCII white space, with A-Z lower-cased. A text
     without words, and NULL, is linked with nothing; so is a row without a
     doc_id, which has no component and is kept. An id stands for one text:
-    repeated rows count as one document. An empty table gives an empty result.
+    repeated rows count as one document. An empty table gives an empty result,
+    and other columns of ``docs`` are not looked at.
     """
-    size = CHUNK * chunks_needed(percent / 100)
+    length, chunks = chunk_layout(percent / 100)
+    size = length * chunks
     signed = write_once(signatures(docs, words, size), "signatures")
     comparable = signed.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are one class, compared once under its smallest id.
     classes = write_once(comparable.groupBy("high", "low", "n_shingles").agg(
         F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
-    clusters = connected_components(candidate_edges(classes, size)).withColumnRenamed(
+    clusters = connected_components(candidate_edges(classes, length, chunks)).withColumnRenamed(
         "component", "cluster")
     members = write_once(clusters.join(classes.select("id", "n_shingles", "signature"), "id"),
                          "members")

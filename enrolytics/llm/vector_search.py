@@ -108,13 +108,17 @@ def _probes_needed(index: Index, originals: np.ndarray, k: int) -> int:
 
 
 def fit_index(vectors: DataFrame, k: int = 20, seed: int = 7) -> Index | None:
-    """Fit the index of ``vectors`` (vec_id, embedding); None for an empty table."""
+    """Fit the index of ``vectors`` (vec_id, embedding) with the most common number
+    of components, of equally common ones the largest; None for an empty table."""
     norm = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2)
-    n, longest = vectors.agg(F.count("*"), F.max(norm)).first()
-    if not n:
+    common = vectors.groupBy(F.size("embedding").alias("size")).agg(
+        F.count("*").alias("n"), F.max(norm).alias("longest")).orderBy(
+        F.desc("n"), F.desc("size")).first()
+    if common is None:
         return None
-    sample = sample_by_hash(vectors.select("vec_id", "embedding"), F.col("vec_id"),
-                            SAMPLE_VECTORS).toPandas()
+    width, n, longest = common
+    sample = sample_by_hash(vectors.where(F.size("embedding") == width).select("vec_id", "embedding"),
+                            F.col("vec_id"), SAMPLE_VECTORS).toPandas()
     originals = _matrix(sample["embedding"])
     rng = np.random.default_rng(seed)
     size = originals.shape[1] + 1
@@ -183,15 +187,18 @@ def _search(index: Index, placed: DataFrame, queries: DataFrame, k: int) -> Data
         "list", "query_id", "query", "reach", every(row_groups).alias("row_part"),
         part("query_id", query_groups).alias("query_part"))
 
+    # The sample has done its work; tasks need not receive it.
+    light = replace(index, sample=index.sample[:0], sample_ids=index.sample_ids[:0])
+
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         asked_by, neighbours, values = [np.empty(0, "i8")], [np.empty(0, "i8")], [np.empty(0)]
         if len(queries) and len(block):
             ids, original = block["vec_id"].to_numpy(), _matrix(block["embedding"])
-            rotated = index.rotate(original)
+            rotated = light.rotate(original)
             for begin in range(0, len(queries), QUERIES_A_STEP):
                 some = queries.iloc[begin:begin + QUERIES_A_STEP]
                 asks = _matrix(some["query"])
-                within = scan(index.rotate(asks, as_query=True), some["reach"].to_numpy(), rotated)
+                within = scan(light.rotate(asks, as_query=True), some["reach"].to_numpy(), rotated)
                 within &= some["query_id"].to_numpy()[:, None] != ids
                 for query_id, query, near in zip(some["query_id"], asks, within):
                     at = np.flatnonzero(near)
@@ -217,8 +224,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ``vectors`` has vec_id and embedding. Gives query_id, rank from 1, vec_id
     and score (the inner product in double precision), ties to the smaller
     vec_id; a row is never its own neighbour. Rows whose vector is not usable
-    (see :func:`usable`) take no part; of query rows with the same id, the one
-    with the smallest vector asks; an empty table gives an empty result.
+    (see :func:`usable`), or has another length than the most common one, take no
+    part; of query rows with the same id, the one with the smallest vector asks; an
+    empty table gives an empty result. Other columns are not looked at.
     """
     spark = vectors.sparkSession
     rows = vectors.where(usable(F.col("embedding"))).select(
@@ -226,6 +234,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     index = fit_index(rows, k)
     if index is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    rows = rows.where(F.size("embedding") == index.centroids.shape[1] - 1)
 
     @F.pandas_udf("struct<list int, visited array<int>, reach double>")
     def place(ids: pd.Series, embeddings: pd.Series, queries: pd.Series) -> pd.DataFrame:

@@ -234,6 +234,24 @@ def test_near_duplicates_match_brute_force(docs, task_shingles):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_all_signatures_within_the_accepted_distance_meet(spark, percent):
+    length, chunks = near_duplicates.chunk_layout(percent / 100)
+    size = length * chunks
+    errors = near_duplicates.most_errors(percent / 100, size)
+    rng = np.random.default_rng(percent)
+    spread = np.arange(size).reshape(chunks, -1).T.ravel()[:errors]  # over all chunks evenly
+    rows = []
+    for pair in range(200):
+        mark = rng.integers(0, 2**16, size, dtype=np.uint16)
+        other = mark.copy()
+        other[spread if pair == 0 else rng.choice(size, errors, replace=False)] ^= 1
+        rows += [(2 * pair, bytearray(mark.tobytes())), (2 * pair + 1, bytearray(other.tobytes()))]
+    signed = spark.createDataFrame(rows, "id long, signature binary")
+    found = near_duplicates.candidate_edges(signed, length, chunks).collect()
+    assert {(r.a, r.b) for r in found} == {(2 * pair, 2 * pair + 1) for pair in range(200)}
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
@@ -298,6 +316,13 @@ def test_nearest_vectors_with_repeated_ids_and_one_common_vector(spark, monkeypa
     assert [r.vec_id for r in few.orderBy("rank").collect()] == [1, 2]
 
 
+def test_nearest_vectors_leave_out_those_of_another_length(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(5)] + [(9, [50.0, 50.0, 50.0]), (10, [70.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, F.col("vec_id").isin(1, 9), k=2).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 4, 5.0), (1, 2, 3, 4.0)]
+
+
 def test_nearest_vectors_of_clusters_are_never_too_few(spark, monkeypatch):
     """Some queries have their neighbours in lists that they do not visit."""
     monkeypatch.setattr(vector_search, "VECTORS_A_LIST", 300)
