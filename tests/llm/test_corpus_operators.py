@@ -234,7 +234,7 @@ def test_near_duplicates_match_brute_force(docs, task_shingles):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
-@pytest.mark.parametrize("percent", [50, 80, 85])
+@pytest.mark.parametrize("percent", [75, 80, 85])
 def test_all_signatures_within_the_accepted_distance_meet(spark, percent):
     length, chunks = near_duplicates.chunk_layout(percent / 100)
     size = length * chunks
