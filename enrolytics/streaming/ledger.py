@@ -1,13 +1,14 @@
 """A ledger of reported activity that counts re-delivered lines only once.
 
-Each micro-batch of drops is reduced to the number of times every line stands
-in every drop, and those counts are appended to the ledger's table. A batch that
-is repeated after a stop appends the same counts under the same batch number, and
-readers take them once. Nothing written is ever changed or removed.
+Each micro-batch of drops is appended to the ledger's table as it comes, marked
+with its batch number and the attempt that wrote it. A batch that is repeated
+after a stop appends the same rows in a new attempt, and readers take only the
+fullest attempt of each batch. Nothing written is ever changed or removed.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,22 +21,18 @@ from ..sources.feeds import (COLUMN_TYPES, FEEDS, LINE_COLUMNS, Feed, activity_l
 from .drops import read_drops
 
 LINE = ["feed", *LINE_COLUMNS]
-COUNTS_SCHEMA = T.StructType(
+LEDGER_SCHEMA = T.StructType(
     [T.StructField(c, T.DateType() if c == "date" else COLUMN_TYPES[c]) for c in LINE_COLUMNS]
-    + [T.StructField("source_file", T.StringType()), T.StructField("rows", T.LongType()),
-       T.StructField("first_loaded_at", T.TimestampType()),
-       T.StructField("last_loaded_at", T.TimestampType()), T.StructField("batch", T.LongType()),
+    + [T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampType()),
+       T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType()),
        T.StructField("feed", T.StringType())])
 
 
 def append_counts(rows: DataFrame, batch: int, feed: Feed, table: str) -> None:
-    """Add one batch of cleaned rows to the ledger's table."""
-    lines = activity_lines({feed.name: rows}, ("source_file", "loaded_at"))
-    counts = lines.groupBy(*LINE_COLUMNS, "source_file").agg(
-        F.count("*").alias("rows"), F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"))
-    counts.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(
-        f"{table}/feed={feed.name}")
+    """Add one batch of cleaned rows, each counting as one report, to the ledger's table."""
+    lines = activity_lines({feed.name: rows}, ("source_file", "loaded_at")).drop("feed")
+    lines.withColumns({"batch": F.lit(batch).cast("long"), "attempt": F.lit(uuid.uuid4().hex)}
+                      ).write.mode("append").parquet(f"{table}/feed={feed.name}")
 
 
 def update_ledger(spark: SparkSession, feed: Feed, source_dir: str, ledger_dir: str,
@@ -57,17 +54,20 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     holds, and ``drops`` the number of drops with the line. The second spelling
     of enrolment drops counts only when the first has no rows.
     """
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{ledger_dir}/counts")
+    written = spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger_dir}/counts")
     chosen = reduce(lambda a, b: a | b, (
         (F.col("feed") == name) & from_drops_named(
-            dashboard_word(counts.where(F.col("feed") == name), feed))
+            dashboard_word(written.where(F.col("feed") == name), feed))
         for name, feed in FEEDS.items()))
-    # All three groupings are finer than or equal to a line: one shuffle serves them.
-    once = counts.where(chosen).repartition(*LINE).groupBy(*LINE, "source_file", "batch").agg(
-        F.max("rows").alias("rows"), F.min("first_loaded_at").alias("first"),
-        F.max("last_loaded_at").alias("last"))
-    drops = once.groupBy(*LINE, "source_file").agg(
-        F.sum("rows").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last"))
+    # One row per batch. An attempt that was stopped half-way has fewer rows.
+    attempts = written.groupBy("feed", "batch", "attempt").agg(F.count("*").alias("n")).groupBy(
+        "feed", "batch").agg(F.max_by("attempt", F.struct("n", "attempt")).alias("attempt"))
+    rows = written.where(chosen).join(F.broadcast(attempts), ["feed", "batch", "attempt"],
+                                      "left_semi")
+    # Both groupings are finer than or equal to a line: one shuffle serves them.
+    drops = rows.select(*LINE, "source_file", "loaded_at").repartition(*LINE).groupBy(
+        *LINE, "source_file").agg(F.count("*").alias("rows"), F.min("loaded_at").alias("first"),
+                                  F.max("loaded_at").alias("last"))
     return drops.groupBy(*LINE).agg(
         F.max("rows").alias("reports"), F.count("*").alias("drops"),
         F.min("first").alias("first_loaded_at"), F.max("last").alias("last_loaded_at"))

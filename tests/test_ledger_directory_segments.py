@@ -60,6 +60,24 @@ def test_ledger_takes_a_repeated_batch_once(spark, tmp_path):
     assert (line.reports, line.drops) == (4, 1)
 
 
+def test_ledger_writes_a_batch_where_it_was_read(spark, tmp_path):
+    """Each part of a batch is appended as it is: nothing is shuffled for it."""
+    rows = demographic_rows(spark, "a", 5, range(30)).repartition(3).withColumn("date", spark.sql(
+        "select date'2025-03-01' d").scalar())
+    append_counts(rows, 0, DEMOGRAPHIC, str(tmp_path / "counts"))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert read_ledger(spark, str(tmp_path)).count() == 30
+
+
+def test_ledger_leaves_out_an_attempt_that_was_stopped(spark, tmp_path):
+    day = spark.sql("select date'2025-03-01' d").scalar()
+    for counts in ([1], [1, 1, 2], [2]):
+        append_counts(demographic_rows(spark, "a", 5, counts).withColumn("date", day), 0,
+                      DEMOGRAPHIC, str(tmp_path / "counts"))
+    got = read_ledger(spark, str(tmp_path)).select("demo_age_5_17", "reports", "drops").collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 1), (2, 1, 1)]
+
+
 def test_pincodes_live_where_most_rows_say(spark, tmp_path):
     def row(state, district, pincode, n=1):
         return DAY, state, district, pincode, n, 0
