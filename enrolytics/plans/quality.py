@@ -20,9 +20,10 @@ then file name. Each row of a drop falls in exactly one of:
 ``undated_rows`` (date text not a real day in an accepted shape) and
 ``dashboard_rows`` (rows the dashboard's cleaned feed keeps) cut across them.
 
-Plan: each feed is read once. Rows are first grouped by (line, drop) with a
-map-side partial aggregate, so repeated copies collapse before the shuffle and
-numbering a line's deliveries sees at most one row per drop.
+Plan: each feed's rows are dealt out by line once. Grouping them by (line, drop)
+and numbering a line's deliveries, at most one row per drop, then need no further
+shuffle. Few rows repeat, so grouping before the shuffle would hold nearly all
+rows of a split in memory and save little.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ QUALITY_COLUMNS = ["feed", "source_file", "first_loaded_at", "last_loaded_at", "
 def drop_quality(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per drop of one landed feed: the row counts described above."""
     lines = [c for c in raw.columns if c not in DROP_KEYS]
-    copies = raw.groupBy(*lines, "source_file").agg(
+    copies = raw.repartition(*lines).groupBy(*lines, "source_file").agg(
         F.count(F.lit(1)).alias("_n"), F.min("loaded_at").alias("_t"),
         F.max("loaded_at").alias("_t_last"))
     undated = parse_day_first(F.col("date")).isNull()

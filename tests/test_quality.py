@@ -155,3 +155,13 @@ def test_day_parser_agrees_with_brute_force_dates(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.d is not None for r in df.select(parse_day_first(df.t).alias("d")).collect()]
     assert got == [_dated(t) for t in texts]
+
+
+def test_rows_are_dealt_out_by_line_once(spark, capsys):
+    """One shuffle by line and one by drop; no table of lines is held before the first."""
+    rows = [{"date": "01-03-2025", "source_file": drop("biometric", 2), "loaded_at": T1}]
+    drop_quality(rows_of(spark, BIOMETRIC, rows), BIOMETRIC).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line
+             or "Aggregate" in line]
+    assert sum("Exchange" in line for line in steps) == 2
+    assert "Exchange" in steps[-1]
