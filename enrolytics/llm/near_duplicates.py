@@ -156,8 +156,10 @@ def candidate_edges(signed: DataFrame, length: int, chunks: int) -> DataFrame:
         left_out = np.arange(size, dtype=np.uint64).reshape(1, chunks, length)
         return pd.Series(list(_mix(without + left_out).reshape(len(stored), size).view(np.int64)))
 
-    filed = write_once(signed.select("id", F.explode(keys("signature")).alias("key")), "filed")
-    # A minimum collapses within tasks, and a join can split a key that many share.
+    written = write_once(signed.select("id", F.explode(keys("signature")).alias("key")), "filed")
+    # Most keys are filed once, so collapsing them before the shuffle would only fill
+    # memory. The minimum and the join share one shuffle of the written rows.
+    filed = written.where("id is not null and key is not null").repartition("key")
     shared = filed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
         "first < last").select("key", "first")
     return filed.join(shared, "key").where("first < id").select(

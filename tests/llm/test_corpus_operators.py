@@ -252,6 +252,19 @@ def test_all_signatures_within_the_accepted_distance_meet(spark, percent):
     assert {(r.a, r.b) for r in found} == {(2 * pair, 2 * pair + 1) for pair in range(200)}
 
 
+def test_filed_signatures_are_shuffled_once(spark, capsys):
+    length, chunks = near_duplicates.chunk_layout(0.85)
+    signed = spark.createDataFrame([(i, bytes(2 * length * chunks)) for i in range(3)],
+                                   "id long, signature binary")
+    edges = near_duplicates.candidate_edges(signed, length, chunks)
+    assert sorted(map(tuple, edges.collect())) == [(0, 1), (0, 2)]
+    edges.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[1].splitlines()
+    # The minimum per key is taken after the shuffle that the join uses, not before one of its own.
+    by_key = [line for line in plan if "hashpartitioning(key" in line]
+    assert by_key and all("REPARTITION_BY_COL" in line for line in by_key)
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
