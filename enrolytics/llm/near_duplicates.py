@@ -10,7 +10,7 @@ inside a cluster links are confirmed on the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import comb
 
 import numpy as np
@@ -31,7 +31,8 @@ MISSED = 1e-6
 # Shingles of the documents that one task compares; larger clusters are split.
 TASK_SHINGLES = 4_000_000
 
-BLOCK_BYTES = 1 << 20
+# Hashing a block takes some fifty times its size in memory.
+BLOCK_BYTES = 1 << 18
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _random = np.random.default_rng(20_011)
 BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -67,20 +68,29 @@ def _word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, _mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
+def _blocks(texts: Iterable[str]) -> Iterator[list[bytes]]:
+    """Lower-cased UTF-8 of the texts, about ``BLOCK_BYTES`` at a time."""
+    block, size = [], 0
+    for text in texts:
+        raw = text.encode("utf-8", "surrogatepass").translate(LOWER)
+        if block and size + len(raw) > BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+        block.append(raw)
+        size += len(raw) + 1
+    if block:
+        yield block
+
+
+def shingle_sets(texts: Iterable[str], words: int) -> Iterator[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's shingles of ``words`` words.
 
-    A text with fewer words is one shingle; one without words has none.
+    A text with fewer words is one shingle; one without words has none. Only one
+    block of texts is held in encoded form, however many texts there are.
     """
-    raw = [t.encode("utf-8", "surrogatepass").translate(LOWER) for t in texts]
-    begin = 0
-    while begin < len(raw):
-        end, size = begin, 0
-        while end < len(raw) and (end == begin or size + len(raw[end]) <= BLOCK_BYTES):
-            size += len(raw[end]) + 1
-            end += 1
-        starts, hashes = _word_hashes(b" ".join(raw[begin:end]))
-        limits = np.cumsum([0] + [len(r) + 1 for r in raw[begin:end]])
+    for raw in _blocks(texts):
+        starts, hashes = _word_hashes(b" ".join(raw))
+        limits = np.cumsum([0] + [len(r) + 1 for r in raw])
         firsts = np.searchsorted(starts, limits)
         weighted = np.zeros(max(len(hashes) - words + 1, 0), dtype=np.uint64)
         for k in range(words):
@@ -93,7 +103,6 @@ def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
                 yield _mix((hashes[a:b] * POSITIONS[0, :b - a]).sum(keepdims=True))
             else:
                 yield np.empty(0, dtype=np.uint64)
-        begin = end
 
 
 def most_errors(similarity: float, size: int) -> int:
@@ -132,7 +141,7 @@ def signatures(docs: DataFrame, words: int, size: int) -> DataFrame:
     @F.pandas_udf("struct<n_shingles long, high long, low long, signature binary>")
     def sign(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for s in shingle_sets(list(texts), words):
+        for s in shingle_sets(texts, words):
             rows.append((len(s), int(_mix(s).sum().view(np.int64)),
                          int(_mix(s ^ POSITIONS[0, 0]).sum().view(np.int64)),
                          signature(s, size).tobytes()))

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .sampling import sample_by_hash
+from .storage import write_once
 
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     r"([A-Za-z0-9+/_.=-]+)")
@@ -141,9 +142,11 @@ def labelled_strings(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
                         rows.append((m[0], inside))
             yield pd.DataFrame(rows, columns=["string", "is_random"])
 
-    # The sample arrives in one task: deal its texts out before reading them.
+    # The sample arrives in one task: deal its texts out before reading them. The strings are
+    # written, as two Python steps in a row would hold two Python workers for each core.
     tasks = docs.sparkSession.sparkContext.defaultParallelism
-    return chosen.repartition(tasks).mapInPandas(label, "string string, is_random boolean")
+    return write_once(chosen.repartition(tasks).mapInPandas(
+        label, "string string, is_random boolean"), "strings")
 
 
 def find_spans(text: str, ratios: np.ndarray) -> list[Span]:

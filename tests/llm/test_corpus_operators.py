@@ -9,6 +9,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -381,3 +382,26 @@ def test_secrets(spark, docs, empty):
     assert hidden[2] is None and hidden[3] == ""
     assert hidden[1] == 'é [secret]" token: x [secret] [secret] [secret] ordinary_identifier_name'
     assert secret_scan.scan_documents(empty).count() == 0
+
+
+def test_memory_of_shingling_does_not_grow_with_the_number_of_texts():
+    def peak(count):
+        texts = [f"{i} " + "some words " * 400 for i in range(count)]
+        tracemalloc.start()
+        try:
+            sets = sum(len(s) > 0 for s in near_duplicates.shingle_sets(texts, 5))
+            return sets, tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(100)  # tables that stay are made once
+    (few, low), (many, high) = peak(1_000), peak(8_000)
+    assert (few, many) == (1_000, 8_000)
+    assert high < 1.2 * low
+
+
+def test_sampled_strings_are_written_before_they_are_counted(docs, capsys):
+    """Two Python steps in one task would keep two Python workers for each core."""
+    secret_scan.labelled_strings(docs).explain()
+    plan = capsys.readouterr().out
+    assert "parquet" in plan.lower() and "MapInPandas" not in plan
