@@ -15,6 +15,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,14 +139,17 @@ def signatures(docs: DataFrame, words: int, size: int) -> DataFrame:
     """Per document its number of shingles, a 128-bit key that equal shingle
     sets share, and its signature."""
 
-    @F.pandas_udf("struct<n_shingles long, high long, low long, signature binary>")
-    def sign(texts: pd.Series) -> pd.DataFrame:
+    fields = {"n_shingles": pa.int64(), "high": pa.int64(), "low": pa.int64(),
+              "signature": pa.binary()}
+
+    @F.arrow_udf("struct<n_shingles long, high long, low long, signature binary>")
+    def sign(texts: pa.Array) -> pa.Array:
         rows = []
-        for s in shingle_sets(texts, words):
+        for s in shingle_sets((t.as_py() for t in texts), words):
             rows.append((len(s), int(_mix(s).sum().view(np.int64)),
                          int(_mix(s ^ POSITIONS[0, 0]).sum().view(np.int64)),
                          signature(s, size).tobytes()))
-        return pd.DataFrame(rows, columns=["n_shingles", "high", "low", "signature"])
+        return pa.array(rows, pa.struct(fields))
 
     return docs.select("doc_id", sign(F.coalesce("text", F.lit(""))).alias("s")).select(
         "doc_id", "s.*")

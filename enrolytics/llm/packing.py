@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -106,11 +107,13 @@ def tokenized_pieces(docs: DataFrame, capacity: int, path: str | None = None,
     """
     fields = "piece int, start long, length long, ids_crc32 long"
     schema = f"array<struct<{fields}{', ids binary' if with_ids else ''}>>"
+    kinds = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(),
+             "ids_crc32": pa.int64()} | ({"ids": pa.binary()} if with_ids else {})
 
-    @F.pandas_udf(schema)
-    def cut(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf(schema)
+    def cut(texts: pa.Array) -> pa.Array:
         out = []
-        for ids in encoder(path).packed_ids(list(texts)):
+        for ids in encoder(path).packed_ids(t.as_py() for t in texts):
             ids += SEPARATOR
             size = len(ids) // 4
             cuts = [0, *range(size % capacity or capacity, size + 1, capacity)]
@@ -118,7 +121,7 @@ def tokenized_pieces(docs: DataFrame, capacity: int, path: str | None = None,
                          "ids_crc32": zlib.crc32(ids[4 * a:4 * b])}
                         | ({"ids": ids[4 * a:4 * b]} if with_ids else {})
                         for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
-        return pd.Series(out)
+        return pa.array(out, pa.list_(pa.struct(kinds)))
 
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", F.inline(cut(text)))

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -179,19 +180,20 @@ def masked(text: Column, ratios: np.ndarray, mask: str = "[secret]") -> Column:
     """The text with each secret replaced by ``mask``; overlapping spans count
     as one. A text without secrets, and NULL, stays as it is."""
 
-    @F.pandas_udf("string")
-    def hide(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def hide(texts: pa.Array) -> pa.Array:
+        """The texts that change; NULL for others, so that those need not come back."""
         out = []
-        for text in texts:
+        for text in (t.as_py() for t in texts):
             kept, at = [], 0
             for _, start, end in find_spans(text, ratios) if text else ():
                 if start >= at:
                     kept += [text[at:start], mask]
                 at = max(at, end)
-            out.append("".join(kept) + text[at:] if at else text)
-        return pd.Series(out, dtype=object)
+            out.append("".join(kept) + text[at:] if at else None)
+        return pa.array(out, pa.string())
 
-    return hide(text)
+    return F.coalesce(hide(text), text)
 
 
 def scan_documents(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:

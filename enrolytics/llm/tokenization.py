@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,9 +29,9 @@ PARTS = re.compile(
     f"[{SPACE}]*+(?:[^\\W_]++(?:(?=[.,;:!?*$%&#])|[^{SPACE}]*+)|[^{SPACE}]++)|[{SPACE}]++")
 STABLE_CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
-# Words seen before keep their ids in each Python worker; the bound holds the
-# memory of one worker's cache near 250 MB.
-CACHED_PARTS = 1_000_000
+# Words seen before keep their ids in each Python worker, in two halves of this
+# many words: near 90 MB in all.
+CACHED_PARTS = 200_000
 CACHED_PART_CHARS = 48
 
 CHUNK_CHARS = 65_536
@@ -67,16 +68,23 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def packed_ids(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text, encoding every word not seen before once."""
-        cache = self.cache
-        for begin in range(0, len(texts), 64):
-            parts = [PARTS.findall(text) for text in texts[begin:begin + 64]]
-            if len(cache) > CACHED_PARTS:
-                cache.clear()
-            fresh = self._encode_parts(set().union(*parts).difference(cache))
-            long_parts = {p: ids for p, ids in fresh.items() if len(p) > CACHED_PART_CHARS}
+    def packed_ids(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text, encoding every word not seen lately once.
+
+        A full cache becomes the older one, from which words still in use return.
+        """
+        for some in batched(texts, 64):
+            parts = [PARTS.findall(text) for text in some]
+            if len(self.cache) >= CACHED_PARTS:
+                self.cache, self.older = {}, self.cache
+            cache, older = self.cache, self.older
+            missing = set().union(*parts).difference(cache)
+            known = missing.intersection(older)
+            cache.update((part, older[part]) for part in known)
+            fresh = self._encode_parts(missing - known)
+            long_parts = [part for part in fresh if len(part) > CACHED_PART_CHARS]
             cache.update(fresh)
             for each in parts:
                 yield b"".join(map(cache.__getitem__, each))

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -117,9 +118,10 @@ def text_features(text: str, words: frozenset[str], stems: frozenset[str]) -> li
 
 
 def features(text: Column, words: frozenset[str], stems: frozenset[str]) -> Column:
-    @F.pandas_udf("array<double>")
-    def dense(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_features(t, words, stems) for t in texts])
+    @F.arrow_udf("array<double>")
+    def dense(texts: pa.Array) -> pa.Array:
+        return pa.array([text_features(t.as_py(), words, stems) for t in texts],
+                        pa.list_(pa.float64()))
 
     return array_to_vector(dense(F.coalesce(text, F.lit(""))))
 

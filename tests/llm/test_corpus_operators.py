@@ -405,3 +405,29 @@ def test_sampled_strings_are_written_before_they_are_counted(docs, capsys):
     secret_scan.labelled_strings(docs).explain()
     plan = capsys.readouterr().out
     assert "parquet" in plan.lower() and "MapInPandas" not in plan
+
+
+def test_memory_of_encoding_does_not_grow_with_the_number_of_words():
+    def texts():
+        letters = itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4)
+        for words in itertools.batched(("".join(w) for w in letters), 1_000):
+            yield " ".join(w + "q" for w in words) + " " + " ".join(w + "z" for w in words)
+
+    tool = tokenization.Encoder(tokenization.tokenizer_path())
+    tracemalloc.start()
+    try:
+        assert sum(len(ids) > 4_000 for ids in tool.packed_ids(texts())) == 457
+        assert tracemalloc.get_traced_memory()[0] < 90e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_words_return_from_the_older_cache(monkeypatch):
+    monkeypatch.setattr(tokenization, "CACHED_PARTS", 20)
+    tool, pick = tokenization.Encoder(tokenization.tokenizer_path()), random.Random(8)
+    texts = [" ".join(pick.choice("abcdefgh") * pick.randint(1, 9) for _ in range(5))
+             for _ in range(1_000)]
+    for text, ids in zip(texts, tool.packed_ids(texts), strict=True):
+        whole = tool.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == whole
+    assert tool.older
