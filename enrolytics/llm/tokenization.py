@@ -81,9 +81,9 @@ class Encoder:
                 self.cache, self.older = {}, self.cache
             cache, older = self.cache, self.older
             missing = set().union(*parts).difference(cache)
-            known = missing.intersection(older)
-            cache.update((part, older[part]) for part in known)
-            fresh = self._encode_parts(missing - known)
+            unknown = missing.difference(older)
+            cache.update((part, older[part]) for part in missing - unknown)
+            fresh = self._encode_parts(unknown)
             long_parts = [part for part in fresh if len(part) > CACHED_PART_CHARS]
             cache.update(fresh)
             for each in parts:
