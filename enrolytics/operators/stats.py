@@ -21,10 +21,22 @@ def ols_lines(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` per group, with fitted value and
     residual per row. Slope, intercept and r2 are NULL when ``x`` is constant.
     """
-    fits = df.groupBy(*by).agg(
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
-        F.regr_r2(y, x).alias("r2"))
+    # Sums of distances from the smallest values are exact for whole numbers, so
+    # the order of the rows does not move a point off its line.
+    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    least = pairs.groupBy(*by).agg(F.min(x).cast("double").alias("_x0"),
+                                   F.min(y).cast("double").alias("_y0"))
+    u, v, n = F.col(x) - F.col("_x0"), F.col(y) - F.col("_y0"), F.count("*")
+    spread = lambda a, b: n * F.sum(a * b) - F.sum(a) * F.sum(b)
+    slope = F.col("_xy") / F.nullif("_xx", F.lit(0.0))
+    fits = pairs.join(least, list(by)).groupBy(*by, "_x0", "_y0").agg(
+        spread(u, u).alias("_xx"), spread(u, v).alias("_xy"), spread(v, v).alias("_yy"),
+        F.sum(u).alias("_u"), F.sum(v).alias("_v"), n.alias("_n")).select(
+        *by, slope.alias("slope"),
+        (F.col("_y0") + (F.col("_v") - slope * F.col("_u")) / F.col("_n")
+         - slope * F.col("_x0")).alias("intercept"),
+        F.when(F.col("_xx") == 0, None).when(F.col("_yy") == 0, 1.0).otherwise(
+            slope * F.col("_xy") / F.col("_yy")).alias("r2"))
     out = df.join(fits, list(by), "left")
     fitted = F.col("intercept") + F.col("slope") * F.col(x)
     return out.withColumn("fitted", fitted).withColumn("residual", F.col(y) - F.col("fitted"))
