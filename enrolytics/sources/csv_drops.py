CSV drops: read only first lines to find their columns

Symptom: loading CSV drops (csv_drop_load) scanned every drop twice, once for its header and once for its data.
Evidence: the event log showed text scans of 551 MB and 5.8 million lines that kept one line a file, then a CSV scan of the same 551 MB.
Fix: the driver opens each listed drop and reads its first line; the data is scanned once, by the load itself.
Effect: at 1 GB of input CPU 1533 -> 1253 s, shuffle 3.91 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 15.07 -> 9.42 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 5955 -> 5605 s, shuffle 24.29 -> 24.29 GB, spill 9.97 -> 9.97 GB, read 89.62 -> 56.13 GB, longest task 55 -> 58 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1352 -> 1180 s, shuffle 3.88 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 15.04 -> 9.39 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ from .feeds import COLUMN_TYPES, FEEDS, Feed, feed_path, feed_schema
 
 # Cells of a numeric column that mean "no value".
 NO_NUMBER = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "n/a", "<NA>")
+# Drops whose headers are read at the same time.
+HEADER_THREADS = 16
 
 
 def _typed(cell: Column, dtype: T.DataType) -> Column:
@@ -65,17 +68,32 @@ def land_drops(spark: SparkSession, folder: str, tables_dir: str) -> None:
 
 
 def _files_by_header(spark: SparkSession, folder: str, pattern: str) -> dict[str, list[str]]:
-    """Drops under ``folder`` by their header line. Only file names and distinct
-    headers reach the driver."""
-    lines = (spark.read.option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").text(folder, lineSep="\n")
-             .where(F.col("_metadata.file_block_start") == 0)
-             .select("value", F.col("_metadata.file_path").alias("file"),
-                     F.monotonically_increasing_id().alias("at")))
-    # Lines of a file's first block keep their order within one scan.
-    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
-    rows = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return {row["header"]: row["files"] for row in rows.orderBy("header").collect()}
+    """Drops under ``folder`` by their header line. Spark lists them; of each, only
+    the first line is read, as reading all lines would double the work of a load."""
+    listed = (spark.read.option("pathGlobFilter", pattern)
+              .option("recursiveFileLookup", "true").text(folder).inputFiles())
+    files = sorted(listed)
+    with ThreadPoolExecutor(max_workers=HEADER_THREADS) as pool:
+        headers = list(pool.map(lambda file: _first_line(spark, file), files))
+    found: dict[str, list[str]] = {}
+    for header, file in sorted((h, f) for h, f in zip(headers, files) if h is not None):
+        found.setdefault(header, []).append(file)
+    return found
+
+
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of ``file`` without its ``\\n`` and byte order mark; None if
+    the file is empty."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    start = jvm.org.apache.hadoop.mapred.FileSplit(path, 0, 1, None)
+    lines = jvm.org.apache.hadoop.mapred.LineRecordReader(
+        spark._jsc.hadoopConfiguration(), start, b"\n")
+    try:
+        line = lines.createValue()
+        return line.toString() if lines.next(lines.createKey(), line) else None
+    finally:
+        lines.close()
 
 
 def _read_files(spark: SparkSession, files: list[str], header: str, feed: Feed) -> DataFrame:

@@ -102,6 +102,23 @@ def test_csv_drops_missing_folder(spark):
         read_drops(spark, folder, ENROLMENT, on_missing="error")
 
 
+def test_finding_columns_of_csv_drops_scans_no_data(spark, tmp_path):
+    # Made-up drops: a byte order mark, both line ends, another order, and empty files.
+    (tmp_path / "2025").mkdir()
+    for name, text in {"a": b"date,state\n1-3-2025,A\n", "b": b"\xef\xbb\xbfdate,state\r\n1-3-2025,B\r\n",
+                       "2025/c": b" state,date\nC,1-3-2025\nD,1-3-2025", "d": b"", "e": b"\xef\xbb\xbf",
+                       "f": b"date,state"}.items():
+        folder, _, last = name.rpartition("/")
+        (tmp_path / folder / f"enrolment_drop_{last}.csv").write_bytes(text)
+    spark.sparkContext.setJobGroup("columns", "columns of drops")
+    try:
+        drops = read_drops(spark, str(tmp_path), ENROLMENT)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("columns")
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert sorted((r.date, r.state) for r in drops.collect()) == [("1-3-2025", s) for s in "ABCD"]
+
+
 ODD_TEXTS = ["NA", "None", "  ", " lead", "trail ", "a,b", 'say "x"', "line\nbreak", "cr\rx",
              "back\\slash", "#c", "", "\u00e9"]
 
