@@ -193,11 +193,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         hashes, "coarse", "left_semi").select("doc_id").distinct()
     suspects = write_once(docs.select("doc_id", "text").join(
         write_once(hits, "hits"), "doc_id", "left_semi").distinct(), "suspects")
-    pairs = write_once(template_windows(_searched_texts(suspects), ["doc_id"], sizes, "hash").join(
-        anchors, "hash").select("doc_id", "item_id").distinct(), "pairs")
+    # Most windows of a suspect are in no item; only the others are kept and joined.
+    known = items.select("hash").distinct()
+    if known.count() <= BROADCAST_ROWS:
+        known = F.broadcast(known)
+    found = write_once(template_windows(_searched_texts(suspects), ["doc_id", "passages"], sizes,
+                                        "at", "hash", "words").join(known, "hash", "left_semi"), "found")
+    pairs = write_once(found.join(anchors, "hash").select("doc_id", "item_id").distinct(), "pairs")
 
-    found = template_windows(_searched_texts(suspects), ["doc_id", "passages"], sizes, "at", "hash",
-                             "words")
     item = items.select("item_id", "lower", "hash", "holders", F.col("at").alias("item_at"),
                         F.col("words").alias("item_words"))
     # At one alignment an item's windows bound the rows of a group.

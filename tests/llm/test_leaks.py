@@ -9,6 +9,7 @@ import random
 
 import pytest
 
+from enrolytics.llm import decontamination
 from enrolytics.llm.decontamination import benchmark_leaks
 
 
@@ -107,3 +108,28 @@ def test_leaks_equal_a_plain_search(spark, seed):
         docs.append(" ".join([word() for _ in range(pick.randrange(9))] + words + [word()]))
     found = set(leaks(spark, items, docs))
     assert found == plain_leaks(items, docs) and len(found) > 10
+
+
+def test_only_windows_of_items_are_joined(spark):
+    pick = random.Random(2)
+    filler = " ".join("".join(pick.choices("bcdfgklmnprstaeiou", k=7)) for _ in range(5_000))
+    found = benchmark_leaks(
+        spark.createDataFrame([(1, f"{filler} {SALE}")], "doc_id long, text string"),
+        spark.createDataFrame([(1, SALE)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.unchanged) for r in found.collect()] == [(1, 1, True)]
+    # The join reads written windows and cuts no text into new ones.
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sum(spark.read.parquet(file).count() for file in found.inputFiles()) < 500
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, decontamination.BROADCAST_ROWS])
+def test_leaks_in_odd_rows_for_few_and_many_items(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
+    short = "how many legs has a spider"
+    docs = [(1, SALE), (1, SALE), (1, f"so {short}"), (2, None), (None, SALE), (3, ""),
+            (4, SALE.replace("1,200", "950")), (5, SALE.upper())]
+    items = [(1, SALE), (1, SALE), (2, short), (3, None), (None, SALE), (4, "")]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.unchanged) for r in found.collect()) == [
+        (1, 1, True), (1, 2, True), (4, 1, False), (5, 1, True)]
